@@ -32,7 +32,7 @@ from playlog.plans import defaults as D
 from playlog.plans.pages import _timed_items_sql
 from playlog.plans.sql import play_time as play_time_sql
 from playlog.session import fresh_dir
-from playlog.sources import csv_log, csv_store, history_store, tables
+from playlog.sources import csv_log, csv_store, history_store, jdbc, tables
 from playlog.sources.pages import valid_pages
 
 STORED = ("user_id", "page_id", "seq", "song_name", "artist_name", "played_at", "play_time", "play_date")
@@ -372,3 +372,27 @@ WHERE NOT EXISTS (SELECT 1 FROM stored h WHERE h.user_id = s.user_id AND h.song_
                   AND h.artist_name IS NOT DISTINCT FROM s.artist_name AND h.play_time = s.play_time)
   AND NOT EXISTS (SELECT 1 FROM appended a WHERE a.user_id = s.user_id AND a.song_name IS NOT DISTINCT FROM s.song_name
                   AND a.artist_name IS NOT DISTINCT FROM s.artist_name AND a.play_time = s.play_time)"""
+
+
+# -- a relational history table over JDBC -----------------------------------
+
+
+def ingest_jdbc(
+    spark: SparkSession,
+    raw_pages: DataFrame,
+    url: str,
+    table: str,
+    driver: str | None = None,
+    column_types: str = jdbc.HISTORY_COLUMN_TYPES,
+) -> DataFrame:
+    """Append new plays from ``raw_pages`` to a JDBC history table in one commit.
+
+    Marks are read from the table itself, so a rerun appends nothing.  The
+    new rows are checkpointed before the write: the table is then no longer
+    being read while it is appended to.  Returns the rows appended.
+    """
+    stored = jdbc.read_table(spark, url, table, driver).select("user_id", "played_at")
+    rows = new_items(raw_pages, history_marks(stored)).select("user_id", "song_name", "artist_name", "played_at")
+    rows = rows.checkpoint()
+    jdbc.append(rows, url, table, driver, column_types, single_commit=True)
+    return rows
