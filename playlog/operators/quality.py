@@ -67,15 +67,18 @@ def require_not_empty(rows: DataFrame) -> bool:
     return not rows.isEmpty()
 
 
-def quarantine(raw_pages: DataFrame) -> DataFrame:
+def quarantine(raw_pages: DataFrame, dedupe_pages: bool = True) -> DataFrame:
     """Unreadable input, one row per bad page or bad item.
 
     A page whose body is not valid JSON gives reason ``invalid_json`` (pos and
     played_at null); an item of a valid page whose time is null or does not
     parse gives ``bad_time`` with its position and text.  A page delivered
-    twice is reported once.
+    twice is reported once; a stream passes ``dedupe_pages=False`` and
+    deduplicates the (few) quarantine rows instead of every page.
     """
-    parsed = parse_pages(raw_pages.select("page_id", "user_id", "body")).dropDuplicates(["page_id"])
+    parsed = parse_pages(raw_pages.select("page_id", "user_id", "body"))
+    if dedupe_pages:
+        parsed = parsed.dropDuplicates(["page_id"])
     bad_pages = parsed.where(~F.col("valid_json")).select(
         "page_id",
         "user_id",

@@ -29,6 +29,7 @@ from playlog.operators.flatten import flatten
 from playlog.operators.plays import with_play_time
 from playlog.operators.quality import quarantine
 from playlog.plans import defaults as D
+from playlog.plans.logs import _LOG_RECORDS
 from playlog.plans.pages import _timed_items_sql
 from playlog.plans.sql import play_time as play_time_sql
 from playlog.session import fresh_dir
@@ -246,29 +247,33 @@ CSV_FOLD_SCHEMA = T.StructType(
 )
 
 
-def _fold_log_pages(items: pd.DataFrame) -> pd.DataFrame:
-    """Replay one listener's pages against the log's tail mark.
+def log_fold():
+    """The per-listener fold that replays pages against the log's tail mark.
 
     A page keeps items newer than the mark; the mark then becomes the time
     of the kept item with the greatest ``seq`` -- the last record written --
-    which need not be the newest, so this is a sequential fold.
+    which need not be the newest, so this is a sequential fold.  It is built
+    as a closure so that Spark ships it to the Python workers by value.
     """
     cols = [f.name for f in CSV_FOLD_SCHEMA.fields]
-    if items.empty:
-        return pd.DataFrame(columns=cols)
-    mark = items["mark"].iloc[0]
-    mark = None if pd.isna(mark) else mark
-    kept = []
-    pages = items.sort_values(["polled_at", "page_id", "seq"])
-    for _, page in pages.groupby(["polled_at", "page_id"], sort=True):
-        new = page if mark is None else page[page["play_time"] > mark]
-        if len(new):
-            kept.append(new)
-            mark = new["play_time"].iloc[-1]
-    if not kept:
-        return pd.DataFrame(columns=cols)
-    out = pd.concat(kept)
-    return out.rename(columns={"seq": "row_index"})[cols]
+
+    def fold(items: pd.DataFrame) -> pd.DataFrame:
+        if items.empty:
+            return pd.DataFrame(columns=cols)
+        mark = items["mark"].iloc[0]
+        mark = None if pd.isna(mark) else mark
+        kept = []
+        pages = items.sort_values(["polled_at", "page_id", "seq"])
+        for _, page in pages.groupby(["polled_at", "page_id"], sort=True):
+            new = page if mark is None else page[page["play_time"] > mark]
+            if len(new):
+                kept.append(new)
+                mark = new["play_time"].iloc[-1]
+        if not kept:
+            return pd.DataFrame(columns=cols)
+        return pd.concat(kept).rename(columns={"seq": "row_index"})[cols]
+
+    return fold
 
 
 def csv_log_items(raw_pages: DataFrame, batches: DataFrame) -> DataFrame:
@@ -285,7 +290,7 @@ def csv_log_items(raw_pages: DataFrame, batches: DataFrame) -> DataFrame:
     items = items.select(
         "user_id", "page_id", "polled_at", "seq", "song_name", "artist_name", "played_at", "play_time", "mark"
     )
-    return items.groupBy("user_id").applyInPandas(_fold_log_pages, CSV_FOLD_SCHEMA)
+    return items.groupBy("user_id").applyInPandas(log_fold(), CSV_FOLD_SCHEMA)
 
 
 def ingest_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -396,3 +401,10 @@ def ingest_jdbc(
     rows = rows.checkpoint()
     jdbc.append(rows, url, table, driver, column_types, single_commit=True)
     return rows
+NEW_PLAYS_AFTER_TAIL_SQL = f"""WITH {_LOG_RECORDS},
+tail AS (SELECT user_id, {play_time_sql()} AS hwm FROM logrec
+         QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY ordinal DESC) = 1),
+tail_marks AS (SELECT DISTINCT c.user_id, t.hwm FROM csv_batches c LEFT JOIN tail t ON c.user_id = t.user_id),
+{_timed_items_sql(False)}
+SELECT {_BATCH_COLS} FROM ti JOIN tail_marks m ON ti.user_id = m.user_id
+WHERE ti.play_time IS NOT NULL AND (m.hwm IS NULL OR ti.play_time > m.hwm)"""

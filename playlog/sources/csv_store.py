@@ -11,6 +11,7 @@ order, keep the records in order.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from playlog.sources.csv_log import headerless_records, record_line
 
@@ -39,14 +40,15 @@ def append_chunks(records: DataFrame, root: str, order: str) -> None:
     )
 
 
+CHUNK_SCHEMA = "user_id bigint, batch_id bigint, body string"
+
+
 def read_chunks(spark: SparkSession, root: str) -> DataFrame:
-    """One row per written file: user_id, batch_id, body."""
-    return (
-        spark.read.option("wholetext", True)
-        .text(root)
-        .withColumnRenamed("value", "body")
-        .select("user_id", "batch_id", "body")
-    )
+    """One row per written file: user_id, batch_id, body (empty when nothing was appended)."""
+    files = spark.read.option("wholetext", True).text(root)
+    if "user_id" not in files.columns:
+        return spark.createDataFrame([], CHUNK_SCHEMA)
+    return files.select("user_id", "batch_id", F.col("value").alias("body"))
 
 
 def read_records(spark: SparkSession, root: str) -> DataFrame:
