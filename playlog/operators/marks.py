@@ -61,11 +61,12 @@ def running_marks(
     greatest of the start mark and the newest parseable item of each earlier
     page.  Adds ``page_max`` and ``mark``.
 
-    The join, the deduplication and the window all cluster on the keys, so
-    Spark shuffles the pages once.
+    The pages are hash-partitioned by the keys once; the deduplication and
+    the window both reuse that partitioning, so pages shuffle once (the
+    mark side of the join is small and Spark may broadcast it).
     """
     keys = list(keys)
-    joined = pages.join(start_marks, keys, "left")
+    joined = pages.join(start_marks, keys, "left").repartition(*keys)
     unique = joined.dropDuplicates([*keys, "page_id"]).withColumn("page_max", newest_item_time(F.col("items")))
     earlier = Window.partitionBy(*keys).orderBy("polled_at", "page_id").rowsBetween(Window.unboundedPreceding, -1)
     return unique.withColumn("mark", F.greatest(F.col("hwm"), F.max("page_max").over(earlier))).drop("hwm")

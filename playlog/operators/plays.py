@@ -19,6 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playlog.operators.columns import with_once
 from playlog.functions.times import (
     lookback_start,
     parse_play_time,
@@ -33,8 +34,11 @@ NAMES = ("song_name", "artist_name")
 
 
 def with_play_time(df: DataFrame, text: str = "played_at") -> DataFrame:
-    """Add ``play_time``, the UTC instant of the time text (null if it does not parse)."""
-    return df.withColumn("play_time", parse_play_time(text))
+    """Add ``play_time``, the UTC instant of the time text (null if it does not parse).
+
+    The parse runs once per row even when later filters test ``play_time``.
+    """
+    return with_once(df, "play_time", parse_play_time(text))
 
 
 def with_play_date(df: DataFrame) -> DataFrame:

@@ -76,7 +76,12 @@ def quarantine(raw_pages: DataFrame, dedupe_pages: bool = True) -> DataFrame:
     twice is reported once; a stream passes ``dedupe_pages=False`` and
     deduplicates the (few) quarantine rows instead of every page.
     """
-    parsed = parse_pages(raw_pages.select("page_id", "user_id", "body"))
+    return quarantine_parsed(parse_pages(raw_pages.select("page_id", "user_id", "body")), dedupe_pages)
+
+
+def quarantine_parsed(parsed: DataFrame, dedupe_pages: bool = True) -> DataFrame:
+    """:func:`quarantine` for pages already parsed by :func:`parse_pages`."""
+    parsed = parsed.select("page_id", "user_id", "items", "valid_json")
     if dedupe_pages:
         parsed = parsed.dropDuplicates(["page_id"])
     bad_pages = parsed.where(~F.col("valid_json")).select(

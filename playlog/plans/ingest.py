@@ -19,6 +19,7 @@ import datetime as dt
 import uuid
 
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -27,14 +28,14 @@ from playlog.functions import times as tf
 from playlog.operators import marks as M
 from playlog.operators.flatten import flatten
 from playlog.operators.plays import with_play_time
-from playlog.operators.quality import quarantine
+from playlog.operators.quality import quarantine, quarantine_parsed
 from playlog.plans import defaults as D
 from playlog.plans.logs import _LOG_RECORDS
 from playlog.plans.pages import _timed_items_sql
 from playlog.plans.sql import play_time as play_time_sql
 from playlog.session import fresh_dir
 from playlog.sources import csv_log, csv_store, history_store, jdbc, tables
-from playlog.sources.pages import valid_pages
+from playlog.sources.pages import parse_pages, valid_pages
 
 STORED = ("user_id", "page_id", "seq", "song_name", "artist_name", "played_at", "play_time", "play_date")
 BATCH = ("user_id", "page_id", "seq", "song_name", "artist_name", "played_at", "play_time")
@@ -59,10 +60,24 @@ def kept_items(marked_pages: DataFrame, inclusive: bool = False) -> DataFrame:
 
 def new_items(raw_pages: DataFrame, start_marks: DataFrame, inclusive: bool = False) -> DataFrame:
     """Items of the distinct valid pages that pass their running mark (see module doc)."""
-    marked = M.running_marks(valid_pages(raw_pages), start_marks)
+    return new_page_items(valid_pages(raw_pages), start_marks, inclusive)
+
+
+def new_page_items(pages: DataFrame, start_marks: DataFrame, inclusive: bool = False) -> DataFrame:
+    """As :func:`new_items`, for pages already parsed and checked."""
+    marked = M.running_marks(pages, start_marks)
     return kept_items(marked, inclusive).select(*STORED)
 
 
+def parsed_once(raw_pages: DataFrame) -> DataFrame:
+    """Parse pages and keep the result for a job that writes several outputs from it.
+
+    Persisted blocks that are lost with an executor are recomputed from the
+    scan, so this only saves work.
+    """
+    return parse_pages(raw_pages).persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def _batch_pages(raw_pages: DataFrame, marks: DataFrame, inclusive: bool, only_marked: bool = False) -> DataFrame:
     """Every item of every valid page row against one fixed mark per listener."""
     pages = valid_pages(raw_pages)
@@ -130,10 +145,15 @@ def ingest(
         more = M.high_water_mark(stored.select("user_id", "play_time"))
         marks = marks.unionByName(more).groupBy("user_id").agg(F.max("hwm").alias("hwm"))
     load_id = f"{dt.datetime.now(dt.timezone.utc):%Y%m%d%H%M%S%f}-{uuid.uuid4().hex[:8]}"
-    rows = new_items(raw_pages, marks).withColumn("load_id", F.lit(load_id))
-    history_store.append(history_store.clustered_for_write(rows), store)
-    if quarantine_store is not None:
-        quarantine(raw_pages).write.mode("append").parquet(quarantine_store)
+    parsed = parsed_once(raw_pages)
+    try:
+        pages = parsed.where("valid_json").drop("valid_json")
+        rows = new_page_items(pages, marks).withColumn("load_id", F.lit(load_id))
+        history_store.append(rows, store)
+        if quarantine_store is not None:
+            quarantine_parsed(parsed).write.mode("append").parquet(quarantine_store)
+    finally:
+        parsed.unpersist()
     written = spark.read.parquet(store)
     return written.where(F.col("load_id") == F.lit(load_id)).select(*STORED)
 
@@ -169,12 +189,15 @@ def ingest_page_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def backfill_from_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build a new history table from all landed pages alone, each play once."""
-    raw = _raw_pages(spark, tables_dir)
+    parsed = parsed_once(_raw_pages(spark, tables_dir))
     no_marks = spark.createDataFrame([], "user_id bigint, hwm timestamp")
-    rows = new_items(raw, no_marks)
     path = fresh_dir(spark, "history")
-    history_store.replace(rows, path)
-    quarantine(raw).write.mode("errorifexists").parquet(fresh_dir(spark, "quarantine"))
+    try:
+        rows = new_page_items(parsed.where("valid_json").drop("valid_json"), no_marks)
+        history_store.replace(rows, path)
+        quarantine_parsed(parsed).write.mode("errorifexists").parquet(fresh_dir(spark, "quarantine"))
+    finally:
+        parsed.unpersist()
     return spark.read.parquet(path).select(*STORED)
 
 
@@ -186,15 +209,15 @@ def late_plays(spark: SparkSession, tables_dir: str) -> DataFrame:
     fetched first so that the string bound on the time text reaches the
     Parquet scan as a pushed filter.
     """
-    raw = _raw_pages(spark, tables_dir)
+    pages = valid_pages(_raw_pages(spark, tables_dir)).persist(StorageLevel.MEMORY_AND_DISK)
     history = tables.play_history(spark, tables_dir)
-    seen = with_play_time(flatten(valid_pages(raw), carry=("user_id", "page_id", "polled_at")))
+    seen = with_play_time(flatten(pages, carry=("user_id", "page_id", "polled_at")))
     seen = seen.where(F.col("play_time").isNotNull())
     oldest = seen.agg(F.min("play_time")).first()[0]
     if oldest is not None:
         history = history.where(tf.text_may_reach("played_at", oldest.date()))
     recent = with_play_time(history)
-    appended = new_items(raw, history_marks(tables.play_history(spark, tables_dir)))
+    appended = new_page_items(pages, history_marks(tables.play_history(spark, tables_dir)))
     key = ["user_id", "song_name", "artist_name", "play_time"]
     tagged = (
         seen.select(*key, F.col("polled_at"), F.lit(1).alias("_src"))
@@ -222,14 +245,17 @@ def ingest_inclusive(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     The newest stored play is loaded again, as the inclusive mark implies.
     """
-    raw = _raw_pages(spark, tables_dir)
+    parsed = parsed_once(_raw_pages(spark, tables_dir))
     marks = warehouse_marks(tables.warehouse_plays(spark, tables_dir))
-    rows = new_items(raw, marks, inclusive=True).select(
-        "user_id", "page_id", "seq", "song_name", "artist_name", F.col("play_time").alias("played_at")
-    )
     path = fresh_dir(spark, "warehouse")
-    bulk_append(rows, path)
-    quarantine(raw).write.mode("errorifexists").parquet(fresh_dir(spark, "quarantine"))
+    try:
+        rows = new_page_items(parsed.where("valid_json").drop("valid_json"), marks, inclusive=True).select(
+            "user_id", "page_id", "seq", "song_name", "artist_name", F.col("play_time").alias("played_at")
+        )
+        bulk_append(rows, path)
+        quarantine_parsed(parsed).write.mode("errorifexists").parquet(fresh_dir(spark, "quarantine"))
+    finally:
+        parsed.unpersist()
     return spark.read.parquet(path)
 
 

@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from playlog.operators.columns import with_once
+
 ITEM_TYPE = T.StructType(
     [
         T.StructField("played_at", T.StringType()),
@@ -48,7 +50,7 @@ def parse_pages(raw: DataFrame, body: str = "body") -> DataFrame:
     deduplicated here.
     """
     keep = [c for c in raw.columns if c != body]
-    parsed = raw.select(*keep, F.from_json(F.col(body), PAGE_JSON_SCHEMA, JSON_OPTIONS).alias("_doc"))
+    parsed = with_once(raw, "_doc", F.from_json(F.col(body), PAGE_JSON_SCHEMA, JSON_OPTIONS)).select(*keep, "_doc")
     valid = F.col("_doc").isNotNull() & F.col(f"_doc.{CORRUPT}").isNull()
     items = F.when(valid, F.coalesce(F.col("_doc.items"), F.array().cast(ITEMS_TYPE)))
     return parsed.select(*keep, items.alias("items"), valid.alias("valid_json"))

@@ -20,10 +20,10 @@ from playlog.functions import times as tf
 from playlog.operators.flatten import flatten
 from playlog.operators.marks import high_water_mark
 from playlog.operators.plays import trailing_rows, with_play_time
-from playlog.operators.quality import QUARANTINE_COLUMNS, quarantine
+from playlog.operators.quality import QUARANTINE_COLUMNS, quarantine, quarantine_parsed
 from playlog.plans import defaults as D
 from playlog.plans.history import HIGH_WATER_MARK_SQL
-from playlog.plans.ingest import INGEST_PLAYS_SQL, STORED, history_marks, new_items
+from playlog.plans.ingest import INGEST_PLAYS_SQL, STORED, history_marks, new_page_items, parsed_once
 from playlog.plans.pages import QUARANTINE_BAD_ITEMS_SQL, _timed_items_sql
 from playlog.plans.sql import PLAYS, week_plays
 from playlog.session import fresh_dir
@@ -125,11 +125,16 @@ class AfterMarkBatch:
         earlier = earlier.where(F.col("batch_id") < batch_id).select("user_id", "hwm")
         marks = self.base_marks(spark).unionByName(earlier).groupBy("user_id").agg(F.max("hwm").alias("hwm"))
         batch_dir = f"{self.root}/history/batch_id={batch_id}"
-        new_items(pages, marks).write.mode("overwrite").partitionBy("play_date").parquet(batch_dir)
-        appended = spark.read.parquet(batch_dir) if _has_rows(spark, batch_dir) else None
-        if appended is not None:
+        parsed = parsed_once(pages)
+        try:
+            valid = parsed.where("valid_json").drop("valid_json")
+            new_page_items(valid, marks).write.mode("overwrite").partitionBy("play_date").parquet(batch_dir)
+            quarantine_parsed(parsed).write.mode("overwrite").parquet(f"{self.root}/quarantine/batch_id={batch_id}")
+        finally:
+            parsed.unpersist()
+        if _has_rows(spark, batch_dir):
+            appended = spark.read.parquet(batch_dir)
             high_water_mark(appended).write.mode("overwrite").parquet(f"{self.root}/marks/batch_id={batch_id}")
-        quarantine(pages).write.mode("overwrite").parquet(f"{self.root}/quarantine/batch_id={batch_id}")
 
 
 def _has_rows(spark: SparkSession, path: str) -> bool:
