@@ -34,10 +34,24 @@ def as_utc_instants(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that arrives in fewer splits than the cluster has cores.
+
+    A table stored as one large row group is read by a single task, and every
+    narrow step after the scan (JSON and time parsing, partial aggregation)
+    would run serially.  Only then is the scan spread round-robin; a table in
+    many splits -- any large table -- is left as it is, with no shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one stored table; the session zone is pinned to UTC first."""
     use_utc(spark)
-    return as_utc_instants(spark.read.parquet(table_path(tables_dir, name)))
+    return spread(as_utc_instants(spark.read.parquet(table_path(tables_dir, name))))
 
 
 def play_history(spark: SparkSession, tables_dir: str) -> DataFrame:
