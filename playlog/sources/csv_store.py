@@ -45,7 +45,7 @@ CHUNK_SCHEMA = "user_id bigint, batch_id bigint, body string"
 
 def read_chunks(spark: SparkSession, root: str) -> DataFrame:
     """One row per written file: user_id, batch_id, body (empty when nothing was appended)."""
-    files = spark.read.option("wholetext", True).text(root)
+    files = spark.read.text(root, wholetext=True)
     if "user_id" not in files.columns:
         return spark.createDataFrame([], CHUNK_SCHEMA)
     return files.select("user_id", "batch_id", F.col("value").alias("body"))
