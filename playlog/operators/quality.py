@@ -31,7 +31,7 @@ def repeated_texts(items: Column) -> Column:
 
 
 def page_checks(pages: DataFrame) -> DataFrame:
-    """Per valid page: n_items, repeated_keys, bad_times and the verdict ``valid``."""
+    """Per valid page: n_items, repeated_keys, bad_times and the outcome ``valid``."""
     n = F.size("items").cast("bigint")
     rep = repeated_texts(F.col("items")).cast("bigint")
     bad = count_bad_times(F.col("items")).cast("bigint")

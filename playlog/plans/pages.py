@@ -104,7 +104,7 @@ def check_not_empty(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def validate_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per distinct valid page: item count, repeated time texts, unreadable times and the verdict."""
+    """Per distinct valid page: item count, repeated time texts, unreadable times and the outcome."""
     return quality.page_checks(_unique_pages(spark, tables_dir))
 
 

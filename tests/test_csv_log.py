@@ -61,6 +61,7 @@ def test_chunk_round_trip(spark, tmp_path):
 
 
 def test_header_only_log_has_no_mark(spark, tmp_path):
+    # Made-up log chunks.
     when = dt.datetime(2024, 1, 1)
     batches = spark.createDataFrame(
         [(1, 5, when, ",SONG_NAME,ARTIST_NAME,PLAYED_AT\r\n"),
@@ -72,6 +73,7 @@ def test_header_only_log_has_no_mark(spark, tmp_path):
 
 
 def test_repeated_chunk_and_last_row(spark, tmp_path):
+    # Made-up log: the second chunk was appended twice.
     t0 = dt.datetime(2024, 1, 1)
     body = '3,"x, y",Ann,2024-01-02T00:00:00.000Z\r\n4,z,Ann,2024-01-01T00:00:00.000Z\r\n'
     batches = spark.createDataFrame(

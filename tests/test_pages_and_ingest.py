@@ -106,6 +106,7 @@ def test_running_mark_across_overlapping_pages(spark, tmp_path):
 
 
 def test_degenerate_pages(spark, tmp_path):
+    # Made-up pages, including a deliberately truncated body and an unreadable time.
     rows = [
         page_row(1, 1, POLL, {"items": []}),
         page_row(2, 1, POLL, "{broken"),
@@ -120,8 +121,8 @@ def test_degenerate_pages(spark, tmp_path):
     assert flat == {"S": None, "T": "a", "U": "b"}
     bad = sorted((r.page_id, r.pos, r.reason, r.played_at) for r in quarantine(_pages_df(spark, rows)).collect())
     assert bad == [(2, None, "invalid_json", None), (4, 0, "bad_time", "junk")]
-    verdicts = {r.page_id: r.valid for r in pages.validate_batch(spark, folder).collect()}
-    assert verdicts == {1: False, 3: True, 4: False, 5: False}
+    outcomes = {r.page_id: r.valid for r in pages.validate_batch(spark, folder).collect()}
+    assert outcomes == {1: False, 3: True, 4: False, 5: False}
 
 
 def test_valid_pages_parse_json_once(spark, capsys):

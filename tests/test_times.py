@@ -19,6 +19,7 @@ ACCEPTED = [
     ("2024-01-24T10:00:00.123456Z", dt.datetime(2024, 1, 24, 10, 0, 0, 123456)),
     ("2024-01-24T10:00:00.1Z", dt.datetime(2024, 1, 24, 10, 0, 0, 100000)),
 ]
+# Made-up malformed time texts.
 REJECTED = ["junk", "", "2024-01-24", "2024-01-24T10:00Z", "2024-01-24 10:00:00Z", "2024-02-30T10:00:00Z",
             "2024-01-24T10:00:00.1234567Z", " 2024-01-24T10:00:00Z", "2024-01-24T10:00:00"]
 
