@@ -67,6 +67,22 @@ def require_not_empty(rows: DataFrame) -> bool:
     return not rows.isEmpty()
 
 
+def validate(batch: DataFrame, keys: Sequence[str] = ("user_id", "played_at")) -> bool:
+    """Validate a batch of plays before it is loaded.
+
+    Returns False for an empty batch, raises :class:`ValidationError` when
+    the key (listener and time text) repeats or a time is missing, and
+    returns True otherwise.  The checks are distributed; only their outcomes
+    reach the driver.
+    """
+    if batch.isEmpty():
+        return False
+    if not batch.where(F.col("played_at").isNull()).isEmpty():
+        raise ValidationError("a play has no time")
+    require_unique(batch, keys)
+    return True
+
+
 def quarantine(raw_pages: DataFrame, dedupe_pages: bool = True) -> DataFrame:
     """Unreadable input, one row per bad page or bad item.
 

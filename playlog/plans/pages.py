@@ -17,6 +17,7 @@ from pyspark.sql.window import Window
 from playlog.functions import times as tf
 from playlog.operators import quality
 from playlog.operators.flatten import flatten, item_times
+from playlog.operators.plays import with_play_time
 from playlog.plans import defaults as D
 from playlog.plans.report import write_table
 from playlog.session import fresh_dir
@@ -55,9 +56,9 @@ def union_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def flatten_dated_plays(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Items in delivered order (``pos``) with the UTC play date; unparseable times give no row."""
-    items = flatten(valid_pages(_pages(spark, tables_dir)))
-    dated = items.withColumn("play_date", tf.utc_date(tf.parse_play_time("played_at")))
-    return dated.where(F.col("play_date").isNotNull()).select(
+    items = with_play_time(flatten(valid_pages(_pages(spark, tables_dir))))
+    dated = items.where(F.col("play_time").isNotNull()).withColumn("play_date", tf.utc_date("play_time"))
+    return dated.select(
         "user_id", "page_id", "pos", "song_name", "artist_name", "played_at", "play_date"
     )
 
@@ -122,8 +123,7 @@ def lookback_start(spark: SparkSession, tables_dir: str, hours: int = D.LOOKBACK
 
 def plays_for_day(spark: SparkSession, tables_dir: str, day: dt.date = D.DAY) -> DataFrame:
     """One listener-day of plays from all pages that touch it, each play once."""
-    items = flatten(valid_pages(_pages(spark, tables_dir)))
-    timed = items.withColumn("play_time", tf.parse_play_time("played_at"))
+    timed = with_play_time(flatten(valid_pages(_pages(spark, tables_dir))))
     lo, hi = tf.utc_midnight(day), tf.utc_midnight(day + dt.timedelta(days=1))
     on_day = timed.where((F.col("play_time") >= lo) & (F.col("play_time") < hi))
     return on_day.select("user_id", "song_name", "artist_name", "play_time").distinct()

@@ -131,3 +131,14 @@ def test_valid_pages_parse_json_once(spark, capsys):
     plan = capsys.readouterr().out
     optimized = plan.split("== Optimized Logical Plan ==")[1].split("== Physical Plan ==")[0]
     assert optimized.count("from_json") == 1
+
+
+def test_validate_batch_outcomes(spark):
+    from playlog.operators.quality import ValidationError, validate
+
+    schema = "user_id bigint, song_name string, artist_name string, played_at string"
+    assert validate(spark.createDataFrame([], schema)) is False
+    ok = spark.createDataFrame([(1, "a", "b", "2024-01-24T10:00:00Z"), (2, "a", "b", "2024-01-24T10:00:00Z")], schema)
+    assert validate(ok) is True
+    with pytest.raises(ValidationError):
+        validate(ok.unionByName(ok))
