@@ -190,3 +190,36 @@ FROM ranked WHERE rank <= {D.K}"""
 
 WEEKLY_CHARTS_EVERY_WEEK_SQL = _every_week_sql("song_name")
 WEEKLY_ARTIST_CHARTS_EVERY_WEEK_SQL = _every_week_sql("artist_name")
+
+
+# -- discoveries -------------------------------------------------------------
+
+
+def new_artists_of_week(plays: DataFrame, as_of: dt.date, days: int = D.DAYS) -> DataFrame:
+    """Artists each listener first played in the report week, with their week plays.
+
+    One aggregation per (listener, artist) gives both the first play ever and
+    the plays in the week; it has a partial step, so a heavy listener or a
+    popular artist never gathers in one task.
+    """
+    cutoff = tf.week_cutoff(as_of, days)
+    known = plays.where(F.col("artist_name").isNotNull() & F.col("play_time").isNotNull())
+    firsts = known.groupBy("user_id", "artist_name").agg(
+        F.min("play_time").alias("first_play"),
+        F.count_if(F.col("play_time") >= cutoff).alias("week_plays"),
+    )
+    return firsts.where(F.col("first_play") >= cutoff)
+
+
+def listener_new_artists(spark: SparkSession, tables_dir: str, as_of: dt.date = D.AS_OF) -> DataFrame:
+    """Per listener, the artists played in the trailing week for the first time in their history."""
+    plays = P.distinct_plays(tables.play_history(spark, tables_dir))
+    return new_artists_of_week(plays, as_of).select("user_id", "artist_name", "first_play", "week_plays")
+
+
+LISTENER_NEW_ARTISTS_SQL = f"""WITH {PLAYS}
+SELECT user_id, artist_name, min(play_time) AS first_play,
+       count(*) FILTER (WHERE play_time >= {ts(D.AS_OF - dt.timedelta(days=D.DAYS))}) AS week_plays
+FROM plays WHERE artist_name IS NOT NULL AND play_time IS NOT NULL
+GROUP BY user_id, artist_name
+HAVING min(play_time) >= {ts(D.AS_OF - dt.timedelta(days=D.DAYS))}"""
