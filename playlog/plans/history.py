@@ -18,6 +18,7 @@ from playlog.operators.marks import high_water_mark as hwm_of
 from playlog.operators.numbering import bucketed_row_number
 from playlog.operators.quality import repeated_keys
 from playlog.operators.ranking import play_counts, top_k as top_k_of
+from playlog.operators.sessions import sessions
 from playlog.plans import defaults as D
 from playlog.plans.sql import PLAYS, date, play_time, ts, week_plays
 from playlog.sources import tables
@@ -370,3 +371,26 @@ def week_start_by_date(spark: SparkSession, tables_dir: str, days: int = D.DAYS)
 WEEK_START_SQL = f"""
 SELECT as_of, as_of - {D.DAYS} AS week_start, CAST(as_of - {D.DAYS} AS TIMESTAMP) AS cutoff
 FROM (SELECT DISTINCT CAST({play_time()} AS DATE) AS as_of FROM play_history) WHERE as_of IS NOT NULL"""
+
+
+# -- sessions ----------------------------------------------------------------
+
+SESSION_GAP_MINUTES = 30
+
+
+def listening_sessions(spark: SparkSession, tables_dir: str, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
+    """Each listener's listening sessions: plays with no gap longer than ``gap_minutes``."""
+    return sessions(P.distinct_plays(_history(spark, tables_dir)), gap_minutes)
+
+
+LISTENING_SESSIONS_SQL = f"""WITH {PLAYS},
+p AS (SELECT user_id, play_time FROM plays WHERE play_time IS NOT NULL),
+g AS (SELECT *, CASE WHEN lag(play_time) OVER w IS NULL
+                       OR epoch_us(play_time) - epoch_us(lag(play_time) OVER w) > {SESSION_GAP_MINUTES} * 60 * 1000000
+                     THEN 1 ELSE 0 END AS s
+      FROM p WINDOW w AS (PARTITION BY user_id ORDER BY play_time)),
+n AS (SELECT *, sum(s) OVER (PARTITION BY user_id ORDER BY play_time
+                             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS session_no FROM g)
+SELECT user_id, CAST(session_no AS BIGINT) AS session_no, min(play_time) AS session_start,
+       max(play_time) AS session_end, count(*) AS plays
+FROM n GROUP BY user_id, session_no"""

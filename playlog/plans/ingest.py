@@ -33,7 +33,7 @@ from playlog.plans import defaults as D
 from playlog.plans.logs import _LOG_RECORDS
 from playlog.plans.pages import _timed_items_sql
 from playlog.plans.sql import play_time as play_time_sql
-from playlog.session import fresh_dir
+from playlog.session import checkpointed, fresh_dir
 from playlog.sources import csv_log, csv_store, history_store, jdbc, tables
 from playlog.sources.pages import parse_pages, valid_pages
 
@@ -424,7 +424,7 @@ def ingest_jdbc(
     """
     stored = jdbc.read_table(spark, url, table, driver).select("user_id", "played_at")
     rows = new_items(raw_pages, history_marks(stored)).select("user_id", "song_name", "artist_name", "played_at")
-    rows = rows.checkpoint()
+    rows = checkpointed(rows)
     jdbc.append(rows, url, table, driver, column_types, single_commit=True)
     return rows
 NEW_PLAYS_AFTER_TAIL_SQL = f"""WITH {_LOG_RECORDS},

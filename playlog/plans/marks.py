@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from playlog.operators.plays import with_play_time
 from playlog.plans.ingest import INGEST_PLAYS_SQL, _raw_pages, ingest
 from playlog.plans.sql import play_time
-from playlog.session import fresh_dir
+from playlog.session import checkpointed, fresh_dir
 from playlog.sources import tables
 
 # Number of hash buckets of the mark table.
@@ -52,7 +52,8 @@ def refresh_marks(spark: SparkSession, path: str, appended: DataFrame) -> None:
         current.unionByName(delta)
         .groupBy("bucket", "user_id")
         .agg(F.max("hwm").alias("hwm"), F.sum("n_plays").cast("bigint").alias("n_plays"))
-    ).checkpoint()
+    )
+    merged = checkpointed(merged)
     merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(path)
 
 

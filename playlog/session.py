@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def use_utc(spark: SparkSession) -> None:
@@ -40,3 +40,14 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder below :func:`checkpoint_root` for one job run."""
     root = checkpoint_root(spark)
     return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the checkpoint folder and continue from the written copy.
+
+    Used where two branches of a job read the same intermediate result, or
+    where a job writes to a table it also reads.  The copy survives the loss
+    of executors, unlike a cache.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()

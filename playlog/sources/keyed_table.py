@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playlog.sources.history_store import read_if_written
+from playlog.session import checkpointed
 
 # Number of hash buckets of a keyed result table.
 BUCKETS = 64
@@ -54,7 +55,7 @@ def upsert(
     else:
         values = [c for c in updates.columns if c not in (*key, "bucket")]
         merged = current.unionByName(updates).groupBy("bucket", *key).agg(*[combine(c).alias(c) for c in values])
-    merged = merged.checkpoint()
+    merged = checkpointed(merged)
     merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(path)
 
 
