@@ -129,17 +129,22 @@ def new_plays_after_tail(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ingest(
     spark: SparkSession,
     raw_pages: DataFrame,
-    history: DataFrame,
+    history: DataFrame | None,
     store: str,
     quarantine_store: str | None = None,
+    marks: DataFrame | None = None,
 ) -> DataFrame:
     """Append new plays from ``raw_pages`` to the history table at ``store``.
 
     ``history`` is the text-timed history the store extends; marks cover it
     and everything already in the store, so running the same load again
-    appends nothing.  Returns the rows this run appended.
+    appends nothing.  A maintained mark table (user_id, hwm) can be passed as
+    ``marks`` instead, so that the load does not scan the whole history.
+    Returns the rows this run appended.
     """
-    marks = history_marks(history)
+    if marks is None:
+        marks = history_marks(history)
+    marks = marks.select("user_id", "hwm")
     stored = history_store.read_if_written(spark, store)
     if stored is not None:
         more = M.high_water_mark(stored.select("user_id", "play_time"))

@@ -58,11 +58,15 @@ def refresh_marks(spark: SparkSession, path: str, appended: DataFrame) -> None:
 
 
 def refresh_listener_marks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Build the mark table from the stored history, load the landed pages, then refresh the marks."""
+    """Build the mark table from the stored history, load the landed pages against it, then refresh it.
+
+    The load reads its marks from the mark table, not from the history.
+    """
     history = tables.play_history(spark, tables_dir)
     path = fresh_dir(spark, "marks")
     write_marks(mark_rows(with_play_time(history.select("user_id", "played_at"))), path)
-    appended = ingest(spark, _raw_pages(spark, tables_dir), history, fresh_dir(spark, "history"))
+    marks = spark.read.parquet(path)
+    appended = ingest(spark, _raw_pages(spark, tables_dir), None, fresh_dir(spark, "history"), marks=marks)
     refresh_marks(spark, path, appended)
     return spark.read.parquet(path).select(*MARK_COLUMNS)
 
