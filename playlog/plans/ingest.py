@@ -28,8 +28,7 @@ from playlog.functions import times as tf
 from playlog.operators import marks as M
 from playlog.operators.flatten import flatten
 from playlog.operators.plays import with_play_time
-from playlog.operators.quality import quarantine, quarantine_parsed
-from playlog.plans import defaults as D
+from playlog.operators.quality import quarantine_parsed
 from playlog.plans.logs import _LOG_RECORDS
 from playlog.plans.pages import _timed_items_sql
 from playlog.plans.sql import play_time as play_time_sql
