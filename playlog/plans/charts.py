@@ -145,22 +145,31 @@ def report_weeks(play_date) -> F.Column:
     return F.when(first == play_date, F.array(first, F.date_add(first, 7))).otherwise(F.array(first))
 
 
-def every_week(plays: DataFrame) -> DataFrame:
+def every_week(plays: DataFrame, last_day: F.Column) -> DataFrame:
     """Plays repeated once per report week that holds them, as ``week_start``.
 
     Weeks run from the Monday on or before the first play date through the
-    Monday on or before the last one; the last bound is one scalar computed
-    by Spark as a subquery.
+    Monday on or before ``last_day``, the latest play date; a report Monday W
+    is in range exactly when W <= ``last_day``.
     """
     dated = P.with_play_date(plays).where(F.col("play_date").isNotNull())
-    last_monday = dated.select(F.next_day(F.date_sub(F.max("play_date"), 7), "Mon")).scalar()
     weeks = dated.select("*", F.explode(report_weeks(F.col("play_date"))).alias("week_start"))
-    return weeks.where(F.col("week_start") <= last_monday)
+    return weeks.where(F.col("week_start") <= last_day)
+
+
+def latest_play_date(history: DataFrame) -> F.Column:
+    """The latest UTC play date of a text-timed history, as a scalar subquery.
+
+    Repeated rows do not change a maximum, so it is taken over the stored
+    rows directly: a narrow scan with a partial maximum, no shuffle of plays.
+    """
+    return P.with_play_time(history.select("played_at")).select(tf.utc_date(F.max("play_time"))).scalar()
 
 
 def _every_week_top(spark: SparkSession, tables_dir: str, name: str, k: int) -> DataFrame:
-    plays = P.distinct_plays(tables.play_history(spark, tables_dir))
-    top = top_k(play_counts(every_week(plays), name, ("user_id", "week_start")), name, k, ("user_id", "week_start"))
+    history = tables.play_history(spark, tables_dir)
+    weeks = every_week(P.distinct_plays(history), latest_play_date(history))
+    top = top_k(play_counts(weeks, name, ("user_id", "week_start")), name, k, ("user_id", "week_start"))
     return top.select("user_id", "week_start", "rank", name, "total")
 
 
