@@ -132,16 +132,11 @@ class AfterMarkBatch:
             quarantine_parsed(parsed).write.mode("overwrite").parquet(f"{self.root}/quarantine/batch_id={batch_id}")
         finally:
             parsed.unpersist()
-        if _has_rows(spark, batch_dir):
-            appended = spark.read.parquet(batch_dir)
+        appended = history_store.read_if_written(spark, batch_dir)
+        if appended is not None:
             high_water_mark(appended).write.mode("overwrite").parquet(f"{self.root}/marks/batch_id={batch_id}")
 
 
-def _has_rows(spark: SparkSession, path: str) -> bool:
-    found = history_store.read_if_written(spark, path)
-    return found is not None and not found.isEmpty()
-
-
 def start_ingest_after_mark(
     pages: DataFrame, base_history: DataFrame, root: str, checkpoint: str, writer_opts=_available_now
 ) -> StreamingQuery:
