@@ -34,7 +34,11 @@ def as_utc_instants(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
-def spread(df: DataFrame) -> DataFrame:
+# Split counts of scanned tables by path; they only steer how a scan is spread.
+_SPLITS: dict[str, int] = {}
+
+
+def spread(df: DataFrame, splits: int | None = None) -> DataFrame:
     """Spread a scan that arrives in fewer splits than the cluster has cores.
 
     A table stored as one large row group is read by a single task, and every
@@ -43,15 +47,19 @@ def spread(df: DataFrame) -> DataFrame:
     many splits -- any large table -- is left as it is, with no shuffle.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    if splits is None:
+        splits = df.rdd.getNumPartitions()
+    return df.repartition(cores) if splits < cores else df
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one stored table; the session zone is pinned to UTC first."""
     use_utc(spark)
-    return spread(as_utc_instants(spark.read.parquet(table_path(tables_dir, name))))
+    path = table_path(tables_dir, name)
+    df = as_utc_instants(spark.read.parquet(path))
+    if path not in _SPLITS:
+        _SPLITS[path] = df.rdd.getNumPartitions()
+    return spread(df, _SPLITS[path])
 
 
 def play_history(spark: SparkSession, tables_dir: str) -> DataFrame:
