@@ -27,7 +27,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--format", default="parquet", choices=["parquet", "json", "csv"])
     args = parser.parse_args(argv)
 
-    spark = SparkSession.builder.appName(f"playlog-{args.job}").getOrCreate()
+    spark = SparkSession.builder.appName(f"playlog-{args.job}").config("spark.ui.enabled", "false").getOrCreate()
     job = JOBS[args.job]
     kwargs = {}
     if args.as_of is not None and "as_of" in inspect.signature(job).parameters:
