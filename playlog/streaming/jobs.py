@@ -97,16 +97,21 @@ class AfterMarkBatch:
 
     Sink layout below ``root``::
 
-        base_marks/            marks of the starting history, written once
-        marks/batch_id=N/      newest appended play per listener of batch N
-        history/batch_id=N/    appended rows of batch N, by play_date
-        quarantine/batch_id=N/ unreadable pages and items of batch N
-
-    Batch N compares its pages with the base marks and the marks of batches
-    before N only, and overwrites its own folders, so a replayed batch after
-    a failure or restart gives exactly the same rows and never doubles them.
+        base_marks/             marks of the starting history, written once
+        marks/batch_id=N/       newest appended play per listener of batch N
+        snapshots/batch_id=N/   all marks before batch N, every SNAPSHOT_EVERY batches
+        history/batch_id=N/     appended rows of batch N, by play_date
+        quarantine/batch_id=N/  unreadable pages and items of batch N
+
+    Batch N compares its pages with the marks of everything stored before
+    it -- the latest snapshot before N (or the base marks) and the deltas of
+    the batches since -- and overwrites its own folders, so a replayed batch
+    after a failure or restart gives exactly the same rows and never doubles
+    them.  Snapshots keep the number of delta folders a batch reads bounded.
     """
 
+    SNAPSHOT_EVERY = 100
+
     def __init__(self, base_history: DataFrame, root: str):
         self.base_history = base_history
         self.root = root
@@ -119,11 +124,25 @@ class AfterMarkBatch:
             found = spark.read.parquet(path)
         return found
 
+    def marks_before(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        """Newest stored play per listener before ``batch_id``."""
+        schema = "user_id bigint, hwm timestamp, batch_id bigint"
+        snapshots = _read_or_empty(spark, f"{self.root}/snapshots", schema).where(F.col("batch_id") < batch_id)
+        latest = snapshots.agg(F.max("batch_id")).first()[0]
+        if latest is None:
+            start, since = self.base_marks(spark), -1
+        else:
+            start, since = snapshots.where(F.col("batch_id") == latest).select("user_id", "hwm"), latest
+        deltas = _read_or_empty(spark, f"{self.root}/marks", schema)
+        deltas = deltas.where((F.col("batch_id") >= since) & (F.col("batch_id") < batch_id)).select("user_id", "hwm")
+        return start.unionByName(deltas).groupBy("user_id").agg(F.max("hwm").alias("hwm"))
+
     def __call__(self, pages: DataFrame, batch_id: int) -> None:
         spark = pages.sparkSession
-        earlier = _read_or_empty(spark, f"{self.root}/marks", "user_id bigint, hwm timestamp, batch_id bigint")
-        earlier = earlier.where(F.col("batch_id") < batch_id).select("user_id", "hwm")
-        marks = self.base_marks(spark).unionByName(earlier).groupBy("user_id").agg(F.max("hwm").alias("hwm"))
+        marks = self.marks_before(spark, batch_id)
+        if batch_id > 0 and batch_id % self.SNAPSHOT_EVERY == 0:
+            marks.write.mode("overwrite").parquet(f"{self.root}/snapshots/batch_id={batch_id}")
+            marks = spark.read.parquet(f"{self.root}/snapshots/batch_id={batch_id}")
         batch_dir = f"{self.root}/history/batch_id={batch_id}"
         parsed = parsed_once(pages)
         try:

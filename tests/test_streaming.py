@@ -101,3 +101,20 @@ def test_quarantine_stream_reports_each_bad_row_once(spark, small, tmp_path):
     run_to_end(jobs.start_quarantine(_stream(spark, landing, schema), out, ck))
     got = spark.read.parquet(out)
     assert got.count() == quarantine(raw).count()
+
+
+def test_after_mark_snapshots_keep_results(spark, small, tmp_path):
+    # Snapshot after every batch: the appended rows must not change.
+    raw = tables.play_pages(spark, small).select("page_id", "user_id", "polled_at", "body")
+    base = tables.play_history(spark, small)
+    parts = raw.randomSplit([1.0, 1.0, 1.0], seed=7)
+    plain = jobs.AfterMarkBatch(base, str(tmp_path / "plain"))
+    snap = jobs.AfterMarkBatch(base, str(tmp_path / "snap"))
+    snap.SNAPSHOT_EVERY = 1
+    for i, part in enumerate(parts):
+        plain(part, i)
+        snap(part, i)
+    a = jobs.appended_history(spark, str(tmp_path / "plain"))
+    b = jobs.appended_history(spark, str(tmp_path / "snap"))
+    assert a.count() == b.count()
+    assert a.exceptAll(b).count() == 0
