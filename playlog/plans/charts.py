@@ -29,32 +29,33 @@ def weekly_top(plays_week: DataFrame, name: str, k: int, keys=KEY) -> DataFrame:
     return top_k(play_counts(plays_week, name, keys), name, k, keys)
 
 
-def _week(spark: SparkSession, tables_dir: str, as_of: dt.date, keys=KEY) -> DataFrame:
+def trailing_week(spark: SparkSession, tables_dir: str, as_of: dt.date, keys=KEY) -> DataFrame:
+    """Distinct plays of the report week ending open-ended after ``as_of``."""
     return P.trailing_plays(tables.play_history(spark, tables_dir), as_of, D.DAYS, keys)
 
 
 def top_weekly_songs(spark: SparkSession, tables_dir: str, as_of: dt.date = D.AS_OF, k: int = D.K) -> DataFrame:
     """Each listener's k most played titles of the trailing week."""
-    return weekly_top(_week(spark, tables_dir, as_of), "song_name", k)
+    return weekly_top(trailing_week(spark, tables_dir, as_of), "song_name", k)
 
 
 def top_weekly_artists(spark: SparkSession, tables_dir: str, as_of: dt.date = D.AS_OF, k: int = D.K) -> DataFrame:
     """Each listener's k most played artists of the trailing week."""
-    return weekly_top(_week(spark, tables_dir, as_of), "artist_name", k)
+    return weekly_top(trailing_week(spark, tables_dir, as_of), "artist_name", k)
 
 
 def global_top_weekly_songs(
     spark: SparkSession, tables_dir: str, as_of: dt.date = D.AS_OF, k: int = D.K
 ) -> DataFrame:
     """The k most played titles of the trailing week over all listeners together."""
-    return weekly_top(_week(spark, tables_dir, as_of), "song_name", k, ())
+    return weekly_top(trailing_week(spark, tables_dir, as_of), "song_name", k, ())
 
 
 def global_top_weekly_artists(
     spark: SparkSession, tables_dir: str, as_of: dt.date = D.AS_OF, k: int = D.K
 ) -> DataFrame:
     """The k most played artists of the trailing week over all listeners together."""
-    return weekly_top(_week(spark, tables_dir, as_of), "artist_name", k, ())
+    return weekly_top(trailing_week(spark, tables_dir, as_of), "artist_name", k, ())
 
 
 def label_leaderboard(spark: SparkSession, tables_dir: str, as_of: dt.date = D.AS_OF, k: int = D.K) -> DataFrame:

@@ -29,8 +29,8 @@ from playlog.operators import marks as M
 from playlog.operators.flatten import flatten
 from playlog.operators.plays import with_play_time
 from playlog.operators.quality import quarantine_parsed
-from playlog.plans.logs import _LOG_RECORDS
-from playlog.plans.pages import _timed_items_sql
+from playlog.plans.logs import LOG_RECORDS_CTE
+from playlog.plans.pages import timed_items_sql
 from playlog.plans.sql import play_time as play_time_sql
 from playlog.session import checkpointed, fresh_dir
 from playlog.sources import csv_log, csv_store, history_store, jdbc, tables
@@ -40,7 +40,8 @@ STORED = ("user_id", "page_id", "seq", "song_name", "artist_name", "played_at",
 BATCH = ("user_id", "page_id", "seq", "song_name", "artist_name", "played_at", "play_time")
 
 
-def _raw_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+def landed_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The landed pages with the columns loads need: page_id, user_id, polled_at, body."""
     return tables.play_pages(spark, tables_dir).select("page_id", "user_id", "polled_at", "body")
 
 
@@ -91,7 +92,7 @@ def _batch_pages(raw_pages: DataFrame, marks: DataFrame, inclusive: bool, only_m
 def new_plays_strict(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Page items strictly newer than the listener's newest stored play (no running mark)."""
     marks = history_marks(tables.play_history(spark, tables_dir))
-    return _batch_pages(_raw_pages(spark, tables_dir), marks, inclusive=False)
+    return _batch_pages(landed_pages(spark, tables_dir), marks, inclusive=False)
 
 
 def warehouse_marks(warehouse: DataFrame) -> DataFrame:
@@ -102,7 +103,7 @@ def warehouse_marks(warehouse: DataFrame) -> DataFrame:
 def new_plays_inclusive(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Page items at or after the listener's newest warehouse play (no running mark)."""
     marks = warehouse_marks(tables.warehouse_plays(spark, tables_dir))
-    return _batch_pages(_raw_pages(spark, tables_dir), marks, inclusive=True)
+    return _batch_pages(landed_pages(spark, tables_dir), marks, inclusive=True)
 
 
 def log_tail_marks(batches: DataFrame) -> DataFrame:
@@ -119,7 +120,7 @@ def log_tail_marks(batches: DataFrame) -> DataFrame:
 def new_plays_after_tail(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Page items newer than the last record of the listener's CSV log; only listeners with a log."""
     marks = log_tail_marks(tables.csv_batches(spark, tables_dir))
-    return _batch_pages(_raw_pages(spark, tables_dir), marks, inclusive=False, only_marked=True)
+    return _batch_pages(landed_pages(spark, tables_dir), marks, inclusive=False, only_marked=True)
 
 
 # -- loads with a running mark ----------------------------------------------
@@ -166,7 +167,7 @@ def ingest_plays(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load the landed pages into a history table that extends the stored history."""
     return ingest(
         spark,
-        _raw_pages(spark, tables_dir),
+        landed_pages(spark, tables_dir),
         tables.play_history(spark, tables_dir),
         fresh_dir(spark, "history"),
         fresh_dir(spark, "quarantine"),
@@ -176,7 +177,7 @@ def ingest_plays(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ingest_page_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per distinct valid page: items appended, dropped as already covered, unreadable; and its mark."""
     marks = history_marks(tables.play_history(spark, tables_dir))
-    marked = M.running_marks(valid_pages(_raw_pages(spark, tables_dir)), marks)
+    marked = M.running_marks(valid_pages(landed_pages(spark, tables_dir)), marks)
     n = F.size("items").cast("bigint")
     appended = M.count_passing(F.col("items"), F.col("mark")).cast("bigint")
     bad = M.count_bad_times(F.col("items")).cast("bigint")
@@ -193,7 +194,7 @@ def ingest_page_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def backfill_from_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build a new history table from all landed pages alone, each play once."""
-    parsed = parsed_once(_raw_pages(spark, tables_dir))
+    parsed = parsed_once(landed_pages(spark, tables_dir))
     no_marks = spark.createDataFrame([], "user_id bigint, hwm timestamp")
     path = fresh_dir(spark, "history")
     try:
@@ -213,7 +214,7 @@ def late_plays(spark: SparkSession, tables_dir: str) -> DataFrame:
     fetched first so that the string bound on the time text reaches the
     Parquet scan as a pushed filter.
     """
-    pages = valid_pages(_raw_pages(spark, tables_dir)).persist(StorageLevel.MEMORY_AND_DISK)
+    pages = valid_pages(landed_pages(spark, tables_dir)).persist(StorageLevel.MEMORY_AND_DISK)
     history = tables.play_history(spark, tables_dir)
     seen = with_play_time(flatten(pages, carry=("user_id", "page_id", "polled_at")))
     seen = seen.where(F.col("play_time").isNotNull())
@@ -249,7 +250,7 @@ def ingest_inclusive(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     The newest stored play is loaded again, as the inclusive mark implies.
     """
-    parsed = parsed_once(_raw_pages(spark, tables_dir))
+    parsed = parsed_once(landed_pages(spark, tables_dir))
     marks = warehouse_marks(tables.warehouse_plays(spark, tables_dir))
     path = fresh_dir(spark, "warehouse")
     try:
@@ -325,7 +326,7 @@ def csv_log_items(raw_pages: DataFrame, batches: DataFrame) -> DataFrame:
 
 def ingest_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Append new page items to each listener's CSV log, one headerless chunk per page."""
-    raw = _raw_pages(spark, tables_dir)
+    raw = landed_pages(spark, tables_dir)
     records = csv_log_items(raw, tables.csv_batches(spark, tables_dir))
     root = fresh_dir(spark, "csv_log")
     chunks = records.withColumn("batch_id", F.col("page_id"))
@@ -349,7 +350,7 @@ def _marked_items_sql(marks: str, distinct: bool, running: bool) -> str:
     earlier = "max(p.page_max) OVER (PARTITION BY p.user_id ORDER BY p.polled_at, p.page_id " \
         "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     mark = f"greatest(m.hwm, {earlier})" if running else "m.hwm"
-    return f"""{_timed_items_sql(distinct)},
+    return f"""{timed_items_sql(distinct)},
 marks AS ({marks}),
 pmax AS (SELECT pg.page_id, pg.user_id, pg.polled_at, max(ti.play_time) AS page_max
          FROM pg LEFT JOIN ti ON pg.page_id = ti.page_id GROUP BY ALL),
@@ -431,10 +432,10 @@ def ingest_jdbc(
     rows = checkpointed(rows)
     jdbc.append(rows, url, table, driver, column_types, single_commit=True)
     return rows
-NEW_PLAYS_AFTER_TAIL_SQL = f"""WITH {_LOG_RECORDS},
+NEW_PLAYS_AFTER_TAIL_SQL = f"""WITH {LOG_RECORDS_CTE},
 tail AS (SELECT user_id, {play_time_sql()} AS hwm FROM logrec
          QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY ordinal DESC) = 1),
 tail_marks AS (SELECT DISTINCT c.user_id, t.hwm FROM csv_batches c LEFT JOIN tail t ON c.user_id = t.user_id),
-{_timed_items_sql(False)}
+{timed_items_sql(False)}
 SELECT {_BATCH_COLS} FROM ti JOIN tail_marks m ON ti.user_id = m.user_id
 WHERE ti.play_time IS NOT NULL AND (m.hwm IS NULL OR ti.play_time > m.hwm)"""

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playlog.operators.plays import with_play_time
-from playlog.plans.ingest import INGEST_PLAYS_SQL, _raw_pages, ingest
+from playlog.plans.ingest import INGEST_PLAYS_SQL, landed_pages, ingest
 from playlog.plans.sql import play_time
 from playlog.session import checkpointed, fresh_dir
 from playlog.sources import tables
@@ -66,7 +66,7 @@ def refresh_listener_marks(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = fresh_dir(spark, "marks")
     write_marks(mark_rows(with_play_time(history.select("user_id", "played_at"))), path)
     marks = spark.read.parquet(path)
-    appended = ingest(spark, _raw_pages(spark, tables_dir), None, fresh_dir(spark, "history"), marks=marks)
+    appended = ingest(spark, landed_pages(spark, tables_dir), None, fresh_dir(spark, "history"), marks=marks)
     refresh_marks(spark, path, appended)
     return spark.read.parquet(path).select(*MARK_COLUMNS)
 

@@ -161,7 +161,7 @@ def poll_gaps(spark: SparkSession, tables_dir: str, full_page: int = D.FULL_PAGE
 PAGE_JSON_SHAPE = '{"items":[{"played_at":"VARCHAR","track":{"name":"VARCHAR","artists":[{"name":"VARCHAR"}]}}]}'
 
 
-def _items_sql(distinct: bool) -> str:
+def items_sql(distinct: bool) -> str:
     source = "(SELECT DISTINCT * FROM play_pages)" if distinct else "play_pages"
     return f"""pg AS (
   SELECT page_id, user_id, polled_at,
@@ -175,28 +175,28 @@ it AS (
   FROM (SELECT *, generate_subscripts(items, 1) AS i FROM pg))"""
 
 
-def _timed_items_sql(distinct: bool) -> str:
+def timed_items_sql(distinct: bool) -> str:
     from playlog.plans.sql import play_time
 
-    return f"""{_items_sql(distinct)},
+    return f"""{items_sql(distinct)},
 ti AS (SELECT *, {play_time()} AS play_time FROM it)"""
 
 
-FLATTEN_PLAYS_SQL = f"WITH {_items_sql(False)} SELECT {', '.join(FLAT)} FROM it"
+FLATTEN_PLAYS_SQL = f"WITH {items_sql(False)} SELECT {', '.join(FLAT)} FROM it"
 UNION_PAGES_SQL = FLATTEN_PLAYS_SQL
-FLATTEN_DATED_PLAYS_SQL = f"""WITH {_timed_items_sql(False)}
+FLATTEN_DATED_PLAYS_SQL = f"""WITH {timed_items_sql(False)}
 SELECT user_id, page_id, pos, song_name, artist_name, played_at, CAST(play_time AS DATE) AS play_date
 FROM ti WHERE play_time IS NOT NULL"""
-REVERSE_PAGE_ORDER_SQL = f"WITH {_items_sql(True)} SELECT page_id, pos, seq, played_at FROM it"
-PRIMARY_ARTIST_SQL = f"""WITH {_items_sql(True)}
+REVERSE_PAGE_ORDER_SQL = f"WITH {items_sql(True)} SELECT page_id, pos, seq, played_at FROM it"
+PRIMARY_ARTIST_SQL = f"""WITH {items_sql(True)}
 SELECT page_id, pos, CAST(coalesce(len(artists), 0) AS INTEGER) AS n_artists, artist_name FROM it"""
-CHECK_NOT_EMPTY_SQL = f"""WITH {_items_sql(True)}
+CHECK_NOT_EMPTY_SQL = f"""WITH {items_sql(True)}
 SELECT page_id, CAST(len(items) AS BIGINT) AS n_rows, len(items) > 0 AS ok FROM pg"""
-PAGE_CURSOR_SQL = f"""WITH {_timed_items_sql(True)}
+PAGE_CURSOR_SQL = f"""WITH {timed_items_sql(True)}
 SELECT page_id, user_id, CAST(floor(epoch_us(play_time) / 1000000) AS BIGINT) AS cursor FROM ti WHERE pos = n - 1"""
-PAGE_NEEDS_MORE_SQL = f"""WITH {_timed_items_sql(True)}
+PAGE_NEEDS_MORE_SQL = f"""WITH {timed_items_sql(True)}
 SELECT page_id, user_id, CAST(play_time AS DATE) = DATE '{D.DAY.isoformat()}' AS needs_more FROM ti WHERE pos = n - 1"""
-VALIDATE_BATCH_SQL = f"""WITH {_timed_items_sql(True)},
+VALIDATE_BATCH_SQL = f"""WITH {timed_items_sql(True)},
 rep AS (SELECT page_id, count(*) AS repeated_keys FROM
           (SELECT page_id, played_at FROM ti WHERE played_at IS NOT NULL GROUP BY ALL HAVING count(*) > 1)
         GROUP BY page_id),
@@ -205,7 +205,7 @@ SELECT pg.page_id, pg.user_id, CAST(len(items) AS BIGINT) AS n_items,
        coalesce(rep.repeated_keys, 0) AS repeated_keys, coalesce(bad.bad_times, 0) AS bad_times,
        len(items) > 0 AND coalesce(rep.repeated_keys, 0) = 0 AND coalesce(bad.bad_times, 0) = 0 AS valid
 FROM pg LEFT JOIN rep ON pg.page_id = rep.page_id LEFT JOIN bad ON pg.page_id = bad.page_id"""
-QUARANTINE_BAD_ITEMS_SQL = f"""WITH {_timed_items_sql(True)}
+QUARANTINE_BAD_ITEMS_SQL = f"""WITH {timed_items_sql(True)}
 SELECT DISTINCT page_id, user_id, CAST(NULL AS INTEGER) AS pos, 'invalid_json' AS reason,
        CAST(NULL AS VARCHAR) AS played_at
 FROM play_pages WHERE NOT coalesce(json_valid(body), false)
@@ -213,10 +213,10 @@ UNION ALL
 SELECT page_id, user_id, pos, 'bad_time', played_at FROM ti WHERE play_time IS NULL"""
 LOOKBACK_START_SQL = f"""SELECT DISTINCT page_id, user_id, polled_at,
        polled_at - INTERVAL {D.LOOKBACK_HOURS} HOUR AS start FROM play_pages"""
-PLAYS_FOR_DAY_SQL = f"""WITH {_timed_items_sql(False)}
+PLAYS_FOR_DAY_SQL = f"""WITH {timed_items_sql(False)}
 SELECT DISTINCT user_id, song_name, artist_name, play_time FROM ti
 WHERE CAST(play_time AS DATE) = DATE '{D.DAY.isoformat()}'"""
-POLL_GAPS_SQL = f"""WITH {_timed_items_sql(True)},
+POLL_GAPS_SQL = f"""WITH {timed_items_sql(True)},
 spans AS (SELECT page_id, user_id, polled_at, any_value(n) AS n_items,
                  min(play_time) AS first_time, max(play_time) AS last_time
           FROM ti GROUP BY page_id, user_id, polled_at HAVING max(play_time) IS NOT NULL),

@@ -49,7 +49,7 @@ def report_lines(artists: DataFrame, songs: DataFrame) -> DataFrame:
 
 
 def _week_lists(spark: SparkSession, tables_dir: str, as_of: dt.date, k: int) -> tuple[DataFrame, DataFrame]:
-    week = charts._week(spark, tables_dir, as_of)
+    week = charts.trailing_week(spark, tables_dir, as_of)
     return charts.weekly_top(week, "artist_name", k), charts.weekly_top(week, "song_name", k)
 
 

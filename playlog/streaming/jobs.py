@@ -24,7 +24,7 @@ from playlog.operators.quality import QUARANTINE_COLUMNS, quarantine, quarantine
 from playlog.plans import defaults as D
 from playlog.plans.history import HIGH_WATER_MARK_SQL
 from playlog.plans.ingest import INGEST_PLAYS_SQL, STORED, history_marks, new_page_items, parsed_once
-from playlog.plans.pages import QUARANTINE_BAD_ITEMS_SQL, _timed_items_sql
+from playlog.plans.pages import QUARANTINE_BAD_ITEMS_SQL, timed_items_sql
 from playlog.plans.sql import PLAYS, week_plays
 from playlog.session import fresh_dir
 from playlog.sources import history_store, keyed_table, tables
@@ -273,7 +273,7 @@ def stream_page_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # -- reference SQL: the batch result each stream converges to ------------------
 
-STREAM_INGEST_SQL = f"""WITH {_timed_items_sql(False)}
+STREAM_INGEST_SQL = f"""WITH {timed_items_sql(False)}
 SELECT user_id, page_id, seq, song_name, artist_name, played_at, play_time, CAST(play_time AS DATE) AS play_date
 FROM ti WHERE play_time IS NOT NULL"""
 STREAM_INGEST_AFTER_MARK_SQL = INGEST_PLAYS_SQL
