@@ -30,7 +30,7 @@ def weekly_top(plays_week: DataFrame, name: str, k: int, keys=KEY) -> DataFrame:
 
 
 def trailing_week(spark: SparkSession, tables_dir: str, as_of: dt.date, keys=KEY) -> DataFrame:
-    """Distinct plays of the report week ending open-ended after ``as_of``."""
+    """Distinct plays from midnight UTC seven days before ``as_of`` on, with no upper bound."""
     return P.trailing_plays(tables.play_history(spark, tables_dir), as_of, D.DAYS, keys)
 
 
