@@ -118,3 +118,42 @@ def test_after_mark_snapshots_keep_results(spark, small, tmp_path):
     b = jobs.appended_history(spark, str(tmp_path / "snap"))
     assert a.count() == b.count()
     assert a.exceptAll(b).count() == 0
+
+
+class _FailsAfterHistory(jobs.AfterMarkBatch):
+    """A batch step whose first attempt at batch 1 dies after writing its rows, before its marks."""
+
+    failed = False
+
+    def __call__(self, pages, batch_id):
+        if batch_id == 1 and not self.failed:
+            self.failed = True
+            original = jobs.high_water_mark
+
+            def boom(_):
+                raise RuntimeError("made-up failure in the middle of a micro-batch")
+
+            jobs.high_water_mark = boom
+            try:
+                return super().__call__(pages, batch_id)
+            finally:
+                jobs.high_water_mark = original
+        return super().__call__(pages, batch_id)
+
+
+def test_after_mark_batch_failing_midway_is_retried_cleanly(spark, small, tmp_path):
+    raw = tables.play_pages(spark, small).select("page_id", "user_id", "polled_at", "body")
+    base = tables.play_history(spark, small)
+    first, second = raw.randomSplit([1.0, 1.0], seed=3)
+    clean = jobs.AfterMarkBatch(base, str(tmp_path / "clean"))
+    clean(first, 0)
+    clean(second, 1)
+    flaky = _FailsAfterHistory(base, str(tmp_path / "flaky"))
+    flaky(first, 0)
+    with pytest.raises(RuntimeError):
+        flaky(second, 1)
+    flaky(second, 1)
+    a = jobs.appended_history(spark, str(tmp_path / "clean"))
+    b = jobs.appended_history(spark, str(tmp_path / "flaky"))
+    assert a.count() == b.count()
+    assert a.exceptAll(b).count() == 0
