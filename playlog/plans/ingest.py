@@ -38,6 +38,13 @@ from playlog.sources.pages import parse_pages, valid_pages
 
 STORED = ("user_id", "page_id", "seq", "song_name", "artist_name", "played_at", "play_time", "play_date")
 BATCH = ("user_id", "page_id", "seq", "song_name", "artist_name", "played_at", "play_time")
+WAREHOUSE_LOAD_SCHEMA = (
+    "user_id bigint, page_id bigint, seq int, song_name string, artist_name string, played_at timestamp"
+)
+STORED_SCHEMA = (
+    "user_id bigint, page_id bigint, seq int, song_name string, artist_name string, "
+    "played_at string, play_time timestamp, play_date date"
+)
 
 
 def landed_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -156,13 +163,27 @@ def ingest(
         rows = new_page_items(pages, marks).withColumn("load_id", F.lit(load_id))
         history_store.append(rows, store)
         if quarantine_store is not None:
-            quarantine_parsed(parsed).write.mode("append").parquet(quarantine_store)
+            append_quarantine(spark, quarantine_parsed(parsed), quarantine_store)
     finally:
         parsed.unpersist()
-    written = spark.read.parquet(store)
+    written = history_store.read_back(spark, store, STORED_SCHEMA + ", load_id string")
     return written.where(F.col("load_id") == F.lit(load_id)).select(*STORED)
 
 
+def append_quarantine(spark: SparkSession, bad: DataFrame, path: str) -> None:
+    """Append quarantine rows not yet recorded at ``path`` (by page_id and position).
+
+    The quarantine table holds only unreadable input, so checking against it
+    is cheap, and rerunning a load over the same pages records nothing twice.
+    """
+    recorded = history_store.read_if_written(spark, path)
+    if recorded is not None:
+        seen = recorded.select("page_id", "pos")
+        same = [bad["page_id"] == seen["page_id"], bad["pos"].eqNullSafe(seen["pos"])]
+        bad = bad.join(seen, same, "left_anti")
+    bad.write.mode("append").parquet(path)
+
+
 def ingest_plays(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load the landed pages into a history table that extends the stored history."""
     return ingest(
@@ -203,7 +224,7 @@ def backfill_from_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
         quarantine_parsed(parsed).write.mode("errorifexists").parquet(fresh_dir(spark, "quarantine"))
     finally:
         parsed.unpersist()
-    return spark.read.parquet(path).select(*STORED)
+    return history_store.read_back(spark, path, STORED_SCHEMA)
 
 
 def late_plays(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -261,7 +282,7 @@ def ingest_inclusive(spark: SparkSession, tables_dir: str) -> DataFrame:
         quarantine_parsed(parsed).write.mode("errorifexists").parquet(fresh_dir(spark, "quarantine"))
     finally:
         parsed.unpersist()
-    return spark.read.parquet(path)
+    return history_store.read_back(spark, path, WAREHOUSE_LOAD_SCHEMA)
 
 
 # -- the CSV log -------------------------------------------------------------

@@ -14,6 +14,14 @@ from playlog.session import fresh_dir
 from playlog.sources import history_store, tables
 
 TYPED = ("user_id", "song_name", "artist_name", "played_at", "play_time", "play_date", "loaded_at")
+TYPED_SCHEMA = (
+    "user_id bigint, song_name string, artist_name string, played_at string, play_time timestamp, "
+    "play_date date, loaded_at timestamp"
+)
+COMPACTED_SCHEMA = (
+    "user_id bigint, song_name string, artist_name string, play_time timestamp, played_at string, "
+    "loaded_at timestamp, play_date date"
+)
 
 
 def reconcile_history_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -55,7 +63,7 @@ def load_warehouse_from_history(spark: SparkSession, tables_dir: str) -> DataFra
     """Convert the text-timed history into a typed table partitioned by play_date."""
     path = fresh_dir(spark, "typed_history")
     load_typed(tables.play_history(spark, tables_dir), path, fresh_dir(spark, "quarantine"))
-    return spark.read.parquet(path).select(*TYPED)
+    return history_store.read_back(spark, path, TYPED_SCHEMA)
 
 
 LOAD_WAREHOUSE_FROM_HISTORY_SQL = f"""
@@ -86,8 +94,7 @@ def compact_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     path = fresh_dir(spark, "compacted_history")
     history_store.replace(compacted(tables.play_history(spark, tables_dir)), path)
-    cols = ["user_id", "song_name", "artist_name", "play_time", "played_at", "loaded_at", "play_date"]
-    return spark.read.parquet(path).select(*cols)
+    return history_store.read_back(spark, path, COMPACTED_SCHEMA)
 
 
 COMPACT_HISTORY_SQL = f"""

@@ -71,3 +71,16 @@ def read_if_written(spark: SparkSession, path: str) -> DataFrame | None:
         return spark.read.parquet(path)
     except AnalysisException:
         return None
+
+
+def read_back(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """What a job wrote at ``path``; an empty frame of ``schema`` when it wrote no rows.
+
+    A partitioned write of no rows leaves no files, so there is nothing to
+    read a schema from.
+    """
+    found = read_if_written(spark, path)
+    if found is None:
+        return spark.createDataFrame([], schema)
+    names = [part.strip().split(" ")[0] for part in schema.split(",")]
+    return found.select(*names)

@@ -23,7 +23,7 @@ from playlog.operators.plays import trailing_rows, with_play_time
 from playlog.operators.quality import QUARANTINE_COLUMNS, quarantine, quarantine_parsed
 from playlog.plans import defaults as D
 from playlog.plans.history import HIGH_WATER_MARK_SQL
-from playlog.plans.ingest import INGEST_PLAYS_SQL, STORED, history_marks, new_page_items, parsed_once
+from playlog.plans.ingest import INGEST_PLAYS_SQL, STORED, STORED_SCHEMA, history_marks, new_page_items, parsed_once
 from playlog.plans.pages import QUARANTINE_BAD_ITEMS_SQL, timed_items_sql
 from playlog.plans.sql import PLAYS, week_plays
 from playlog.session import fresh_dir
@@ -166,10 +166,8 @@ def start_ingest_after_mark(
 
 def appended_history(spark: SparkSession, root: str) -> DataFrame:
     """Rows appended by the after-mark ingest under ``root``."""
-    schema = "user_id bigint, page_id bigint, seq int, song_name string, artist_name string, " \
-        "played_at string, play_time timestamp, play_date date"
     found = history_store.read_if_written(spark, f"{root}/history")
-    return (found if found is not None else spark.createDataFrame([], schema)).select(*STORED)
+    return (found if found is not None else spark.createDataFrame([], STORED_SCHEMA)).select(*STORED)
 
 
 def stream_ingest_after_mark(spark: SparkSession, tables_dir: str) -> DataFrame:

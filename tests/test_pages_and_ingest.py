@@ -142,3 +142,23 @@ def test_validate_batch_outcomes(spark):
     assert validate(ok) is True
     with pytest.raises(ValidationError):
         validate(ok.unionByName(ok))
+
+
+def test_rerun_records_quarantine_once(spark, tmp_path):
+    # Made-up pages: one truncated body and one unreadable time.
+    rows = [page_row(1, 1, POLL, "{broken"), page_row(2, 1, POLL, {"items": [item("junk", "T", ["a"])]})]
+    raw = _pages_df(spark, rows)
+    empty = spark.createDataFrame([], HISTORY_SCHEMA)
+    store, bad = str(tmp_path / "store"), str(tmp_path / "quarantine")
+    ingest.ingest(spark, raw, empty, store, bad)
+    ingest.ingest(spark, raw, empty, store, bad)
+    assert spark.read.parquet(bad).count() == 2
+
+
+def test_jobs_that_store_nothing_return_empty_tables(spark, tmp_path):
+    # Made-up page set with no readable play at all.
+    rows = [page_row(1, 1, POLL, "{broken"), page_row(2, 1, POLL, {"items": []})]
+    history = spark.createDataFrame([], HISTORY_SCHEMA)
+    folder = write_tables(spark, str(tmp_path), play_pages=_pages_df(spark, rows), play_history=history)
+    assert ingest.backfill_from_pages(spark, folder).count() == 0
+    assert ingest.ingest_plays(spark, folder).count() == 0
