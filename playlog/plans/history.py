@@ -8,6 +8,7 @@ compare times parse the stored text once and compare instants.
 from __future__ import annotations
 
 import datetime as dt
+import zoneinfo
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -159,6 +160,19 @@ SELECT song_name, count(DISTINCT artist_name) AS n_artists, count(*) AS plays
 FROM plays WHERE song_name IS NOT NULL GROUP BY song_name HAVING count(DISTINCT artist_name) >= 2"""
 
 
+def known_zones(profiles: DataFrame) -> DataFrame:
+    """Profiles with ``time_zone`` set to null where the name is not a known zone.
+
+    A name the time-zone database does not know would fail the whole job; it
+    is read as UTC instead, like a missing zone.  The list of zone names is
+    taken from the zone database at run time (a few hundred rows).
+    """
+    spark = profiles.sparkSession
+    names = spark.createDataFrame([(z,) for z in sorted(zoneinfo.available_timezones())], "time_zone string")
+    checked = profiles.join(names.withColumn("_known", F.lit(True)), "time_zone", "left")
+    return checked.select("user_id", F.when(F.col("_known"), F.col("time_zone")).alias("time_zone"))
+
+
 def hourly_listening_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Plays per listener and local hour of day, in the listener's profile time zone.
 
@@ -170,7 +184,7 @@ def hourly_listening_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     plays = P.distinct_plays(_history(spark, tables_dir)).where(F.col("play_time").isNotNull())
     slot = F.timestamp_seconds(F.floor(F.unix_seconds("play_time") / 900) * 900)
     slots = plays.groupBy("user_id", slot.alias("slot")).agg(F.count(F.lit(1)).alias("n"))
-    zones = tables.listeners(spark, tables_dir).select("user_id", "time_zone")
+    zones = known_zones(tables.listeners(spark, tables_dir).select("user_id", "time_zone"))
     local = F.from_utc_timestamp("slot", F.coalesce(F.col("time_zone"), F.lit("UTC")))
     joined = slots.join(zones, "user_id", "left")
     return joined.groupBy("user_id", F.hour(local).alias("hour")).agg(F.sum("n").cast("bigint").alias("plays"))

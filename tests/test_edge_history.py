@@ -1,9 +1,11 @@
+import datetime as dt
+
 import pytest
 
-from fixtures import EDGE_AS_OF, EDGE_HISTORY, HISTORY_SCHEMA, history_rows, write_tables
+from fixtures import EDGE_AS_OF, EDGE_HISTORY, HISTORY_SCHEMA, LISTENERS_SCHEMA, history_rows, write_tables
 from playlog.operators import plays as P
 from playlog.operators.quality import repeated_keys
-from playlog.plans import charts, report
+from playlog.plans import charts, history, report
 
 
 @pytest.fixture(scope="module")
@@ -92,3 +94,20 @@ def test_keyed_equals_separate_runs(spark, tmp_path):
         )
         alone = charts.top_weekly_songs(spark, alone_dir, EDGE_AS_OF)
         assert sorted(both.where(f"user_id = {user}").collect()) == sorted(alone.collect())
+
+
+def test_unknown_time_zone_reads_as_utc(spark, tmp_path):
+    # Made-up profiles: one with a zone name that does not exist.
+    rows = history_rows([("A", "x", "2024-01-24T10:20:00Z")], user_id=1) + history_rows(
+        [("B", "y", "2024-01-24T10:20:00Z")], user_id=2
+    )
+    signed = dt.datetime(2023, 1, 1)
+    profiles = spark.createDataFrame(
+        [(1, None, None, None, "Not/AZone", True, signed), (2, None, None, None, "Asia/Kolkata", True, signed)],
+        LISTENERS_SCHEMA,
+    )
+    folder = write_tables(
+        spark, str(tmp_path), play_history=spark.createDataFrame(rows, HISTORY_SCHEMA), listeners=profiles
+    )
+    got = sorted((r.user_id, r.hour, r.plays) for r in history.hourly_listening_profile(spark, folder).collect())
+    assert got == [(1, 10, 1), (2, 15, 1)]
