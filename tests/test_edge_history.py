@@ -5,7 +5,8 @@ import pytest
 from fixtures import EDGE_AS_OF, EDGE_HISTORY, HISTORY_SCHEMA, LISTENERS_SCHEMA, history_rows, write_tables
 from playlog.operators import plays as P
 from playlog.operators.quality import repeated_keys
-from playlog.plans import charts, history, report
+from playlog.plans import charts, report
+from playlog.plans import history as history_jobs
 
 
 @pytest.fixture(scope="module")
@@ -109,5 +110,5 @@ def test_unknown_time_zone_reads_as_utc(spark, tmp_path):
     folder = write_tables(
         spark, str(tmp_path), play_history=spark.createDataFrame(rows, HISTORY_SCHEMA), listeners=profiles
     )
-    got = sorted((r.user_id, r.hour, r.plays) for r in history.hourly_listening_profile(spark, folder).collect())
+    got = sorted((r.user_id, r.hour, r.plays) for r in history_jobs.hourly_listening_profile(spark, folder).collect())
     assert got == [(1, 10, 1), (2, 15, 1)]
