@@ -31,12 +31,15 @@ def with_time(df: DataFrame, strict: bool = False, text: str = "played_at") -> D
 
 
 def clustered_for_write(df: DataFrame) -> DataFrame:
-    """Range-partition rows by (play_date, user_id) before a partitioned write.
+    """Group rows by ``play_date`` before a partitioned write.
 
-    Each task then holds a contiguous run of dates, so it opens few date
-    folders, and a large date spreads over as many tasks as its size needs.
+    The ``rebalance`` hint hash-partitions by date and lets adaptive execution
+    split a large date over several tasks and merge small ones, so each task
+    writes few date folders and no task holds an oversized date -- without
+    the sampling pass a range partitioning needs.  Rows are sorted by
+    listener within a date for tight row-group statistics.
     """
-    return df.repartitionByRange("play_date", "user_id").sortWithinPartitions("play_date", "user_id")
+    return df.hint("rebalance", "play_date").sortWithinPartitions("play_date", "user_id")
 
 
 def append(df: DataFrame, path: str) -> None:
