@@ -233,9 +233,10 @@ def late_plays(spark: SparkSession, tables_dir: str) -> DataFrame:
     A page play can only match a stored play with the same instant, so the
     history is read from the day before the oldest page item on: one scalar,
     fetched first so that the string bound on the time text reaches the
-    Parquet scan as a pushed filter.
+    Parquet scan as a pushed filter.  The parsed pages feed that scalar and
+    the comparison, so they are checkpointed once.
     """
-    pages = valid_pages(landed_pages(spark, tables_dir)).persist(StorageLevel.MEMORY_AND_DISK)
+    pages = checkpointed(valid_pages(landed_pages(spark, tables_dir)))
     history = tables.play_history(spark, tables_dir)
     seen = with_play_time(flatten(pages, carry=("user_id", "page_id", "polled_at")))
     seen = seen.where(F.col("play_time").isNotNull())
