@@ -49,6 +49,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "format_report_lines": report.format_report_lines,
     "weekly_report": report.weekly_report,
     "weekly_report_recipients": report.weekly_report_recipients,
+    "report_delivery_audit": report.report_delivery_audit,
     # pages
     "scan_pages": pages.scan_pages,
     "flatten_plays": pages.flatten_plays,

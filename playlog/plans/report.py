@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from playlog.functions.names import ARTISTS_HEADING, SONGS_HEADING, artist_line, song_line
 from playlog.plans import charts
 from playlog.plans import defaults as D
+from playlog.plans.sql import week_plays
 from playlog.session import fresh_dir
 from playlog.sources import tables
 
@@ -104,6 +105,24 @@ def address(reports: DataFrame, profiles: DataFrame) -> DataFrame:
     return joined.select("user_id", "to_address", "display_name", "subject", "body")
 
 
+def skipped_reports(reports: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Reports that get no outbox row, with the reason: no_profile, opted_out or no_address."""
+    known = profiles.select("user_id", F.lit(True).alias("_profile"), "report_opt_in", "email")
+    joined = reports.select("user_id").join(known, "user_id", "left")
+    reason = (
+        F.when(F.col("_profile").isNull(), F.lit("no_profile"))
+        .when(~F.col("report_opt_in"), F.lit("opted_out"))
+        .when(F.col("email").isNull(), F.lit("no_address"))
+    )
+    return joined.select("user_id", reason.alias("reason")).where(F.col("reason").isNotNull())
+
+
+def report_delivery_audit(spark: SparkSession, tables_dir: str, as_of: dt.date = D.AS_OF) -> DataFrame:
+    """Listeners with a weekly report but no outbox row, and why."""
+    reports = weekly_reports(spark, tables_dir, as_of)
+    return skipped_reports(reports, tables.listeners(spark, tables_dir))
+
+
 def weekly_report_recipients(
     spark: SparkSession, tables_dir: str, as_of: dt.date = D.AS_OF, k: int = D.K, subject: str = D.SUBJECT
 ) -> DataFrame:
@@ -113,7 +132,7 @@ def weekly_report_recipients(
     return write_table(outbox, fresh_dir(spark, "report_outbox"))
 
 
-_REPORT_LISTS = f"""WITH {charts.week_plays(D.AS_OF, D.DAYS)},
+_REPORT_LISTS = f"""WITH {week_plays(D.AS_OF, D.DAYS)},
 ac AS (SELECT user_id, artist_name, count(artist_name) AS total FROM week GROUP BY ALL),
 sc AS (SELECT user_id, song_name, count(song_name) AS total FROM week GROUP BY ALL),
 ar AS (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY total DESC, artist_name ASC NULLS LAST) AS rank
@@ -145,3 +164,11 @@ WEEKLY_REPORT_RECIPIENTS_SQL = f"""WITH reports AS ({WEEKLY_REPORT_SQL})
 SELECT r.user_id, l.email AS to_address, l.display_name, r.subject, r.body
 FROM reports r JOIN listeners l ON r.user_id = l.user_id
 WHERE l.report_opt_in AND l.email IS NOT NULL"""
+
+REPORT_DELIVERY_AUDIT_SQL = f"""WITH {week_plays(D.AS_OF, D.DAYS)}
+SELECT DISTINCT w.user_id,
+       CASE WHEN l.user_id IS NULL THEN 'no_profile'
+            WHEN NOT l.report_opt_in THEN 'opted_out'
+            ELSE 'no_address' END AS reason
+FROM week w LEFT JOIN listeners l ON w.user_id = l.user_id
+WHERE l.user_id IS NULL OR NOT l.report_opt_in OR l.email IS NULL"""
