@@ -22,8 +22,9 @@ from playlog.plans import defaults as D
 from playlog.plans.sql import PLAYS, play_time
 from playlog.sources import tables
 
-# Relative standard deviation of the daily-listener sketch (about 1%).
-DAILY_RSD = 0.01
+# Relative standard deviation of the daily-listener sketch: 0.5%, so the 3% bound is about six
+# deviations away; there are few days, so the larger sketches cost little.
+DAILY_RSD = 0.005
 # Quantiles of weekly plays per listener, and the accuracy of their estimate.
 ACTIVITY_QUANTILES = (0.5, 0.9, 0.99)
 QUANTILE_ACCURACY = 10_000
@@ -57,10 +58,8 @@ FROM play_history WHERE song_name IS NOT NULL GROUP BY song_name"""
 
 def approx_daily_listeners(spark: SparkSession, tables_dir: str, rsd: float = DAILY_RSD) -> DataFrame:
     """Estimated distinct active listeners per UTC day."""
-    rows = tables.play_history(spark, tables_dir).select(
-        "user_id", tf.utc_date(tf.parse_play_time("played_at")).alias("play_date")
-    )
-    rows = rows.where(F.col("play_date").isNotNull())
+    rows = P.with_play_time(tables.play_history(spark, tables_dir).select("user_id", "played_at"))
+    rows = rows.where(F.col("play_time").isNotNull()).select("user_id", tf.utc_date("play_time").alias("play_date"))
     return rows.groupBy("play_date").agg(F.approx_count_distinct("user_id", rsd).cast("double").alias("est_listeners"))
 
 
