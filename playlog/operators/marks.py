@@ -74,7 +74,8 @@ def running_marks(
 
 def count_passing(items: Column, mark: Column, inclusive: bool = False) -> Column:
     """Number of a page's items that are new relative to ``mark``."""
-    return F.size(F.filter(items, lambda x: passes(parse_play_time(x["played_at"]), mark, inclusive)))
+    times = F.transform(items, lambda x: parse_play_time(x["played_at"]))
+    return F.size(F.filter(times, lambda t: passes(t, mark, inclusive)))
 
 
 def count_bad_times(items: Column) -> Column:

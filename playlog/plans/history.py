@@ -371,12 +371,8 @@ PLAY_DATE_SQL = f"SELECT DISTINCT played_at, CAST({play_time()} AS DATE) AS play
 
 def week_start_by_date(spark: SparkSession, tables_dir: str, days: int = D.DAYS) -> DataFrame:
     """The report window (first date and cut-off instant) for every date holding plays."""
-    dates = (
-        _texts(spark, tables_dir)
-        .select(tf.utc_date(tf.parse_play_time("played_at")).alias("as_of"))
-        .where(F.col("as_of").isNotNull())
-        .distinct()
-    )
+    timed = P.with_play_time(_texts(spark, tables_dir))
+    dates = timed.where(F.col("play_time").isNotNull()).select(tf.utc_date("play_time").alias("as_of")).distinct()
     start = F.date_sub("as_of", days)
     cutoff = F.timestamp_seconds(F.unix_date(start).cast("bigint") * 86400)
     return dates.select("as_of", start.alias("week_start"), cutoff.alias("cutoff"))
