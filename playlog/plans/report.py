@@ -13,8 +13,9 @@ The body reads::
 Lines are joined by a single newline with no indentation and no trailing
 newline; lists hold only the rows that exist, and a missing name prints as
 ``(unknown)``.  Both leaderboards come from one plan over the same week of
-plays, and each listener's lines are gathered in one aggregation; a
-listener's group holds at most 2k short lines.
+plays (one grouping-sets aggregation and one ranking window), and each
+listener's lines are gathered in one aggregation; a listener's group holds
+at most 2k short lines.
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playlog.functions.names import ARTISTS_HEADING, SONGS_HEADING, artist_line, song_line
+from playlog.operators.ranking import top_k
 from playlog.plans import charts
 from playlog.plans import defaults as D
 from playlog.plans.sql import week_plays
@@ -32,31 +34,37 @@ from playlog.session import fresh_dir
 from playlog.sources import tables
 
 
-def report_lines(artists: DataFrame, songs: DataFrame) -> DataFrame:
-    """Numbered report lines: user_id, section, rank, line."""
-    a = artists.select(
-        "user_id",
-        F.lit(ARTISTS_HEADING).alias("section"),
-        "rank",
-        artist_line(F.col("rank"), F.col("artist_name"), F.col("total")).alias("line"),
+def week_lines(week: DataFrame, k: int) -> DataFrame:
+    """Numbered report lines (user_id, section, rank, line) from a week of plays.
+
+    Both lists come from one aggregation with two grouping sets --
+    (listener, artist) and (listener, title) -- and one ranking window over
+    (listener, section), so the week's plays are shuffled once for both.
+    """
+    counts = week.groupingSets(
+        [["user_id", "artist_name"], ["user_id", "song_name"]], "user_id", "artist_name", "song_name"
+    ).agg(
+        F.count("artist_name").alias("_artists"),
+        F.count("song_name").alias("_songs"),
+        F.grouping("song_name").alias("_artist_set"),
     )
-    s = songs.select(
+    is_artist = F.col("_artist_set") == 1
+    entries = counts.select(
         "user_id",
-        F.lit(SONGS_HEADING).alias("section"),
-        "rank",
-        song_line(F.col("rank"), F.col("song_name"), F.col("total")).alias("line"),
+        F.when(is_artist, F.lit(ARTISTS_HEADING)).otherwise(F.lit(SONGS_HEADING)).alias("section"),
+        F.when(is_artist, F.col("artist_name")).otherwise(F.col("song_name")).alias("name"),
+        F.when(is_artist, F.col("_artists")).otherwise(F.col("_songs")).alias("total"),
     )
-    return a.unionByName(s)
-
-
-def _week_lists(spark: SparkSession, tables_dir: str, as_of: dt.date, k: int) -> tuple[DataFrame, DataFrame]:
-    week = charts.trailing_week(spark, tables_dir, as_of)
-    return charts.weekly_top(week, "artist_name", k), charts.weekly_top(week, "song_name", k)
+    top = top_k(entries, "name", k, ("user_id", "section"))
+    line = F.when(
+        F.col("section") == ARTISTS_HEADING, artist_line(F.col("rank"), F.col("name"), F.col("total"))
+    ).otherwise(song_line(F.col("rank"), F.col("name"), F.col("total")))
+    return top.select("user_id", "section", "rank", line.alias("line"))
 
 
 def format_report_lines(spark: SparkSession, tables_dir: str, as_of: dt.date = D.AS_OF, k: int = D.K) -> DataFrame:
     """Each listener's numbered weekly report lines, by section and rank."""
-    return report_lines(*_week_lists(spark, tables_dir, as_of, k))
+    return week_lines(charts.trailing_week(spark, tables_dir, as_of), k)
 
 
 def render(lines: DataFrame, subject: str) -> DataFrame:
