@@ -74,3 +74,17 @@ def test_running_marks_shuffle_pages_once(spark, small, capsys):
     plan = plan_of(ingest.ingest_page_audit(spark, small), capsys)
     page_exchanges = [line for line in plan.splitlines() if "Exchange" in line and "hashpartitioning(user_id" in line]
     assert len({line.split("(")[1] for line in page_exchanges if line.strip().startswith("(")}) <= 2
+
+
+def test_report_lists_share_one_aggregation(spark, small, capsys):
+    tree = plan_of(report.weekly_reports(spark, small), capsys).split("\n\n")[0]
+    assert tree.count("Expand") == 1
+    assert tree.count("Scan parquet") == 1
+
+
+def test_hourly_profile_aggregates_before_joining_profiles(spark, small, capsys):
+    plan = plan_of(history.hourly_listening_profile(spark, small), capsys)
+    physical = plan.split("\n\n")[0]
+    join_at = min(i for i, line in enumerate(physical.splitlines()) if "Join" in line)
+    partial_at = max(i for i, line in enumerate(physical.splitlines()) if "HashAggregate" in line)
+    assert partial_at > join_at  # printed below the join, so it runs before it
