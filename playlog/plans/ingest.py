@@ -150,6 +150,8 @@ def ingest(
     Returns the rows this run appended.
     """
     if marks is None:
+        if history is None:
+            raise ValueError("ingest needs the stored history or a mark table")
         marks = history_marks(history)
     marks = marks.select("user_id", "hwm")
     stored = history_store.read_if_written(spark, store)
