@@ -447,11 +447,13 @@ def ingest_jdbc(
 ) -> DataFrame:
     """Append new plays from ``raw_pages`` to a JDBC history table in one commit.
 
-    Marks are read from the table itself, so a rerun appends nothing.  The
-    new rows are checkpointed before the write: the table is then no longer
-    being read while it is appended to.  Returns the rows appended.
+    Marks are read from the table itself, over parallel connections, so a
+    rerun appends nothing.  The new rows are checkpointed before the write:
+    the table is then no longer being read while it is appended to.  Returns
+    the rows appended.
     """
-    stored = jdbc.read_table(spark, url, table, driver).select("user_id", "played_at")
+    readers = spark.sparkContext.defaultParallelism
+    stored = jdbc.read_table(spark, url, table, driver, partitions=readers).select("user_id", "played_at")
     rows = new_items(raw_pages, history_marks(stored)).select("user_id", "song_name", "artist_name", "played_at")
     rows = checkpointed(rows)
     jdbc.append(rows, url, table, driver, column_types, single_commit=True)

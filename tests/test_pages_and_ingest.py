@@ -16,6 +16,7 @@ from fixtures import (
 )
 from playlog.operators.quality import quarantine
 from playlog.plans import ingest, pages
+from playlog.sources import jdbc
 from playlog.sources.pages import valid_pages
 
 POLL = dt.datetime(2024, 1, 24, 12, 0, 0)
@@ -162,3 +163,17 @@ def test_jobs_that_store_nothing_return_empty_tables(spark, tmp_path):
     folder = write_tables(spark, str(tmp_path), play_pages=_pages_df(spark, rows), play_history=history)
     assert ingest.backfill_from_pages(spark, folder).count() == 0
     assert ingest.ingest_plays(spark, folder).count() == 0
+
+
+def test_parallel_jdbc_read_returns_every_row(spark):
+    # Made-up rows in an embedded in-process database; some have no listener id.
+    url = "jdbc:derby:memory:parallel_read_test;create=true"
+    driver = "org.apache.derby.jdbc.EmbeddedDriver"
+    rows = spark.createDataFrame(
+        [(i if i % 5 else None, f"s{i}", "a", "2024-01-24T10:00:00Z") for i in range(-20, 40)],
+        "user_id bigint, song_name string, artist_name string, played_at string",
+    )
+    jdbc.append(rows, url, "PARALLEL_READ", driver, jdbc.NULLABLE_TEXT_COLUMN_TYPES, single_commit=True)
+    back = jdbc.read_table(spark, url, "PARALLEL_READ", driver, partitions=4)
+    assert back.count() == 60
+    assert sorted(back.select("song_name").collect()) == sorted(rows.select("song_name").collect())
