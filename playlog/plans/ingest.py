@@ -162,14 +162,15 @@ def ingest(
     parsed = parsed_once(raw_pages)
     try:
         pages = parsed.where("valid_json").drop("valid_json")
-        rows = new_page_items(pages, marks).withColumn("load_id", F.lit(load_id))
+        # The new rows are written once to the checkpoint folder; the append and
+        # the returned result both read that copy, never the whole store.
+        rows = checkpointed(new_page_items(pages, marks).withColumn("load_id", F.lit(load_id)))
         history_store.append(rows, store)
         if quarantine_store is not None:
             append_quarantine(spark, quarantine_parsed(parsed), quarantine_store)
     finally:
         parsed.unpersist()
-    written = history_store.read_back(spark, store, STORED_SCHEMA + ", load_id string")
-    return written.where(F.col("load_id") == F.lit(load_id)).select(*STORED)
+    return rows.select(*STORED)
 
 
 def append_quarantine(spark: SparkSession, bad: DataFrame, path: str) -> None:
