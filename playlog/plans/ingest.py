@@ -38,9 +38,6 @@ from playlog.sources.pages import parse_pages, valid_pages
 
 STORED = ("user_id", "page_id", "seq", "song_name", "artist_name", "played_at", "play_time", "play_date")
 BATCH = ("user_id", "page_id", "seq", "song_name", "artist_name", "played_at", "play_time")
-WAREHOUSE_LOAD_SCHEMA = (
-    "user_id bigint, page_id bigint, seq int, song_name string, artist_name string, played_at timestamp"
-)
 STORED_SCHEMA = (
     "user_id bigint, page_id bigint, seq int, song_name string, artist_name string, "
     "played_at string, play_time timestamp, play_date date"
@@ -282,11 +279,12 @@ def ingest_inclusive(spark: SparkSession, tables_dir: str) -> DataFrame:
         rows = new_page_items(parsed.where("valid_json").drop("valid_json"), marks, inclusive=True).select(
             "user_id", "page_id", "seq", "song_name", "artist_name", F.col("play_time").alias("played_at")
         )
+        rows = checkpointed(rows)
         bulk_append(rows, path)
         quarantine_parsed(parsed).write.mode("errorifexists").parquet(fresh_dir(spark, "quarantine"))
     finally:
         parsed.unpersist()
-    return history_store.read_back(spark, path, WAREHOUSE_LOAD_SCHEMA)
+    return rows
 
 
 # -- the CSV log -------------------------------------------------------------
