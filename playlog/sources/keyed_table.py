@@ -45,7 +45,8 @@ def upsert(
     updates = updates.withColumn("bucket", bucket_of(key, buckets))
     existing = read_if_written(spark, path)
     if existing is None:
-        updates.write.mode("errorifexists").partitionBy("bucket").parquet(path)
+        # Nothing readable yet (an earlier update may have been empty): start the table.
+        updates.write.mode("append").partitionBy("bucket").parquet(path)
         return
     touched = updates.select("bucket").distinct()
     current = existing.join(touched, "bucket", "left_semi").select(*updates.columns)
