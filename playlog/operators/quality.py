@@ -17,6 +17,7 @@ from playlog.operators.marks import count_bad_times
 from playlog.sources.pages import parse_pages
 
 QUARANTINE_COLUMNS = ("page_id", "user_id", "pos", "reason", "played_at")
+QUARANTINE_SCHEMA = "page_id bigint, user_id bigint, pos int, reason string, played_at string"
 
 
 class ValidationError(Exception):

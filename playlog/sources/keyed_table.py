@@ -60,6 +60,11 @@ def upsert(
     merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(path)
 
 
-def read(spark: SparkSession, path: str) -> DataFrame:
-    """The table's rows without the bucket column."""
-    return spark.read.parquet(path).drop("bucket")
+def read(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
+    """The table's rows without the bucket column (empty of ``schema`` if nothing was written)."""
+    found = read_if_written(spark, path)
+    if found is None and schema is not None:
+        return spark.createDataFrame([], schema)
+    if found is None:
+        return spark.read.parquet(path)
+    return found.drop("bucket")

@@ -20,7 +20,7 @@ from playlog.functions import times as tf
 from playlog.operators.flatten import flatten
 from playlog.operators.marks import high_water_mark
 from playlog.operators.plays import trailing_rows, with_play_time
-from playlog.operators.quality import QUARANTINE_COLUMNS, quarantine, quarantine_parsed
+from playlog.operators.quality import QUARANTINE_SCHEMA, quarantine, quarantine_parsed
 from playlog.plans import defaults as D
 from playlog.plans.history import HIGH_WATER_MARK_SQL
 from playlog.plans.ingest import INGEST_PLAYS_SQL, STORED, STORED_SCHEMA, history_marks, new_page_items, parsed_once
@@ -89,7 +89,7 @@ def stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     run_to_end(
         start_quarantine(table_stream(spark, tables_dir, "play_pages"), f"{root}/quarantine", f"{root}/ck/quarantine")
     )
-    return spark.read.parquet(f"{root}/history").select(*STORED)
+    return history_store.read_back(spark, f"{root}/history", STORED_SCHEMA)
 
 
 class AfterMarkBatch:
@@ -204,7 +204,9 @@ def stream_weekly_song_counts(spark: SparkSession, tables_dir: str, as_of: dt.da
     """Week song counts per listener, maintained from stored plays read as a stream."""
     root = fresh_dir(spark, "stream_week_counts")
     run_to_end(start_weekly_song_counts(table_stream(spark, tables_dir, "play_history"), as_of, f"{root}/t", f"{root}/ck"))
-    return keyed_table.read(spark, f"{root}/t").select("user_id", "song_name", "total")
+    return keyed_table.read(spark, f"{root}/t", "user_id bigint, song_name string, total bigint").select(
+        "user_id", "song_name", "total"
+    )
 
 
 def start_hourly_listener_counts(history: DataFrame, table: str, checkpoint: str, writer_opts=_available_now):
@@ -238,7 +240,7 @@ def stream_hourly_play_counts(spark: SparkSession, tables_dir: str) -> DataFrame
     """Plays and active listeners per hour of play time, maintained from stored plays read as a stream."""
     root = fresh_dir(spark, "stream_hourly")
     run_to_end(start_hourly_listener_counts(table_stream(spark, tables_dir, "play_history"), f"{root}/t", f"{root}/ck"))
-    return hourly_totals(keyed_table.read(spark, f"{root}/t"))
+    return hourly_totals(keyed_table.read(spark, f"{root}/t", "window_start timestamp, user_id bigint, plays bigint"))
 
 
 def start_listener_marks(history: DataFrame, table: str, checkpoint: str, writer_opts=_available_now):
@@ -259,14 +261,14 @@ def stream_listener_marks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each listener's newest stored play time, maintained from history rows read as a stream."""
     root = fresh_dir(spark, "stream_marks")
     run_to_end(start_listener_marks(table_stream(spark, tables_dir, "play_history"), f"{root}/t", f"{root}/ck"))
-    return keyed_table.read(spark, f"{root}/t").select("user_id", "hwm")
+    return keyed_table.read(spark, f"{root}/t", "user_id bigint, hwm timestamp").select("user_id", "hwm")
 
 
 def stream_page_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Unreadable pages and items, quarantined continuously as pages land."""
     root = fresh_dir(spark, "stream_quarantine")
     run_to_end(start_quarantine(table_stream(spark, tables_dir, "play_pages"), f"{root}/q", f"{root}/ck"))
-    return spark.read.parquet(f"{root}/q").select(*QUARANTINE_COLUMNS)
+    return history_store.read_back(spark, f"{root}/q", QUARANTINE_SCHEMA)
 
 
 # -- reference SQL: the batch result each stream converges to ------------------

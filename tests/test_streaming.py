@@ -157,3 +157,20 @@ def test_after_mark_batch_failing_midway_is_retried_cleanly(spark, small, tmp_pa
     b = jobs.appended_history(spark, str(tmp_path / "flaky"))
     assert a.count() == b.count()
     assert a.exceptAll(b).count() == 0
+
+
+def test_stream_jobs_on_empty_tables(spark, small, tmp_path):
+    # Empty copies of the tables: every stream job finishes and returns no rows.
+    folder = str(tmp_path / "empty")
+    for name in ("play_history", "play_pages"):
+        source = tables.read_table(spark, small, name)
+        source.where(F.lit(False)).write.parquet(os.path.join(folder, f"{name}.parquet"))
+    for job in (
+        jobs.stream_ingest,
+        jobs.stream_ingest_after_mark,
+        jobs.stream_weekly_song_counts,
+        jobs.stream_hourly_play_counts,
+        jobs.stream_listener_marks,
+        jobs.stream_page_quarantine,
+    ):
+        assert job(spark, folder).count() == 0, job.__name__
