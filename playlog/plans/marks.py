@@ -16,11 +16,12 @@ from playlog.operators.plays import with_play_time
 from playlog.plans.ingest import INGEST_PLAYS_SQL, landed_pages, ingest
 from playlog.plans.sql import play_time
 from playlog.session import checkpointed, fresh_dir
-from playlog.sources import tables
+from playlog.sources import history_store, tables
 
 # Number of hash buckets of the mark table.
 MARK_BUCKETS = 64
 MARK_COLUMNS = ("user_id", "hwm", "n_plays")
+MARK_SCHEMA = "user_id bigint, hwm timestamp, n_plays bigint"
 
 
 def _bucket(user_id: F.Column) -> F.Column:
@@ -47,7 +48,7 @@ def refresh_marks(spark: SparkSession, path: str, appended: DataFrame) -> None:
     """
     delta = mark_rows(appended).withColumn("bucket", _bucket(F.col("user_id")))
     touched = delta.select("bucket").distinct()
-    current = spark.read.parquet(path).join(touched, "bucket", "left_semi")
+    current = history_store.read_back(spark, path, MARK_SCHEMA + ", bucket int").join(touched, "bucket", "left_semi")
     merged = (
         current.unionByName(delta)
         .groupBy("bucket", "user_id")
@@ -65,10 +66,10 @@ def refresh_listener_marks(spark: SparkSession, tables_dir: str) -> DataFrame:
     history = tables.play_history(spark, tables_dir)
     path = fresh_dir(spark, "marks")
     write_marks(mark_rows(with_play_time(history.select("user_id", "played_at"))), path)
-    marks = spark.read.parquet(path)
+    marks = history_store.read_back(spark, path, MARK_SCHEMA)
     appended = ingest(spark, landed_pages(spark, tables_dir), None, fresh_dir(spark, "history"), marks=marks)
     refresh_marks(spark, path, appended)
-    return spark.read.parquet(path).select(*MARK_COLUMNS)
+    return history_store.read_back(spark, path, MARK_SCHEMA)
 
 
 REFRESH_LISTENER_MARKS_SQL = f"""WITH appended AS ({INGEST_PLAYS_SQL}),

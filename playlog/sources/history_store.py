@@ -22,6 +22,9 @@ from playlog.functions.times import parse_play_time, parse_play_time_strict, utc
 from playlog.session import use_utc
 
 HISTORY_COLUMNS = ("user_id", "song_name", "artist_name", "played_at", "play_time", "play_date")
+HISTORY_SCHEMA = (
+    "user_id bigint, song_name string, artist_name string, played_at string, play_time timestamp, play_date date"
+)
 
 
 def with_time(df: DataFrame, strict: bool = False, text: str = "played_at") -> DataFrame:
@@ -60,7 +63,9 @@ def read(
 ) -> DataFrame:
     """Read the history table, pruning partitions to an inclusive date range."""
     use_utc(spark)
-    df = spark.read.parquet(path)
+    df = read_if_written(spark, path)
+    if df is None:
+        return spark.createDataFrame([], HISTORY_SCHEMA)
     if from_date is not None:
         df = df.where(F.col("play_date") >= F.lit(from_date))
     if to_date is not None:

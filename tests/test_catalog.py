@@ -1,7 +1,10 @@
 import inspect
 
+from pyspark.sql import functions as F
+
 from playlog.__main__ import main
 from playlog.catalog import JOBS
+from playlog.sources import tables
 
 
 def test_every_job_takes_session_and_tables_dir():
@@ -16,3 +19,12 @@ def test_command_line_writes_a_job_result(spark, sf_small, tmp_path):
     result = spark.read.parquet(out)
     assert result.columns == ["user_id", "rank", "artist_name", "total"]
     assert result.count() > 0
+
+
+def test_every_job_runs_on_empty_tables(spark, sf_small, tmp_path):
+    # Empty copies of the stored tables: no job fails and none returns a row.
+    folder = str(tmp_path / "empty")
+    for name in (tables.PLAY_HISTORY, tables.PLAY_PAGES, tables.WAREHOUSE_PLAYS, tables.CSV_BATCHES, tables.LISTENERS):
+        tables.read_table(spark, sf_small, name).where(F.lit(False)).write.parquet(tables.table_path(folder, name))
+    for name, job in JOBS.items():
+        assert job(spark, folder).count() == 0, name
