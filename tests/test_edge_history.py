@@ -112,3 +112,16 @@ def test_unknown_time_zone_reads_as_utc(spark, tmp_path):
     )
     got = sorted((r.user_id, r.hour, r.plays) for r in history_jobs.hourly_listening_profile(spark, folder).collect())
     assert got == [(1, 10, 1), (2, 15, 1)]
+
+
+def test_report_weeks_around_mondays(spark):
+    # 2024-02-19 and 2024-02-26 are Mondays; a Monday date belongs to two report weeks.
+    days = [dt.date(2024, 2, 19), dt.date(2024, 2, 20), dt.date(2024, 2, 25), dt.date(2024, 2, 26)]
+    df = spark.createDataFrame([(d,) for d in days], "d date")
+    got = {r.d: r.w for r in df.select("d", charts.report_weeks(df["d"]).alias("w")).collect()}
+    assert got == {
+        dt.date(2024, 2, 19): [dt.date(2024, 2, 19), dt.date(2024, 2, 26)],
+        dt.date(2024, 2, 20): [dt.date(2024, 2, 26)],
+        dt.date(2024, 2, 25): [dt.date(2024, 2, 26)],
+        dt.date(2024, 2, 26): [dt.date(2024, 2, 26), dt.date(2024, 3, 4)],
+    }

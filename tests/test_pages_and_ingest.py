@@ -14,7 +14,7 @@ from fixtures import (
     page_row,
     write_tables,
 )
-from playlog.operators.quality import quarantine
+from playlog.operators.quality import ValidationError, quarantine, validate
 from playlog.plans import ingest, pages
 from playlog.sources import jdbc
 from playlog.sources.pages import valid_pages
@@ -135,8 +135,6 @@ def test_valid_pages_parse_json_once(spark, capsys):
 
 
 def test_validate_batch_outcomes(spark):
-    from playlog.operators.quality import ValidationError, validate
-
     schema = "user_id bigint, song_name string, artist_name string, played_at string"
     assert validate(spark.createDataFrame([], schema)) is False
     ok = spark.createDataFrame([(1, "a", "b", "2024-01-24T10:00:00Z"), (2, "a", "b", "2024-01-24T10:00:00Z")], schema)
@@ -177,3 +175,9 @@ def test_parallel_jdbc_read_returns_every_row(spark):
     back = jdbc.read_table(spark, url, "PARALLEL_READ", driver, partitions=4)
     assert back.count() == 60
     assert sorted(back.select("song_name").collect()) == sorted(rows.select("song_name").collect())
+
+
+def test_validate_rejects_a_missing_time(spark):
+    schema = "user_id bigint, song_name string, artist_name string, played_at string"
+    with pytest.raises(ValidationError):
+        validate(spark.createDataFrame([(1, "a", "b", None)], schema))
