@@ -88,3 +88,15 @@ def test_hourly_profile_aggregates_before_joining_profiles(spark, small, capsys)
     join_at = min(i for i, line in enumerate(physical.splitlines()) if "Join" in line)
     partial_at = max(i for i, line in enumerate(physical.splitlines()) if "HashAggregate" in line)
     assert partial_at > join_at  # printed below the join, so it runs before it
+
+
+def test_date_range_bounds_are_optional(spark, small, tmp_path):
+    rows = tables.play_history(spark, small).select("user_id", "song_name", "artist_name", "played_at")
+    store = str(tmp_path / "history")
+    history_store.replace(history_store.with_time(rows, strict=True), store)
+    day = dt.date(2024, 2, 1)
+    before = warehouse.scan_history(spark, store, to_date=day)
+    after = warehouse.scan_history(spark, store, from_date=day + dt.timedelta(days=1))
+    everything = warehouse.scan_history(spark, store)
+    assert before.count() + after.count() == everything.count() == rows.count()
+    assert before.agg({"play_date": "max"}).first()[0] <= day
