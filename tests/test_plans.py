@@ -71,9 +71,13 @@ def test_no_python_in_the_plan(spark, small, capsys, job):
 
 
 def test_running_marks_shuffle_pages_once(spark, small, capsys):
-    plan = plan_of(ingest.ingest_page_audit(spark, small), capsys)
-    page_exchanges = [line for line in plan.splitlines() if "Exchange" in line and "hashpartitioning(user_id" in line]
-    assert len({line.split("(")[1] for line in page_exchanges if line.strip().startswith("(")}) <= 2
+    details = plan_of(ingest.ingest_page_audit(spark, small), capsys)
+    tree = details.split("\n\n")[0]
+    exchanges = [line for line in details.splitlines() if line.startswith("Arguments: hashpartitioning(")]
+    # Pages are repartitioned by listener once; deduplication and the window reuse it.
+    assert not any("page_id" in line for line in exchanges)
+    assert sum("REPARTITION_BY_COL" in line for line in exchanges) == 1
+    assert "Window" in tree
 
 
 def test_report_lists_share_one_aggregation(spark, small, capsys):
