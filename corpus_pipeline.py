@@ -3,7 +3,7 @@
 Each stage takes (spark, docs, sf_dir), works on all documents that the stage
 before it kept, and is written to Parquet before the next one reads it, so a
 lost executor costs part of one stage.  The classifiers learn from the labels
-in ``sf_dir`` and from the documents that reach them.
+and all documents in ``sf_dir``, since few bad examples reach the later stages.
 """
 
 from __future__ import annotations
@@ -16,12 +16,14 @@ from playlog.llm.components import stored
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents that pass the base rules and consist mostly of content lines."""
-    return line_labels.keep_content(docs, line_labels.learn(docs, jobs.table(spark, sf_dir, "labels")))
+    raw, labels = (jobs.table(spark, sf_dir, name) for name in ("documents", "labels"))
+    return line_labels.keep_content(docs, line_labels.learn(raw, labels))
 
 
 def drop_poor_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents that the quality network scores as good."""
-    return quality_network.keep_good(docs, quality_network.learn(docs, jobs.table(spark, sf_dir, "labels")))
+    raw, labels = (jobs.table(spark, sf_dir, name) for name in ("documents", "labels"))
+    return quality_network.keep_good(docs, quality_network.learn(raw, labels))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -168,7 +168,9 @@ def score(documents: DataFrame, model: Model, id_column: str = "doc_id", text_co
 
 
 def keep_good(documents: DataFrame, model: Model, text_column: str = "text") -> DataFrame:
-    """The documents that score at least ``KEEP_FROM``, with all their columns."""
+    """The documents that score at least ``KEEP_FROM``, with all their columns; all, if the model saw no labels of both kinds."""
+    if not model.first.any():
+        return documents
 
     def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, offsets in slices(batches, text_column):
