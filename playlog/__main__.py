@@ -1,7 +1,7 @@
 """Run one job and write its result.
 
     spark-submit --py-files playlog.zip playlog/__main__.py JOB TABLES_DIR OUTPUT [--as-of 2024-02-29]
-    python -m playlog JOB TABLES_DIR OUTPUT [--as-of 2024-02-29] [--format parquet]
+    python -m playlog JOB TABLES_DIR OUTPUT [--as-of 2024-02-29] [--store PATH]
 
 The session comes from the environment (``spark-submit`` settings, or a local
 session when run directly).  Jobs that take a report date receive ``--as-of``.
@@ -23,15 +23,15 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("job", choices=sorted(JOBS))
     parser.add_argument("tables_dir", help="folder holding the stored tables")
     parser.add_argument("output", help="where to write the result (must not exist)")
-    parser.add_argument("--as-of", type=dt.date.fromisoformat, help="report date of the weekly jobs")
+    parser.add_argument("--as-of", type=dt.date.fromisoformat, help="report date of the weekly jobs (default: today, UTC)")
+    parser.add_argument("--store", help="history table that a load extends; loading twice appends nothing new")
     parser.add_argument("--format", default="parquet", choices=["parquet", "json", "csv"])
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"playlog-{args.job}").config("spark.ui.enabled", "false").getOrCreate()
     job = JOBS[args.job]
-    kwargs = {}
-    if args.as_of is not None and "as_of" in inspect.signature(job).parameters:
-        kwargs["as_of"] = args.as_of
+    given = {"as_of": args.as_of or dt.datetime.now(dt.timezone.utc).date(), "store": args.store}
+    kwargs = {k: v for k, v in given.items() if v is not None and k in inspect.signature(job).parameters}
     result = job(spark, args.tables_dir, **kwargs)
     result.write.mode("errorifexists").format(args.format).save(args.output)
 

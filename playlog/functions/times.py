@@ -39,7 +39,8 @@ def parse_play_time(text: Column | str) -> Column:
 def parse_play_time_strict(text: Column | str) -> Column:
     """As :func:`parse_play_time`, but a text that does not parse fails the job."""
     t = _col(text)
-    return F.when(t.rlike(ISO_PLAY_TIME), t.cast("timestamp")).otherwise(
+    return F.coalesce(
+        parse_play_time(t),
         F.raise_error(F.concat(F.lit("unparseable play time: "), F.coalesce(t, F.lit("NULL"))))
     )
 

@@ -12,9 +12,8 @@ the newest play already stored for the listener.  Three variants exist:
 When several pages are loaded at once, each page is compared with the mark as
 it stood after the earlier pages: the greater of the stored mark and the
 newest item of every earlier page.  That running mark is computed on one row
-per page (a page carries its items as an array), so items never shuffle: the
-only windows run over a listener's pages, whose number is bounded by the poll
-schedule, not by how much the listener plays.
+per page without its items, so the only window per listener runs over narrow
+rows whose number is bounded by the poll schedule.
 
 Marks are compared as instants, never as text.
 """
@@ -42,14 +41,6 @@ def passes(play_time: Column, mark: Column, inclusive: bool = False) -> Column:
     return play_time.isNotNull() & (mark.isNull() | newer)
 
 
-def after_mark(
-    batch: DataFrame, marks: DataFrame, inclusive: bool = False, keys: Sequence[str] = ("user_id",)
-) -> DataFrame:
-    """Batch rows that are new relative to one fixed mark per key (no running mark)."""
-    joined = batch.join(marks, list(keys), "left")
-    return joined.where(passes(F.col("play_time"), F.col("hwm"), inclusive)).drop("hwm")
-
-
 def running_marks(
     pages: DataFrame, start_marks: DataFrame, keys: Sequence[str] = ("user_id",)
 ) -> DataFrame:
@@ -61,15 +52,16 @@ def running_marks(
     greatest of the start mark and the newest parseable item of each earlier
     page.  Adds ``page_max`` and ``mark``.
 
-    The pages are hash-partitioned by the keys once; the deduplication and
-    the window both reuse that partitioning, so pages shuffle once (the
-    mark side of the join is small and Spark may broadcast it).
+    The window over a listener's pages sees one narrow row per page; items are
+    dealt by page and meet their mark there.
     """
     keys = list(keys)
-    joined = pages.join(start_marks, keys, "left").repartition(*keys)
-    unique = joined.dropDuplicates([*keys, "page_id"]).withColumn("page_max", newest_item_time(F.col("items")))
+    newest = newest_item_time(F.col("items")).alias("page_max")
+    narrow = pages.select(*keys, "page_id", "polled_at", newest).dropDuplicates([*keys, "page_id"])
     earlier = Window.partitionBy(*keys).orderBy("polled_at", "page_id").rowsBetween(Window.unboundedPreceding, -1)
-    return unique.withColumn("mark", F.greatest(F.col("hwm"), F.max("page_max").over(earlier))).drop("hwm")
+    marked = narrow.withColumn("before", F.max("page_max").over(earlier)).join(start_marks, keys, "left")
+    marks = marked.select(*keys, "page_id", "page_max", F.greatest("hwm", "before").alias("mark"))
+    return pages.dropDuplicates([*keys, "page_id"]).join(marks, [*keys, "page_id"])
 
 
 def count_passing(items: Column, mark: Column, inclusive: bool = False) -> Column:

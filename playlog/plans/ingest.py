@@ -184,14 +184,18 @@ def append_quarantine(spark: SparkSession, bad: DataFrame, path: str) -> None:
     bad.write.mode("append").parquet(path)
 
 
-def ingest_plays(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Load the landed pages into a history table that extends the stored history."""
+def ingest_plays(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """Load the landed pages into a history table that extends the stored history.
+
+    ``store`` names the table; loading the same pages into it again appends
+    nothing.  Without it a new table is made.
+    """
     return ingest(
         spark,
         landed_pages(spark, tables_dir),
         tables.play_history(spark, tables_dir),
-        fresh_dir(spark, "history"),
-        fresh_dir(spark, "quarantine"),
+        store or fresh_dir(spark, "history"),
+        f"{store.rstrip('/')}_quarantine" if store else fresh_dir(spark, "quarantine"),
     )
 
 
@@ -270,7 +274,8 @@ def bulk_append(rows: DataFrame, path: str) -> int:
 def ingest_inclusive(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bulk-load page items at or after the listener's newest warehouse play (running mark).
 
-    The newest stored play is loaded again, as the inclusive mark implies.
+    The newest stored play is loaded again, as the inclusive mark implies.  The
+    number of rows loaded is recorded in a table of loads.
     """
     parsed = parsed_once(landed_pages(spark, tables_dir))
     marks = warehouse_marks(tables.warehouse_plays(spark, tables_dir))
@@ -280,7 +285,10 @@ def ingest_inclusive(spark: SparkSession, tables_dir: str) -> DataFrame:
             "user_id", "page_id", "seq", "song_name", "artist_name", F.col("play_time").alias("played_at")
         )
         rows = checkpointed(rows)
-        bulk_append(rows, path)
+        loaded = bulk_append(rows, path)
+        spark.createDataFrame([(path, loaded)], "path string, rows_loaded bigint").write.parquet(
+            fresh_dir(spark, "warehouse_loads")
+        )
         quarantine_parsed(parsed).write.mode("errorifexists").parquet(fresh_dir(spark, "quarantine"))
     finally:
         parsed.unpersist()

@@ -22,7 +22,7 @@ from playlog.plans import defaults as D
 from playlog.plans.report import write_table
 from playlog.session import fresh_dir
 from playlog.sources import tables
-from playlog.sources.pages import distinct_pages, valid_pages
+from playlog.sources.pages import distinct_pages, invalid_pages, valid_pages
 
 FLAT = ("user_id", "page_id", "seq", "song_name", "artist_name", "played_at")
 
@@ -38,10 +38,18 @@ def _unique_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def scan_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every landed page with valid JSON and its items under the declared schema.
 
-    Repeated page rows stay repeated; pages that are not valid JSON are left
-    out here and reported by :func:`quarantine_bad_items`.
+    Repeated page rows stay repeated; pages that are not valid JSON go to a
+    quarantine table.
     """
-    return valid_pages(_pages(spark, tables_dir)).select("page_id", "user_id", "polled_at", "items")
+    raw = _pages(spark, tables_dir)
+    quarantine_pages(raw)
+    return valid_pages(raw).select("page_id", "user_id", "polled_at", "items")
+
+
+def quarantine_pages(raw: DataFrame) -> DataFrame:
+    """Write the pages that are not valid JSON to a new quarantine table, once each, and return it."""
+    bad = distinct_pages(invalid_pages(raw)).withColumn("reason", F.lit("invalid_json"))
+    return write_table(bad, fresh_dir(raw.sparkSession, "quarantine_pages"))
 
 
 def flatten_plays(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -89,24 +97,30 @@ def _last_item_time(pages: DataFrame) -> DataFrame:
 
 def page_cursor(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cursor for the next older request: Unix seconds of each page's last delivered item."""
-    pages = _last_item_time(_unique_pages(spark, tables_dir))
-    return pages.select("page_id", "user_id", tf.epoch_seconds("_last_time").alias("cursor"))
+    pages = _last_item_time(valid_pages(_pages(spark, tables_dir)))
+    return distinct_pages(pages.select("page_id", "user_id", tf.epoch_seconds("_last_time").alias("cursor")))
 
 
 def page_needs_more(spark: SparkSession, tables_dir: str, day: dt.date = D.DAY) -> DataFrame:
     """Whether each page's oldest item still falls on ``day``, so an older page is needed."""
-    pages = _last_item_time(_unique_pages(spark, tables_dir))
-    return pages.select("page_id", "user_id", (tf.utc_date("_last_time") == F.lit(day)).alias("needs_more"))
+    pages = _last_item_time(valid_pages(_pages(spark, tables_dir)))
+    on_day = tf.utc_date("_last_time") == F.lit(day)
+    return distinct_pages(pages.select("page_id", "user_id", on_day.alias("needs_more")))
 
 
 def check_not_empty(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per distinct valid page: number of items and whether there is at least one."""
-    return quality.not_empty(_unique_pages(spark, tables_dir))
+    return distinct_pages(quality.not_empty(valid_pages(_pages(spark, tables_dir))))
 
 
 def validate_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per distinct valid page: item count, repeated time texts, unreadable times and the outcome."""
-    return quality.page_checks(_unique_pages(spark, tables_dir))
+    """Per distinct valid page: item count, repeated time texts, unreadable times and the outcome.
+
+    Pages that are not valid JSON go to a quarantine table.
+    """
+    raw = _pages(spark, tables_dir)
+    quarantine_pages(raw)
+    return distinct_pages(quality.page_checks(valid_pages(raw)))
 
 
 def quarantine_bad_items(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -22,14 +22,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Jobs that materialise intermediate tables or stream checkpoints write
-    below it.  When the session names no folder (a local run), one is created
-    and registered so that ``DataFrame.checkpoint`` works as well.
+    below it.  When a local session names no folder, one is created and
+    registered so that ``DataFrame.checkpoint`` works as well; on a cluster a
+    folder of one machine would lose data, so the setting is required there.
     """
     sc = spark.sparkContext
     root = sc.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
         if not root:
+            if not sc.master.split("[")[0] == "local":
+                raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
             root = tempfile.mkdtemp(prefix="playlog-")
         sc.setCheckpointDir(root)
         root = sc.getCheckpointDir() or root

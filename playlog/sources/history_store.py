@@ -47,7 +47,7 @@ def clustered_for_write(df: DataFrame) -> DataFrame:
 
 def append(df: DataFrame, path: str) -> None:
     """Append rows to the history table at ``path``, partitioned by ``play_date``."""
-    df.write.mode("append").partitionBy("play_date").parquet(path)
+    clustered_for_write(df).write.mode("append").partitionBy("play_date").parquet(path)
 
 
 def replace(df: DataFrame, path: str) -> None:

@@ -35,24 +35,27 @@ ITEM_TYPE = T.StructType(
 )
 ITEMS_TYPE = T.ArrayType(ITEM_TYPE)
 
-CORRUPT = "_corrupt_record"
-PAGE_JSON_SCHEMA = T.StructType(
-    [T.StructField("items", ITEMS_TYPE), T.StructField(CORRUPT, T.StringType())]
-)
-JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
+PAGE_JSON_SCHEMA = T.StructType([T.StructField("items", ITEMS_TYPE)])
 
 
 def parse_pages(raw: DataFrame, body: str = "body") -> DataFrame:
     """Parse page bodies with the declared schema.
 
     Adds ``items`` (an empty array when the document has none) and
-    ``valid_json`` and drops the body text.  Rows are neither removed nor
+    ``valid_json`` and drops the body text.  A field of an unexpected type reads
+    as null and costs no other field; only text that is not JSON is invalid.  Rows are neither removed nor
     deduplicated here.
     """
     keep = [c for c in raw.columns if c != body]
-    parsed = with_once(raw, "_doc", F.from_json(F.col(body), PAGE_JSON_SCHEMA, JSON_OPTIONS)).select(*keep, "_doc")
-    valid = F.col("_doc").isNotNull() & F.col(f"_doc.{CORRUPT}").isNull()
-    items = F.when(valid, F.coalesce(F.col("_doc.items"), F.array().cast(ITEMS_TYPE)))
+    # The parser stops after one value; in brackets, anything that follows it shows.
+    value = F.try_parse_json(F.concat(F.lit("["), F.col(body), F.lit("]")))
+    first, second = (F.try_variant_get(value, f"$[{k}]", "variant") for k in (0, 1))
+    whole = F.struct(
+        (first.isNotNull() & second.isNull()).alias("valid"), F.from_json(F.col(body), PAGE_JSON_SCHEMA).alias("page")
+    )
+    parsed = with_once(raw, "_doc", whole).select(*keep, "_doc")
+    valid = F.col("_doc.valid")
+    items = F.when(valid, F.coalesce(F.col("_doc.page.items"), F.array().cast(ITEMS_TYPE)))
     return parsed.select(*keep, items.alias("items"), valid.alias("valid_json"))
 
 

@@ -93,3 +93,13 @@ def test_record_pattern_counts_quoted_line_breaks_once(spark):
     df = spark.createDataFrame([('0,"a\nb",c,t\n1,d,e,t\r\n',)], "body string")
     recs = csv_log.headerless_records(df).collect()
     assert [r.song_name for r in recs] == ["a\nb", "d"]
+
+
+def test_very_long_titles_survive_the_log(spark, scratch):
+    title = 'a "b", ' * 30_000
+    rows = [(1, 1, 0, title, "x", "2024-01-01T00:00:00Z")]
+    records = spark.createDataFrame(
+        rows, "user_id bigint, batch_id bigint, row_index bigint, song_name string, artist_name string, played_at string"
+    )
+    csv_store.append_chunks(records, scratch, order="row_index")
+    assert csv_store.read_records(spark, scratch).first().song_name == title

@@ -5,7 +5,7 @@ import os
 
 import pytest
 
-from playlog.plans import charts, history, ingest, pages, report, warehouse
+from playlog.plans import charts, history, ingest, logs, pages, report, warehouse
 from playlog.sources import history_store, tables
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
@@ -70,14 +70,24 @@ def test_no_python_in_the_plan(spark, small, capsys, job):
     assert not any(node in plan for node in PYTHON_NODES)
 
 
-def test_running_marks_shuffle_pages_once(spark, small, capsys):
-    details = plan_of(ingest.ingest_page_audit(spark, small), capsys)
-    tree = details.split("\n\n")[0]
-    exchanges = [line for line in details.splitlines() if line.startswith("Arguments: hashpartitioning(")]
-    # Pages are repartitioned by listener once; deduplication and the window reuse it.
-    assert not any("page_id" in line for line in exchanges)
-    assert sum("REPARTITION_BY_COL" in line for line in exchanges) == 1
-    assert "Window" in tree
+def test_windows_per_listener_see_narrow_rows(spark, small):
+    """Neither page items nor log texts pass through an exchange below a window."""
+    for job in (ingest.ingest_page_audit, logs.scan_csv, logs.repeated_csv_chunks):
+        plan = job(spark, small)._jdf.queryExecution().optimizedPlan()
+        windows = [node for node in walk(plan) if node.nodeName() == "Window"]
+        assert windows
+        for window in windows:
+            assert not {"items", "body"} & {str(a.name()) for a in seq(window.child().output())}
+
+
+def seq(items):
+    return [items.apply(k) for k in range(items.size())]
+
+
+def walk(node):
+    yield node
+    for child in seq(node.children()):
+        yield from walk(child)
 
 
 def test_report_lists_share_one_aggregation(spark, small, capsys):
