@@ -131,7 +131,7 @@ class SliceIds:
     kept; beyond that the cache starts anew, which costs time, never results.
     """
 
-    def __init__(self, encode: Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]], limit: int = 1_500_000):
+    def __init__(self, encode: Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]], limit: int = 1_000_000):
         self.encode, self.limit = encode, limit
         self.clear()
 

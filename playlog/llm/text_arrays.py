@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 
 IS_WORD_BYTE = np.ones(256, bool)
 IS_WORD_BYTE[[9, 10, 11, 12, 13, 32]] = False
