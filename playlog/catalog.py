@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from playlog.plans import approx, charts, history, ingest, logs, marks, pages, report, warehouse
+from playlog.plans import approx, charts, history, ingest, logs, marks, minutes, pages, report, warehouse
 from playlog.streaming import jobs as streams
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
@@ -46,6 +46,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "weekly_charts_every_week": charts.weekly_charts_every_week,
     "weekly_artist_charts_every_week": charts.weekly_artist_charts_every_week,
     "listener_new_artists": charts.listener_new_artists,
+    "weekly_listening_minutes": minutes.weekly_listening_minutes,
     "format_report_lines": report.format_report_lines,
     "weekly_report": report.weekly_report,
     "weekly_report_recipients": report.weekly_report_recipients,

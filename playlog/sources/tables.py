@@ -17,6 +17,8 @@ PLAY_PAGES = "play_pages"
 WAREHOUSE_PLAYS = "warehouse_plays"
 CSV_BATCHES = "csv_batches"
 LISTENERS = "listeners"
+TIMED_PLAYS = "timed_plays"
+ALL_TABLES = (PLAY_HISTORY, PLAY_PAGES, WAREHOUSE_PLAYS, CSV_BATCHES, LISTENERS, TIMED_PLAYS)
 
 
 def table_path(tables_dir: str, name: str) -> str:

@@ -9,7 +9,7 @@ import os
 import duckdb
 import pandas as pd
 
-PROJECT_TABLES = ("play_history", "play_pages", "warehouse_plays", "csv_batches", "listeners")
+PROJECT_TABLES = ("play_history", "play_pages", "warehouse_plays", "csv_batches", "timed_plays", "listeners")
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:

@@ -24,7 +24,15 @@ def test_command_line_writes_a_job_result(spark, sf_small, tmp_path):
 def test_every_job_runs_on_empty_tables(spark, sf_small, tmp_path):
     # Empty copies of the stored tables: no job fails and none returns a row.
     folder = str(tmp_path / "empty")
-    for name in (tables.PLAY_HISTORY, tables.PLAY_PAGES, tables.WAREHOUSE_PLAYS, tables.CSV_BATCHES, tables.LISTENERS):
+    for name in tables.ALL_TABLES:
         tables.read_table(spark, sf_small, name).where(F.lit(False)).write.parquet(tables.table_path(folder, name))
     for name, job in JOBS.items():
         assert job(spark, folder).count() == 0, name
+
+
+def test_loading_twice_into_one_store_appends_nothing(spark, sf_small, tmp_path):
+    store, counts = str(tmp_path / "history"), []
+    for run in ("first", "second"):
+        main(["ingest_plays", sf_small, str(tmp_path / run), "--store", store])
+        counts.append(spark.read.parquet(str(tmp_path / run)).count())
+    assert counts[0] > 0 and counts[1] == 0
