@@ -29,33 +29,46 @@ def weekly_top(plays_week: DataFrame, name: str, k: int, keys=KEY) -> DataFrame:
     return top_k(play_counts(plays_week, name, keys), name, k, keys)
 
 
-def trailing_week(spark: SparkSession, tables_dir: str, as_of: dt.date, keys=KEY) -> DataFrame:
-    """Distinct plays from midnight UTC seven days before ``as_of`` on, with no upper bound."""
-    return P.trailing_plays(tables.play_history(spark, tables_dir), as_of, D.DAYS, keys)
+def trailing_week(
+    spark: SparkSession, tables_dir: str, as_of: dt.date, keys=KEY, history: DataFrame | None = None
+) -> DataFrame:
+    """Distinct plays from midnight UTC seven days before ``as_of`` on, with no upper bound.
+
+    ``history`` can be any table with user_id, song_name, artist_name and
+    played_at (text), such as one read from a relational database; without it
+    the stored history is read.
+    """
+    if history is None:
+        history = tables.play_history(spark, tables_dir)
+    return P.trailing_plays(history, as_of, D.DAYS, keys)
 
 
-def top_weekly_songs(spark: SparkSession, tables_dir: str, as_of: dt.date = D.AS_OF, k: int = D.K) -> DataFrame:
+def top_weekly_songs(
+    spark: SparkSession, tables_dir: str, as_of: dt.date = D.AS_OF, k: int = D.K, history: DataFrame | None = None
+) -> DataFrame:
     """Each listener's k most played titles of the trailing week."""
-    return weekly_top(trailing_week(spark, tables_dir, as_of), "song_name", k)
+    return weekly_top(trailing_week(spark, tables_dir, as_of, history=history), "song_name", k)
 
 
-def top_weekly_artists(spark: SparkSession, tables_dir: str, as_of: dt.date = D.AS_OF, k: int = D.K) -> DataFrame:
+def top_weekly_artists(
+    spark: SparkSession, tables_dir: str, as_of: dt.date = D.AS_OF, k: int = D.K, history: DataFrame | None = None
+) -> DataFrame:
     """Each listener's k most played artists of the trailing week."""
-    return weekly_top(trailing_week(spark, tables_dir, as_of), "artist_name", k)
+    return weekly_top(trailing_week(spark, tables_dir, as_of, history=history), "artist_name", k)
 
 
 def global_top_weekly_songs(
-    spark: SparkSession, tables_dir: str, as_of: dt.date = D.AS_OF, k: int = D.K
+    spark: SparkSession, tables_dir: str, as_of: dt.date = D.AS_OF, k: int = D.K, history: DataFrame | None = None
 ) -> DataFrame:
     """The k most played titles of the trailing week over all listeners together."""
-    return weekly_top(trailing_week(spark, tables_dir, as_of), "song_name", k, ())
+    return weekly_top(trailing_week(spark, tables_dir, as_of, history=history), "song_name", k, ())
 
 
 def global_top_weekly_artists(
-    spark: SparkSession, tables_dir: str, as_of: dt.date = D.AS_OF, k: int = D.K
+    spark: SparkSession, tables_dir: str, as_of: dt.date = D.AS_OF, k: int = D.K, history: DataFrame | None = None
 ) -> DataFrame:
     """The k most played artists of the trailing week over all listeners together."""
-    return weekly_top(trailing_week(spark, tables_dir, as_of), "artist_name", k, ())
+    return weekly_top(trailing_week(spark, tables_dir, as_of, history=history), "artist_name", k, ())
 
 
 def label_leaderboard(spark: SparkSession, tables_dir: str, as_of: dt.date = D.AS_OF, k: int = D.K) -> DataFrame:

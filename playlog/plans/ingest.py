@@ -22,11 +22,10 @@ import pandas as pd
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from playlog.functions import times as tf
 from playlog.operators import marks as M
-from playlog.operators.flatten import flatten
+from playlog.operators.flatten import flatten, item_times
 from playlog.operators.plays import with_play_time
 from playlog.operators.quality import quarantine_parsed
 from playlog.plans.logs import LOG_RECORDS_CTE
@@ -297,43 +296,29 @@ def ingest_inclusive(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # -- the CSV log -------------------------------------------------------------
 
-CSV_FOLD_SCHEMA = T.StructType(
-    [
-        T.StructField("user_id", T.LongType()),
-        T.StructField("page_id", T.LongType()),
-        T.StructField("row_index", T.IntegerType()),
-        T.StructField("song_name", T.StringType()),
-        T.StructField("artist_name", T.StringType()),
-        T.StructField("played_at", T.StringType()),
-    ]
-)
+LOG_MARK_SCHEMA = "user_id bigint, page_id bigint, mark_micros bigint"
 
 
 def log_fold():
-    """The per-listener fold that replays pages against the log's tail mark.
+    """The per-listener fold that gives each page the log's tail mark as it stood before that page.
 
-    A page keeps items newer than the mark; the mark then becomes the time
-    of the kept item with the greatest ``seq`` -- the last record written --
-    which need not be the newest, so this is a sequential fold.  It is built
-    as a closure so that Spark ships it to the Python workers by value.
+    A page adds its items newer than the mark; the mark then becomes the time
+    of the last record written -- the new item delivered first -- which need
+    not be the newest, so this is a sequential fold.  It is built as a closure
+    so that Spark ships it to the Python workers by value.
     """
-    cols = [f.name for f in CSV_FOLD_SCHEMA.fields]
-
-    def fold(items: pd.DataFrame) -> pd.DataFrame:
-        if items.empty:
-            return pd.DataFrame(columns=cols)
-        mark = items["mark"].iloc[0]
-        mark = None if pd.isna(mark) else mark
-        kept = []
-        pages = items.sort_values(["polled_at", "page_id", "seq"])
-        for _, page in pages.groupby(["polled_at", "page_id"], sort=True):
-            new = page if mark is None else page[page["play_time"] > mark]
+
+    def fold(pages: pd.DataFrame) -> pd.DataFrame:
+        pages = pages.sort_values(["polled_at", "page_id"], na_position="first")
+        start = pages["start_micros"].iloc[0]
+        mark = None if pd.isna(start) else int(start)
+        marks = []
+        for times in pages["times"]:
+            marks.append(mark)
+            new = times if mark is None else times[times > mark]
             if len(new):
-                kept.append(new)
-                mark = new["play_time"].iloc[-1]
-        if not kept:
-            return pd.DataFrame(columns=cols)
-        return pd.concat(kept).rename(columns={"seq": "row_index"})[cols]
+                mark = int(new[0])
+        return pages[["user_id", "page_id"]].assign(mark_micros=pd.array(marks, dtype="Int64"))
 
     return fold
 
@@ -341,18 +326,18 @@ def log_fold():
 def csv_log_items(raw_pages: DataFrame, batches: DataFrame) -> DataFrame:
     """New records for every listener's CSV log from the landed pages.
 
-    Only listeners with a log take part.  The fold runs per listener with
-    ``applyInPandas``; a listener's group holds the items of their pages,
-    whose number is bounded by the poll schedule.
+    Only listeners with a log take part.  The fold runs per listener over one
+    narrow row per page, with the item times alone; page texts and names meet
+    their mark by page.
     """
-    marks = log_tail_marks(batches).withColumnRenamed("hwm", "mark")
+    tails = log_tail_marks(batches).select("user_id", F.unix_micros("hwm").alias("start_micros"))
     pages = valid_pages(raw_pages).dropDuplicates(["page_id"])
-    items = with_play_time(flatten(pages, carry=("user_id", "page_id", "polled_at")))
-    items = items.where(F.col("play_time").isNotNull()).join(marks, "user_id", "inner")
-    items = items.select(
-        "user_id", "page_id", "polled_at", "seq", "song_name", "artist_name", "played_at", "play_time", "mark"
-    )
-    return items.groupBy("user_id").applyInPandas(log_fold(), CSV_FOLD_SCHEMA)
+    times = F.transform(F.filter(item_times(F.col("items")), lambda t: t.isNotNull()), F.unix_micros)
+    narrow = pages.select("user_id", "page_id", "polled_at", times.alias("times")).join(tails, "user_id")
+    marks = narrow.groupBy("user_id").applyInPandas(log_fold(), LOG_MARK_SCHEMA)
+    marks = marks.select("user_id", "page_id", F.timestamp_micros("mark_micros").alias("mark"))
+    kept = kept_items(pages.join(marks, ["user_id", "page_id"]))
+    return kept.select("user_id", "page_id", F.col("seq").alias("row_index"), "song_name", "artist_name", "played_at")
 
 
 def ingest_csv(spark: SparkSession, tables_dir: str) -> DataFrame:

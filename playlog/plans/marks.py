@@ -2,30 +2,30 @@
 
 Computing marks from the whole history means scanning it on every load.  The
 mark table holds one row per listener -- newest stored play and number of
-stored rows -- so later loads read only that.  It is partitioned into
-hash buckets of user_id; a refresh rewrites only the buckets that hold a
-listener whose mark changed, with Spark's dynamic partition overwrite.
+stored rows -- so later loads read only that.  A refresh writes one small row
+for each listener with new plays and leaves all others as they are.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playlog.operators.plays import with_play_time
 from playlog.plans.ingest import INGEST_PLAYS_SQL, landed_pages, ingest
 from playlog.plans.sql import play_time
-from playlog.session import checkpointed, fresh_dir
-from playlog.sources import history_store, tables
+from playlog.session import fresh_dir
+from playlog.sources import tables
+from playlog.sources.keyed_table import KeyedTable
 
-# Number of hash buckets of the mark table.
-MARK_BUCKETS = 64
-MARK_COLUMNS = ("user_id", "hwm", "n_plays")
-MARK_SCHEMA = "user_id bigint, hwm timestamp, n_plays bigint"
 
+def _merge(column: str) -> Column:
+    """Row counts of all updates add up; the newest play is the greatest."""
+    return F.sum(column).cast("bigint") if column == "n_plays" else F.max(column)
 
-def _bucket(user_id: F.Column) -> F.Column:
-    return F.pmod(F.xxhash64(user_id), F.lit(MARK_BUCKETS)).cast("int")
+
+def mark_table(path: str) -> KeyedTable:
+    return KeyedTable(path, ["user_id"], "user_id bigint, hwm timestamp, n_plays bigint", merge=_merge)
 
 
 def mark_rows(rows: DataFrame) -> DataFrame:
@@ -33,29 +33,9 @@ def mark_rows(rows: DataFrame) -> DataFrame:
     return rows.groupBy("user_id").agg(F.max("play_time").alias("hwm"), F.count(F.lit(1)).alias("n_plays"))
 
 
-def write_marks(marks: DataFrame, path: str) -> None:
-    """Write a complete mark table."""
-    marks.withColumn("bucket", _bucket(F.col("user_id"))).write.mode("errorifexists").partitionBy("bucket").parquet(
-        path
-    )
-
-
-def refresh_marks(spark: SparkSession, path: str, appended: DataFrame) -> None:
-    """Fold newly stored rows into the mark table at ``path``.
-
-    The merged rows of the touched buckets are checkpointed first, so the
-    table is not being read while those buckets are overwritten.
-    """
-    delta = mark_rows(appended).withColumn("bucket", _bucket(F.col("user_id")))
-    touched = delta.select("bucket").distinct()
-    current = history_store.read_back(spark, path, MARK_SCHEMA + ", bucket int").join(touched, "bucket", "left_semi")
-    merged = (
-        current.unionByName(delta)
-        .groupBy("bucket", "user_id")
-        .agg(F.max("hwm").alias("hwm"), F.sum("n_plays").cast("bigint").alias("n_plays"))
-    )
-    merged = checkpointed(merged)
-    merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(path)
+def refresh_marks(table: KeyedTable, appended: DataFrame) -> None:
+    """Fold newly stored rows into the mark table."""
+    table.update(mark_rows(appended), table.next_version(appended.sparkSession))
 
 
 def refresh_listener_marks(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -64,12 +44,11 @@ def refresh_listener_marks(spark: SparkSession, tables_dir: str) -> DataFrame:
     The load reads its marks from the mark table, not from the history.
     """
     history = tables.play_history(spark, tables_dir)
-    path = fresh_dir(spark, "marks")
-    write_marks(mark_rows(with_play_time(history.select("user_id", "played_at"))), path)
-    marks = history_store.read_back(spark, path, MARK_SCHEMA)
-    appended = ingest(spark, landed_pages(spark, tables_dir), None, fresh_dir(spark, "history"), marks=marks)
-    refresh_marks(spark, path, appended)
-    return history_store.read_back(spark, path, MARK_SCHEMA)
+    marks = mark_table(fresh_dir(spark, "marks"))
+    refresh_marks(marks, with_play_time(history.select("user_id", "played_at")))
+    appended = ingest(spark, landed_pages(spark, tables_dir), None, fresh_dir(spark, "history"), marks=marks.read(spark))
+    refresh_marks(marks, appended)
+    return marks.read(spark)
 
 
 REFRESH_LISTENER_MARKS_SQL = f"""WITH appended AS ({INGEST_PLAYS_SQL}),

@@ -62,9 +62,11 @@ def week_lines(week: DataFrame, k: int) -> DataFrame:
     return top.select("user_id", "section", "rank", line.alias("line"))
 
 
-def format_report_lines(spark: SparkSession, tables_dir: str, as_of: dt.date = D.AS_OF, k: int = D.K) -> DataFrame:
+def format_report_lines(
+    spark: SparkSession, tables_dir: str, as_of: dt.date = D.AS_OF, k: int = D.K, history: DataFrame | None = None
+) -> DataFrame:
     """Each listener's numbered weekly report lines, by section and rank."""
-    return week_lines(charts.trailing_week(spark, tables_dir, as_of), k)
+    return week_lines(charts.trailing_week(spark, tables_dir, as_of, history=history), k)
 
 
 def render(lines: DataFrame, subject: str) -> DataFrame:
@@ -84,10 +86,15 @@ def render(lines: DataFrame, subject: str) -> DataFrame:
 
 
 def weekly_reports(
-    spark: SparkSession, tables_dir: str, as_of: dt.date = D.AS_OF, k: int = D.K, subject: str = D.SUBJECT
+    spark: SparkSession,
+    tables_dir: str,
+    as_of: dt.date = D.AS_OF,
+    k: int = D.K,
+    subject: str = D.SUBJECT,
+    history: DataFrame | None = None,
 ) -> DataFrame:
     """Report rows (user_id, subject, body) for every listener with week plays; not written."""
-    return render(format_report_lines(spark, tables_dir, as_of, k), subject)
+    return render(format_report_lines(spark, tables_dir, as_of, k, history), subject)
 
 
 def write_table(df: DataFrame, path: str) -> DataFrame:
@@ -97,10 +104,15 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
 
 
 def weekly_report(
-    spark: SparkSession, tables_dir: str, as_of: dt.date = D.AS_OF, k: int = D.K, subject: str = D.SUBJECT
+    spark: SparkSession,
+    tables_dir: str,
+    as_of: dt.date = D.AS_OF,
+    k: int = D.K,
+    subject: str = D.SUBJECT,
+    history: DataFrame | None = None,
 ) -> DataFrame:
     """Render every listener's weekly report and write it to a new report table."""
-    reports = weekly_reports(spark, tables_dir, as_of, k, subject)
+    reports = weekly_reports(spark, tables_dir, as_of, k, subject, history)
     return write_table(reports, fresh_dir(spark, "weekly_report"))
 
 
@@ -132,10 +144,15 @@ def report_delivery_audit(spark: SparkSession, tables_dir: str, as_of: dt.date =
 
 
 def weekly_report_recipients(
-    spark: SparkSession, tables_dir: str, as_of: dt.date = D.AS_OF, k: int = D.K, subject: str = D.SUBJECT
+    spark: SparkSession,
+    tables_dir: str,
+    as_of: dt.date = D.AS_OF,
+    k: int = D.K,
+    subject: str = D.SUBJECT,
+    history: DataFrame | None = None,
 ) -> DataFrame:
     """Address each weekly report and write one outbox row per report."""
-    reports = weekly_reports(spark, tables_dir, as_of, k, subject)
+    reports = weekly_reports(spark, tables_dir, as_of, k, subject, history)
     outbox = address(reports, tables.listeners(spark, tables_dir))
     return write_table(outbox, fresh_dir(spark, "report_outbox"))
 

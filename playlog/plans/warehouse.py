@@ -11,7 +11,7 @@ from playlog.operators.plays import distinct_plays, with_play_date, with_play_ti
 from playlog.operators.reconcile import one_sided
 from playlog.plans.sql import PLAYS, play_time
 from playlog.session import fresh_dir
-from playlog.sources import history_store, tables
+from playlog.sources import history_store, tables, versions
 
 TYPED = ("user_id", "song_name", "artist_name", "played_at", "play_time", "play_date", "loaded_at")
 TYPED_SCHEMA = (
@@ -86,15 +86,22 @@ def compacted(history: DataFrame) -> DataFrame:
     return with_play_date(first).select(*key, "played_at", "loaded_at", "play_date")
 
 
-def compact_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rewrite the history without repeated plays as a new date-partitioned table version.
+def compact_history(spark: SparkSession, tables_dir: str, table: str | None = None) -> DataFrame:
+    """Rewrite the history without repeated plays as the next version of the date-partitioned ``table``.
 
-    The new version is written to its own folder and becomes visible only
-    when complete, so readers of the previous version are never disturbed.
+    Readers of :func:`compacted_history` keep the previous version until the
+    new one is complete, and from then on see only the new one.  Without
+    ``table`` a new table is made.
     """
-    path = fresh_dir(spark, "compacted_history")
-    history_store.replace(compacted(tables.play_history(spark, tables_dir)), path)
-    return history_store.read_back(spark, path, COMPACTED_SCHEMA)
+    table = table or fresh_dir(spark, "compacted_history")
+    version = versions.next_version(spark, table)
+    history_store.replace(compacted(tables.play_history(spark, tables_dir)), versions.version_path(table, version))
+    return compacted_history(spark, table)
+
+
+def compacted_history(spark: SparkSession, table: str) -> DataFrame:
+    """The newest complete version of a compacted history table."""
+    return versions.current(spark, table, COMPACTED_SCHEMA)
 
 
 COMPACT_HISTORY_SQL = f"""

@@ -1,11 +1,10 @@
-"""Writing and reading appended CSV log chunks.
-
-The log store is a folder tree ``user_id=<id>/batch_id=<id>/`` of text
-files: every append writes one chunk folder per listener, headerless, with
-records quoted as the log format requires (see :mod:`playlog.sources.csv_log`).
-Rows are range-partitioned by (user_id, batch_id, order) before the write, so
-a large chunk is split over several tasks and its files, in part-number
-order, keep the records in order.
+"""Appending to the per-listener CSV play logs.
+
+An append adds one headerless chunk per listener and batch: a row with the
+text of the chunk's records, quoted as the log format requires (see
+:mod:`playlog.sources.csv_log`).  Chunks of all listeners share one Parquet
+table, laid out like the stored log chunks, so the number of files follows the
+size of an append and not the number of listeners.
 """
 
 from __future__ import annotations
@@ -13,44 +12,42 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playlog.session import use_utc
 from playlog.sources.csv_log import headerless_records, record_line
+from playlog.sources.history_store import read_back
+
+CHUNK_SCHEMA = "batch_id bigint, user_id bigint, written_at timestamp, body string"
+
+
+def chunk_bodies(records: DataFrame, order: str) -> DataFrame:
+    """One row (batch_id, user_id, body) per chunk, its records in the order of column ``order``.
+
+    A chunk is gathered whole, as it is one value of the log; batches are as
+    large as one append, not as a log.
+    """
+    line = record_line(*[F.col(c) for c in ("row_index", "song_name", "artist_name", "played_at")])
+    lines = records.select("batch_id", "user_id", F.struct(F.col(order).alias("at"), line.alias("line")).alias("record"))
+    chunks = lines.groupBy("batch_id", "user_id").agg(F.array_sort(F.collect_list("record")).alias("records"))
+    body = F.concat(F.array_join(F.col("records.line"), "\n"), F.lit("\n"))
+    return chunks.select("batch_id", "user_id", body.alias("body"))
 
 
-def append_chunks(records: DataFrame, root: str, order: str) -> None:
-    """Append ``records`` as one headerless chunk per (user_id, batch_id).
+def append_chunks(records: DataFrame, path: str, order: str) -> None:
+    """Append ``records`` to the log table at ``path`` as one headerless chunk per (user_id, batch_id).
 
     ``records`` needs user_id, batch_id, the four log fields and the column
     named by ``order`` that fixes the record order inside a chunk.
     """
-    lines = records.select(
-        "user_id",
-        "batch_id",
-        order,
-        record_line(records["row_index"], records["song_name"], records["artist_name"], records["played_at"]).alias(
-            "value"
-        ),
-    )
-    (
-        lines.repartitionByRange("user_id", "batch_id", order)
-        .sortWithinPartitions("user_id", "batch_id", order)
-        .select("user_id", "batch_id", "value")
-        .write.mode("append")
-        .partitionBy("user_id", "batch_id")
-        .text(root)
-    )
-
-
-CHUNK_SCHEMA = "user_id bigint, batch_id bigint, body string"
-
-
-def read_chunks(spark: SparkSession, root: str) -> DataFrame:
-    """One row per written file: user_id, batch_id, body (empty when nothing was appended)."""
-    files = spark.read.text(root, wholetext=True)
-    if "user_id" not in files.columns:
-        return spark.createDataFrame([], CHUNK_SCHEMA)
-    return files.select("user_id", "batch_id", F.col("value").alias("body"))
-
-
-def read_records(spark: SparkSession, root: str) -> DataFrame:
-    """Records of all chunks in the store (headerless), with user_id and batch_id."""
-    return headerless_records(read_chunks(spark, root)).drop("rec_pos")
+    chunks = chunk_bodies(records, order).withColumn("written_at", F.current_timestamp())
+    chunks.select("batch_id", "user_id", "written_at", "body").write.mode("append").parquet(path)
+
+
+def read_chunks(spark: SparkSession, path: str) -> DataFrame:
+    """All appended chunks: batch_id, user_id, written_at, body."""
+    use_utc(spark)
+    return read_back(spark, path, CHUNK_SCHEMA)
+
+
+def read_records(spark: SparkSession, path: str) -> DataFrame:
+    """Records of all appended chunks, with user_id and batch_id."""
+    return headerless_records(read_chunks(spark, path)).drop("rec_pos", "written_at")

@@ -1,11 +1,16 @@
-"""A Parquet result table updated in place by key.
-
-Rows are spread over hash buckets of the key and the table is partitioned by
-bucket.  An update rewrites only the buckets that hold an updated key, using
-Spark's dynamic partition overwrite; the merged rows are checkpointed first
-so that the table is not read while its buckets are replaced.  This gives a
-streaming aggregate in update mode a table that always holds the latest value
-per key, without rewriting the whole table on every micro-batch.
+"""A Parquet result table kept up to date by key.
+
+Every update is written once, as its own small folder of changed rows; nothing
+already stored is rewritten, so an update that dies midway loses nothing and
+running it again replaces only its own folder.  Reading merges the changes by
+key.  Layout below the table's path::
+
+    generation=G/base/                the whole table when generation G began (none for G = 0)
+    generation=G/changes/version=N/   rows of update N, where G = N // GENERATION
+
+A reader needs one base and fewer than GENERATION change folders, however long
+the table has been updated, and the whole table is rewritten only once in
+GENERATION updates.  Earlier generations are not read again and can be deleted.
 """
 
 from __future__ import annotations
@@ -15,56 +20,88 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playlog.sources.history_store import read_if_written
-from playlog.session import checkpointed
+from playlog.sources.versions import complete_versions, is_complete, numbered_folders, version_path
 
-# Number of hash buckets of a keyed result table.
-BUCKETS = 64
+# Number of updates between two rewrites of the whole table.
+GENERATION = 100
 
 
-def bucket_of(key: Sequence[str], buckets: int = BUCKETS) -> Column:
-    return F.pmod(F.xxhash64(*[F.col(k) for k in key]), F.lit(buckets)).cast("int")
+class KeyedTable:
+    """The table at ``path`` with one row per ``key``.
 
+    Without ``merge`` the newest row of a key replaces earlier ones; with it,
+    all values of every other column are merged by ``merge(column)`` (for
+    example ``F.max``), so a late or repeated update cannot regress a value.
+    Null key values equal each other.
+    """
 
-def upsert(
-    spark: SparkSession,
-    path: str,
-    updates: DataFrame,
-    key: Sequence[str],
-    combine: Callable[[str], Column] | None = None,
-    buckets: int = BUCKETS,
-) -> None:
-    """Insert or replace ``updates`` by ``key`` in the table at ``path``.
+    def __init__(
+        self,
+        path: str,
+        key: Sequence[str],
+        schema: str,
+        merge: Callable[[str], Column] | None = None,
+        generation: int = GENERATION,
+    ):
+        self.path = path.rstrip("/")
+        self.key = list(key)
+        self.schema = schema
+        self.columns = [part.strip().split(" ")[0] for part in schema.split(",")]
+        self.merge = merge
+        self.generation = generation
 
-    Without ``combine`` an update replaces the stored row; with it, stored and
-    new values of every other column are merged by ``combine(column)`` (for
-    example ``F.max``), so a repeated or out-of-order update cannot regress a
-    value.  Null key values match each other.
-    """
-    key = list(key)
-    updates = updates.withColumn("bucket", bucket_of(key, buckets))
-    existing = read_if_written(spark, path)
-    if existing is None:
-        # Nothing readable yet (an earlier update may have been empty): start the table.
-        updates.write.mode("append").partitionBy("bucket").parquet(path)
-        return
-    touched = updates.select("bucket").distinct()
-    current = existing.join(touched, "bucket", "left_semi").select(*updates.columns)
-    if combine is None:
-        same = [current[k].eqNullSafe(updates[k]) for k in key]
-        merged = current.join(updates, same, "left_anti").unionByName(updates)
-    else:
-        values = [c for c in updates.columns if c not in (*key, "bucket")]
-        merged = current.unionByName(updates).groupBy("bucket", *key).agg(*[combine(c).alias(c) for c in values])
-    merged = checkpointed(merged)
-    merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(path)
-
-
-def read(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
-    """The table's rows without the bucket column (empty of ``schema`` if nothing was written)."""
-    found = read_if_written(spark, path)
-    if found is None and schema is not None:
-        return spark.createDataFrame([], schema)
-    if found is None:
-        return spark.read.parquet(path)
-    return found.drop("bucket")
+    def _base(self, generation: int) -> str:
+        return f"{self.path}/generation={generation}/base"
+
+    def _changes(self, generation: int) -> str:
+        return f"{self.path}/generation={generation}/changes"
+
+    def _newest_generation(self, spark: SparkSession, before: int | None = None) -> int:
+        """The newest generation with a complete base (0 has none), optionally among those ``before``."""
+        for generation in reversed(numbered_folders(spark, self.path, "generation")):
+            if (before is None or generation < before) and is_complete(spark, self._base(generation)):
+                return generation
+        return 0
+
+    def _rows(self, spark: SparkSession, generation: int) -> DataFrame:
+        changes = self._changes(generation)
+        paths = [version_path(changes, v) for v in complete_versions(spark, changes)]
+        rows = spark.createDataFrame([], f"{self.schema}, version bigint")
+        if paths:
+            found = spark.read.schema(self.schema).option("basePath", changes).parquet(*paths)
+            rows = found.withColumn("version", F.col("version").cast("bigint"))
+        if generation > 0:
+            base = spark.read.schema(self.schema).parquet(self._base(generation))
+            rows = rows.unionByName(base.withColumn("version", F.lit(-1).cast("bigint")))
+        values = [c for c in self.columns if c not in self.key]
+        if self.merge is not None:
+            merged = rows.groupBy(*self.key).agg(*[self.merge(c).alias(c) for c in values])
+        else:
+            newest = rows.groupBy(*self.key).agg(F.max_by(F.struct(*values), "version").alias("_row"))
+            merged = newest.select(*self.key, *[F.col("_row")[c].alias(c) for c in values])
+        return merged.select(*self.columns)
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The newest state of every key."""
+        return self._rows(spark, self._newest_generation(spark))
+
+    def update(self, rows: DataFrame, version: int) -> None:
+        """Store ``rows``, at most one per key, as update number ``version``.
+
+        Updates are numbered in the order they apply; a streaming query passes
+        its batch id, so that a repeated micro-batch replaces its own rows.
+        """
+        spark = rows.sparkSession
+        generation = version // self.generation
+        if generation > 0 and not is_complete(spark, self._base(generation)):
+            before = self._rows(spark, self._newest_generation(spark, before=generation))
+            before.write.mode("overwrite").parquet(self._base(generation))
+        # Rebalancing merges the many small partitions of a micro-batch into few files.
+        changed = rows.select(*self.columns).hint("rebalance")
+        changed.write.mode("overwrite").parquet(version_path(self._changes(generation), version))
+
+    def next_version(self, spark: SparkSession) -> int:
+        """Number of the next update of a table that no streaming query numbers."""
+        generations = numbered_folders(spark, self.path, "generation")
+        last = [numbered_folders(spark, self._changes(g)) for g in generations[-2:]]
+        return max((v for versions in last for v in versions), default=-1) + 1

@@ -20,6 +20,12 @@ LISTENERS = "listeners"
 TIMED_PLAYS = "timed_plays"
 ALL_TABLES = (PLAY_HISTORY, PLAY_PAGES, WAREHOUSE_PLAYS, CSV_BATCHES, LISTENERS, TIMED_PLAYS)
 
+# Declared schemas of the tables that can be read as streams.
+SCHEMAS = {
+    PLAY_HISTORY: "user_id bigint, song_name string, artist_name string, played_at string, loaded_at timestamp",
+    PLAY_PAGES: "page_id bigint, user_id bigint, polled_at timestamp, landed_at timestamp, body string",
+}
+
 
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"

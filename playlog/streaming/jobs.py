@@ -27,7 +27,8 @@ from playlog.plans.ingest import INGEST_PLAYS_SQL, STORED, STORED_SCHEMA, histor
 from playlog.plans.pages import QUARANTINE_BAD_ITEMS_SQL, timed_items_sql
 from playlog.plans.sql import PLAYS, week_plays
 from playlog.session import fresh_dir
-from playlog.sources import history_store, keyed_table, tables
+from playlog.sources import history_store, tables
+from playlog.sources.keyed_table import KeyedTable
 from playlog.sources.pages import valid_pages
 from playlog.streaming.sources import run_to_end, table_stream
 
@@ -183,33 +184,45 @@ def stream_ingest_after_mark(spark: SparkSession, tables_dir: str) -> DataFrame:
 # -- continuously maintained aggregates -------------------------------------
 
 
+def _start_updates(changed: DataFrame, table: KeyedTable, checkpoint: str, writer_opts) -> StreamingQuery:
+    """Store the changed keys of every micro-batch as one update, numbered by the batch."""
+    writer = changed.writeStream.outputMode("update").foreachBatch(table.update)
+    return writer_opts(writer, checkpoint).start()
+
+
+def weekly_song_counts(path: str) -> KeyedTable:
+    return KeyedTable(path, ["user_id", "song_name"], "user_id bigint, song_name string, total bigint")
+
+
 def start_weekly_song_counts(
-    history: DataFrame, as_of: dt.date, table: str, checkpoint: str, writer_opts=_available_now
+    history: DataFrame, as_of: dt.date, table: KeyedTable, checkpoint: str, writer_opts=_available_now
 ) -> StreamingQuery:
     """Keep (user_id, song_name, total) of the report week up to date in a keyed table.
 
     Stored rows are reduced to week plays first, so the deduplication state
-    is bounded by one week of plays.
+    is bounded by one week of plays; it is kept in RocksDB.
     """
+    use_disk_state(history.sparkSession)
     week = trailing_rows(history, as_of).select(*PLAY_KEY).dropDuplicates(PLAY_KEY)
     counts = week.groupBy("user_id", "song_name").agg(F.count("song_name").alias("total"))
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        keyed_table.upsert(batch.sparkSession, table, batch, ["user_id", "song_name"])
-
-    return writer_opts(counts.writeStream.outputMode("update").foreachBatch(merge), checkpoint).start()
+    return _start_updates(counts, table, checkpoint, writer_opts)
 
 
 def stream_weekly_song_counts(spark: SparkSession, tables_dir: str, as_of: dt.date = D.AS_OF) -> DataFrame:
     """Week song counts per listener, maintained from stored plays read as a stream."""
     root = fresh_dir(spark, "stream_week_counts")
-    run_to_end(start_weekly_song_counts(table_stream(spark, tables_dir, "play_history"), as_of, f"{root}/t", f"{root}/ck"))
-    return keyed_table.read(spark, f"{root}/t", "user_id bigint, song_name string, total bigint").select(
-        "user_id", "song_name", "total"
-    )
+    table = weekly_song_counts(f"{root}/t")
+    run_to_end(start_weekly_song_counts(table_stream(spark, tables_dir, "play_history"), as_of, table, f"{root}/ck"))
+    return table.read(spark)
+
 
+def hourly_listener_counts(path: str) -> KeyedTable:
+    return KeyedTable(path, ["window_start", "user_id"], "window_start timestamp, user_id bigint, plays bigint")
 
-def start_hourly_listener_counts(history: DataFrame, table: str, checkpoint: str, writer_opts=_available_now):
+
+def start_hourly_listener_counts(
+    history: DataFrame, table: KeyedTable, checkpoint: str, writer_opts=_available_now
+) -> StreamingQuery:
     """Keep plays per (hour of play time, listener) in a keyed table.
 
     Late plays, however late, still count in their hour, so the distinct-play
@@ -222,11 +235,7 @@ def start_hourly_listener_counts(history: DataFrame, table: str, checkpoint: str
     per_hour = plays.groupBy(F.date_trunc("hour", "play_time").alias("window_start"), "user_id").agg(
         F.count(F.lit(1)).alias("plays")
     )
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        keyed_table.upsert(batch.sparkSession, table, batch, ["window_start", "user_id"])
-
-    return writer_opts(per_hour.writeStream.outputMode("update").foreachBatch(merge), checkpoint).start()
+    return _start_updates(per_hour, table, checkpoint, writer_opts)
 
 
 def hourly_totals(per_listener_hour: DataFrame) -> DataFrame:
@@ -239,29 +248,33 @@ def hourly_totals(per_listener_hour: DataFrame) -> DataFrame:
 def stream_hourly_play_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Plays and active listeners per hour of play time, maintained from stored plays read as a stream."""
     root = fresh_dir(spark, "stream_hourly")
-    run_to_end(start_hourly_listener_counts(table_stream(spark, tables_dir, "play_history"), f"{root}/t", f"{root}/ck"))
-    return hourly_totals(keyed_table.read(spark, f"{root}/t", "window_start timestamp, user_id bigint, plays bigint"))
+    table = hourly_listener_counts(f"{root}/t")
+    run_to_end(start_hourly_listener_counts(table_stream(spark, tables_dir, "play_history"), table, f"{root}/ck"))
+    return hourly_totals(table.read(spark))
+
 
+def listener_marks(path: str) -> KeyedTable:
+    return KeyedTable(path, ["user_id"], "user_id bigint, hwm timestamp", merge=F.max)
 
-def start_listener_marks(history: DataFrame, table: str, checkpoint: str, writer_opts=_available_now):
+
+def start_listener_marks(
+    history: DataFrame, table: KeyedTable, checkpoint: str, writer_opts=_available_now
+) -> StreamingQuery:
     """Upsert each listener's newest stored play into a mark table per micro-batch.
 
-    The upsert keeps the greater of the stored and the new mark, so a replayed
-    batch or a restart can never move a mark backwards.
+    The table keeps the greatest of a listener's marks, so a replayed batch or
+    a restart can never move a mark backwards.
     """
     marks = high_water_mark(with_play_time(history.select("user_id", "played_at")))
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        keyed_table.upsert(batch.sparkSession, table, batch, ["user_id"], combine=F.max)
-
-    return writer_opts(marks.writeStream.outputMode("update").foreachBatch(merge), checkpoint).start()
+    return _start_updates(marks, table, checkpoint, writer_opts)
 
 
 def stream_listener_marks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each listener's newest stored play time, maintained from history rows read as a stream."""
     root = fresh_dir(spark, "stream_marks")
-    run_to_end(start_listener_marks(table_stream(spark, tables_dir, "play_history"), f"{root}/t", f"{root}/ck"))
-    return keyed_table.read(spark, f"{root}/t", "user_id bigint, hwm timestamp").select("user_id", "hwm")
+    table = listener_marks(f"{root}/t")
+    run_to_end(start_listener_marks(table_stream(spark, tables_dir, "play_history"), table, f"{root}/ck"))
+    return table.read(spark)
 
 
 def stream_page_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:

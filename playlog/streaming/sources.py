@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from playlog.session import use_utc
-from playlog.sources.tables import as_utc_instants, table_path
+from playlog.sources.tables import SCHEMAS, as_utc_instants, table_path
 
 
 def file_stream(
@@ -30,11 +30,12 @@ def table_stream(spark: SparkSession, tables_dir: str, name: str, max_files: int
     """Stream a stored table, whether it is one Parquet file or a folder of files.
 
     The path is given as a glob that matches only the table, with the tables
-    folder as base path, because a file source needs a folder to watch.
+    folder as base path, because a file source needs a folder to watch.  The
+    schema is the table's declared one, so a stream can start before any file
+    has landed.
     """
     path = table_path(tables_dir, name)
-    schema = spark.read.parquet(path).schema
-    return file_stream(spark, f"{path[:-1]}[{path[-1]}]", schema, base_path=tables_dir, max_files=max_files)
+    return file_stream(spark, f"{path[:-1]}[{path[-1]}]", SCHEMAS[name], base_path=tables_dir, max_files=max_files)
 
 
 def run_to_end(query) -> None:

@@ -5,10 +5,11 @@ import os
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
-from fixtures import CSV_SCHEMA, write_tables
+from fixtures import CSV_SCHEMA, PAGES_SCHEMA, item, page_row, write_tables
 from playlog.plans import ingest, logs
-from playlog.sources import csv_log, csv_store
+from playlog.sources import csv_log, csv_store, tables
 
 
 def brute_force_logs(batches: pd.DataFrame) -> list[tuple]:
@@ -54,9 +55,8 @@ def test_chunk_round_trip(spark, tmp_path):
     back = csv_store.read_records(spark, root).select("row_index", "song_name", "artist_name", "played_at")
     assert sorted(tuple(r) for r in back.collect()) == sorted(AWKWARD, key=lambda r: r[0])
     # The written text is standard CSV.
-    text = "".join(open(os.path.join(dp, f), newline="").read()
-                   for dp, _, fs in os.walk(root) for f in sorted(fs) if f.endswith(".txt"))
-    parsed = list(csv.reader(io.StringIO(text, newline="")))
+    (chunk,) = csv_store.read_chunks(spark, root).collect()
+    parsed = list(csv.reader(io.StringIO(chunk.body, newline="")))
     assert [r[1] for r in parsed] == [s if s is not None else "" for _, s, _, _ in AWKWARD]
 
 
@@ -103,3 +103,27 @@ def test_very_long_titles_survive_the_log(spark, scratch):
     )
     csv_store.append_chunks(records, scratch, order="row_index")
     assert csv_store.read_records(spark, scratch).first().song_name == title
+
+
+def test_new_page_items_reach_the_log_as_one_chunk_per_page(spark, tmp_path):
+    # Made-up pages: the second repeats an item of the first, and names hold quotes and line breaks.
+    t = dt.datetime(2024, 1, 24, 12)
+    first = {"items": [item("2024-01-24T11:00:00Z", 'say "b",\nagain', ["x, y"]), item("2024-01-24T10:00:00Z", "a", [])]}
+    second = {"items": [item("2024-01-24T13:00:00Z", "c", ["z"]), item("2024-01-24T11:00:00Z", 'say "b",\nagain', ["x, y"])]}
+    pages = [page_row(1, 5, t, first), page_row(2, 5, t + dt.timedelta(hours=2), second), page_row(3, 6, t, first)]
+    log = [(1, 5, t - dt.timedelta(days=1), ",SONG_NAME,ARTIST_NAME,PLAYED_AT\n")]
+    folder = write_tables(
+        spark,
+        str(tmp_path),
+        play_pages=spark.createDataFrame(pages, PAGES_SCHEMA),
+        csv_batches=spark.createDataFrame(log, CSV_SCHEMA),
+    )
+    got = sorted(tuple(r) for r in ingest.ingest_csv(spark, folder).collect())
+    assert got == [
+        (5, 1, 0, "a", None, "2024-01-24T10:00:00Z"),
+        (5, 1, 1, 'say "b",\nagain', "x, y", "2024-01-24T11:00:00Z"),
+        (5, 2, 1, "c", "z", "2024-01-24T13:00:00Z"),
+    ]
+    records = ingest.csv_log_items(*[tables.read_table(spark, folder, n) for n in ("play_pages", "csv_batches")])
+    chunks = csv_store.chunk_bodies(records.withColumn("batch_id", F.col("page_id")), "row_index").collect()
+    assert sorted((c.user_id, c.batch_id) for c in chunks) == [(5, 1), (5, 2)]

@@ -9,9 +9,10 @@ from playlog.operators.quality import quarantine
 from playlog.operators.ranking import play_counts
 from playlog.plans import defaults as D
 from playlog.plans import history, ingest
-from playlog.sources import keyed_table, tables
+from playlog.sources import tables
+from playlog.sources.keyed_table import KeyedTable
 from playlog.streaming import jobs
-from playlog.streaming.sources import file_stream, run_to_end
+from playlog.streaming.sources import file_stream, run_to_end, table_stream
 
 
 def _split(df, folder: str, parts: int, order: str):
@@ -73,10 +74,10 @@ def test_listener_marks_survive_restart_and_never_regress(spark, small, tmp_path
     rows = tables.play_history(spark, small)
     landing = str(tmp_path / "landing")
     schema = _split(rows, landing, 5, "loaded_at")
-    table, ck = str(tmp_path / "marks"), str(tmp_path / "ck")
+    table, ck = jobs.listener_marks(str(tmp_path / "marks")), str(tmp_path / "ck")
     run_to_end(jobs.start_listener_marks(_stream(spark, landing, schema), table, ck))
     run_to_end(jobs.start_listener_marks(_stream(spark, landing, schema), table, ck))
-    got = keyed_table.read(spark, table).select("user_id", "hwm")
+    got = table.read(spark)
     want = history.high_water_mark(spark, small)
     assert sorted(got.collect()) == sorted(want.collect())
 
@@ -85,9 +86,9 @@ def test_week_counts_ignore_repeats_arriving_later(spark, small, tmp_path):
     rows = tables.play_history(spark, small)
     landing = str(tmp_path / "landing")
     schema = _split(rows.unionByName(rows), landing, 4, "loaded_at")
-    table, ck = str(tmp_path / "counts"), str(tmp_path / "ck")
+    table, ck = jobs.weekly_song_counts(str(tmp_path / "counts")), str(tmp_path / "ck")
     run_to_end(jobs.start_weekly_song_counts(_stream(spark, landing, schema), D.AS_OF, table, ck))
-    got = keyed_table.read(spark, table).select("user_id", "song_name", "total")
+    got = table.read(spark)
     want = play_counts(P.trailing_plays(rows, D.AS_OF), "song_name", ("user_id",))
     assert got.count() == want.count()
     assert got.exceptAll(want).count() == 0
@@ -174,3 +175,33 @@ def test_stream_jobs_on_empty_tables(spark, small, tmp_path):
         jobs.stream_page_quarantine,
     ):
         assert job(spark, folder).count() == 0, job.__name__
+
+
+def test_stream_starts_before_any_page_has_landed(spark, small, tmp_path):
+    folder, out, ck = str(tmp_path), str(tmp_path / "history"), str(tmp_path / "ck")
+    landing = tables.table_path(folder, "play_pages")
+    os.mkdir(landing)
+    run_to_end(jobs.start_ingest(table_stream(spark, folder, "play_pages"), out, ck))
+    raw = tables.play_pages(spark, small)
+    raw.write.mode("append").parquet(landing)
+    run_to_end(jobs.start_ingest(table_stream(spark, folder, "play_pages"), out, ck))
+    assert spark.read.parquet(out).count() == jobs.page_items(raw).count()
+
+
+def test_every_changed_key_is_computed_once_per_batch(spark, tmp_path):
+    # Made-up rows that land in three files, one per micro-batch.
+    landing, schema = str(tmp_path / "landing"), "user_id bigint, n bigint"
+    for i in range(3):
+        spark.range(50).selectExpr("id AS user_id", f"{i} AS n").coalesce(1).write.parquet(f"{landing}/part{i}")
+    computed = spark.sparkContext.accumulator(0)
+
+    def counted(n: int) -> int:
+        computed.add(1)
+        return n
+
+    totals = _stream(spark, landing, schema).groupBy("user_id").agg(F.count("n").alias("n"))
+    totals = totals.select("user_id", F.udf(counted, "bigint")("n").alias("n"))
+    table = KeyedTable(str(tmp_path / "table"), ["user_id"], schema)
+    run_to_end(jobs._start_updates(totals, table, str(tmp_path / "ck"), jobs._available_now))
+    assert computed.value == 150
+    assert {r.n for r in table.read(spark).collect()} == {3}
