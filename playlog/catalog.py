@@ -76,6 +76,8 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "late_plays": ingest.late_plays,
     "ingest_inclusive": ingest.ingest_inclusive,
     "ingest_csv": ingest.ingest_csv,
+    "append_history": warehouse.append_history,
+    "bulk_load": ingest.bulk_load,
     "refresh_listener_marks": marks.refresh_listener_marks,
     # logs and typed copies
     "scan_csv": logs.scan_csv,

@@ -161,16 +161,17 @@ FROM plays WHERE song_name IS NOT NULL GROUP BY song_name HAVING count(DISTINCT
 
 
 def known_zones(profiles: DataFrame) -> DataFrame:
-    """Profiles with ``time_zone`` set to null where the name is not a known zone.
+    """Profiles with ``time_zone`` set to null where it is neither a known zone nor an offset like ``+05:30``.
 
     A name the time-zone database does not know would fail the whole job; it
     is read as UTC instead, like a missing zone.  The list of zone names is
     taken from the zone database at run time (a few hundred rows).
     """
+    is_offset = F.col("time_zone").rlike("^[+-](0[0-9]|1[0-7]):(00|15|30|45)$")
     spark = profiles.sparkSession
     names = spark.createDataFrame([(z,) for z in sorted(zoneinfo.available_timezones())], "time_zone string")
     checked = profiles.join(names.withColumn("_known", F.lit(True)), "time_zone", "left")
-    return checked.select("user_id", F.when(F.col("_known"), F.col("time_zone")).alias("time_zone"))
+    return checked.select("user_id", F.when(F.col("_known") | is_offset, F.col("time_zone")).alias("time_zone"))
 
 
 def hourly_listening_profile(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -270,6 +270,15 @@ def bulk_append(rows: DataFrame, path: str) -> int:
     return int(seen.get["rows_loaded"])
 
 
+def bulk_load(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """Append all warehouse plays of ``tables_dir`` to the typed table ``store``; returns the number of rows loaded.
+
+    Without ``store`` a new table is made.
+    """
+    loaded = bulk_append(tables.warehouse_plays(spark, tables_dir), store or fresh_dir(spark, "warehouse"))
+    return spark.createDataFrame([(loaded, True)], "rows_loaded bigint, success boolean")
+
+
 def ingest_inclusive(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bulk-load page items at or after the listener's newest warehouse play (running mark).
 

@@ -112,6 +112,18 @@ FROM (SELECT *, {play_time()} AS play_time FROM play_history)
 GROUP BY user_id, song_name, artist_name, play_time"""
 
 
+def append_history(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """Append all plays of ``tables_dir`` to the date-partitioned history table ``store`` and return that table.
+
+    A time that does not parse fails the job before anything is stored.
+    Without ``store`` a new table is made.
+    """
+    store = store or fresh_dir(spark, "history")
+    plays = tables.play_history(spark, tables_dir).select("user_id", "song_name", "artist_name", "played_at")
+    history_store.append(history_store.with_time(plays, strict=True), store)
+    return scan_history(spark, store)
+
+
 def scan_history(
     spark: SparkSession,
     store: str,

@@ -22,12 +22,23 @@ def test_command_line_writes_a_job_result(spark, sf_small, tmp_path):
 
 
 def test_every_job_runs_on_empty_tables(spark, sf_small, tmp_path):
-    # Empty copies of the stored tables: no job fails and none returns a row.
+    # Empty copies of the stored tables: no job fails and none returns a row, but for the count of a bulk load.
     folder = str(tmp_path / "empty")
     for name in tables.ALL_TABLES:
         tables.read_table(spark, sf_small, name).where(F.lit(False)).write.parquet(tables.table_path(folder, name))
     for name, job in JOBS.items():
-        assert job(spark, folder).count() == 0, name
+        if name == "bulk_load":
+            assert job(spark, folder).first().rows_loaded == 0
+        else:
+            assert job(spark, folder).count() == 0, name
+
+
+def test_appends_and_bulk_loads_extend_the_named_table(spark, sf_small, tmp_path):
+    for name, table in (("append_history", tables.play_history), ("bulk_load", tables.warehouse_plays)):
+        store, n = str(tmp_path / name), table(spark, sf_small).count()
+        for run in (1, 2):
+            main([name, sf_small, str(tmp_path / f"{name}-{run}"), "--store", store])
+            assert spark.read.parquet(store).count() == run * n
 
 
 def test_loading_twice_into_one_store_appends_nothing(spark, sf_small, tmp_path):

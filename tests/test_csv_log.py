@@ -127,3 +127,13 @@ def test_new_page_items_reach_the_log_as_one_chunk_per_page(spark, tmp_path):
     records = ingest.csv_log_items(*[tables.read_table(spark, folder, n) for n in ("play_pages", "csv_batches")])
     chunks = csv_store.chunk_bodies(records.withColumn("batch_id", F.col("page_id")), "row_index").collect()
     assert sorted((c.user_id, c.batch_id) for c in chunks) == [(5, 1), (5, 2)]
+
+
+def test_plain_log_file_reads_like_its_chunks(spark, tmp_path):
+    path = tmp_path / "log.csv"
+    with open(path, "w", newline="", encoding="utf-8") as file:
+        file.write(",SONG_NAME,ARTIST_NAME,PLAYED_AT\n")
+        csv.writer(file, lineterminator="\n").writerows(AWKWARD)
+    got = csv_log.read_log_files(spark, str(path))
+    assert [tuple(r)[:4] for r in got.collect()] == AWKWARD
+    assert got.first().log_file.endswith("log.csv")
