@@ -1,6 +1,7 @@
 import os
 
 from fixtures import EDGE_AS_OF, EDGE_HISTORY, HISTORY_SCHEMA, history_rows, write_tables
+from playlog.__main__ import main
 from playlog.plans import charts, report, warehouse
 from playlog.sources import versions
 
@@ -29,3 +30,12 @@ def test_charts_and_report_take_any_history(spark, tmp_path):
     for job in (charts.top_weekly_songs, charts.global_top_weekly_artists, report.weekly_report):
         want = job(spark, folder, as_of=EDGE_AS_OF).collect()
         assert want and job(spark, "unused", as_of=EDGE_AS_OF, history=other).collect() == want
+
+
+def test_command_line_compacts_into_a_named_table(spark, tmp_path):
+    rows = spark.createDataFrame(history_rows(EDGE_HISTORY), HISTORY_SCHEMA)
+    folder, table = write_tables(spark, str(tmp_path / "in"), play_history=rows), str(tmp_path / "compacted")
+    for run in ("first", "second"):
+        main(["compact_history", folder, str(tmp_path / run), "--table", table])
+    assert versions.complete_versions(spark, table) == [0, 1]
+    assert warehouse.compacted_history(spark, table).count() == len(EDGE_HISTORY) - 2
