@@ -6,7 +6,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from playlog.plans import approx, charts, history, ingest, logs, marks, minutes, pages, report, warehouse
+from playlog.plans import (
+    approx, charts, consolidate, cycle, erasure, history, ingest, logs, marks, minutes, pages, recap, report, warehouse,
+)
 from playlog.streaming import jobs as streams
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
@@ -51,6 +53,9 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "weekly_report": report.weekly_report,
     "weekly_report_recipients": report.weekly_report_recipients,
     "report_delivery_audit": report.report_delivery_audit,
+    "report_corrections": report.report_corrections,
+    "ingest_and_report": cycle.ingest_and_report,
+    "yearly_recap": recap.yearly_recap,
     # pages
     "scan_pages": pages.scan_pages,
     "flatten_plays": pages.flatten_plays,
@@ -88,6 +93,8 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "reconcile_history_warehouse": warehouse.reconcile_history_warehouse,
     "load_warehouse_from_history": warehouse.load_warehouse_from_history,
     "compact_history": warehouse.compact_history,
+    "consolidate_history": consolidate.consolidate_history,
+    "erase_deleted_listeners": erasure.erase_deleted_listeners,
     # estimates
     "approx_global_top_songs": approx.approx_global_top_songs,
     "approx_song_reach": approx.approx_song_reach,

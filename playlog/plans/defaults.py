@@ -11,6 +11,8 @@ import datetime as dt
 
 # Report date of the weekly jobs; the week starts at midnight UTC seven days earlier.
 AS_OF = dt.date(2024, 2, 29)
+# Date of an earlier report, late enough after its week for corrections to have arrived.
+SENT_ON = dt.date(2024, 2, 26)
 # Days in the report window, and leaderboard length.
 DAYS = 7
 K = 5

@@ -25,12 +25,14 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playlog.functions import times as tf
 from playlog.functions.names import ARTISTS_HEADING, SONGS_HEADING, artist_line, song_line
+from playlog.operators.plays import NAMES, trailing_rows
 from playlog.operators.ranking import top_k
 from playlog.plans import charts
 from playlog.plans import defaults as D
-from playlog.plans.sql import week_plays
-from playlog.session import fresh_dir
+from playlog.plans.sql import play_time, ts, week_plays
+from playlog.session import checkpointed, fresh_dir
 from playlog.sources import tables
 
 
@@ -97,6 +99,26 @@ def weekly_reports(
     return render(format_report_lines(spark, tables_dir, as_of, k, history), subject)
 
 
+def report_corrections(
+    spark: SparkSession, tables_dir: str, as_of: dt.date = D.SENT_ON, k: int = D.K, history: DataFrame | None = None
+) -> DataFrame:
+    """Reports sent on ``as_of`` that plays stored since then have made wrong, as sent and as corrected.
+
+    Both texts cover the seven days before ``as_of``; the one that was sent
+    knows only plays stored by then, and is null for a listener who had none.
+    """
+    if history is None:
+        history = tables.play_history(spark, tables_dir)
+    sent_at = tf.utc_midnight(as_of)
+    rows = trailing_rows(history, as_of, D.DAYS).where(F.col("play_time") < sent_at)
+    week = rows.groupBy("user_id", *NAMES, "play_time").agg(F.min("loaded_at").alias("loaded_at"))
+    week = checkpointed(week.select("*", (F.col("loaded_at") < sent_at).alias("known")))
+    sent = render(week_lines(week.where("known"), k), "").select("user_id", F.col("body").alias("sent_body"))
+    corrected = render(week_lines(week, k), "").select("user_id", F.col("body").alias("corrected_body"))
+    both = corrected.join(sent, "user_id", "left").select("user_id", "sent_body", "corrected_body")
+    return both.where(~F.col("sent_body").eqNullSafe(F.col("corrected_body")))
+
+
 def write_table(df: DataFrame, path: str) -> DataFrame:
     """Write a result table as Parquet and return it read back."""
     df.write.mode("errorifexists").parquet(path)
@@ -157,7 +179,9 @@ def weekly_report_recipients(
     return write_table(outbox, fresh_dir(spark, "report_outbox"))
 
 
-_REPORT_LISTS = f"""WITH {week_plays(D.AS_OF, D.DAYS)},
+def _lists_sql(week: str) -> str:
+    """Report lines (user_id, section, rank, line) of the CTE ``week`` that ``week`` defines."""
+    return f"""WITH {week},
 ac AS (SELECT user_id, artist_name, count(artist_name) AS total FROM week GROUP BY ALL),
 sc AS (SELECT user_id, song_name, count(song_name) AS total FROM week GROUP BY ALL),
 ar AS (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY total DESC, artist_name ASC NULLS LAST) AS rank
@@ -173,9 +197,10 @@ lines AS (
          format('{{}}. {{}} with {{}} listens', rank, coalesce(song_name, '(unknown)'), total)
   FROM sr WHERE rank <= {D.K})"""
 
-FORMAT_REPORT_LINES_SQL = f"{_REPORT_LISTS} SELECT user_id, section, rank, line FROM lines"
 
-WEEKLY_REPORT_SQL = f"""{_REPORT_LISTS},
+def report_sql(week: str) -> str:
+    """Reports (user_id, subject, body) of the CTE ``week`` that ``week`` defines."""
+    return f"""{_lists_sql(week)},
 bodies AS (
   SELECT user_id,
          string_agg(line, chr(10) ORDER BY rank) FILTER (WHERE section = 'ARTISTS') AS a,
@@ -185,6 +210,10 @@ SELECT user_id, '{D.SUBJECT}' AS subject,
        'ARTISTS' || chr(10) || a || chr(10) || chr(10) || 'SONGS' || chr(10) || s AS body
 FROM bodies"""
 
+
+FORMAT_REPORT_LINES_SQL = f"{_lists_sql(week_plays(D.AS_OF, D.DAYS))} SELECT user_id, section, rank, line FROM lines"
+WEEKLY_REPORT_SQL = report_sql(week_plays(D.AS_OF, D.DAYS))
+
 WEEKLY_REPORT_RECIPIENTS_SQL = f"""WITH reports AS ({WEEKLY_REPORT_SQL})
 SELECT r.user_id, l.email AS to_address, l.display_name, r.subject, r.body
 FROM reports r JOIN listeners l ON r.user_id = l.user_id
@@ -197,3 +226,16 @@ SELECT DISTINCT w.user_id,
             ELSE 'no_address' END AS reason
 FROM week w LEFT JOIN listeners l ON w.user_id = l.user_id
 WHERE l.user_id IS NULL OR NOT l.report_opt_in OR l.email IS NULL"""
+
+
+def _week_before_sql(as_of: dt.date, stored: str = "true") -> str:
+    """CTE ``week``: distinct plays of the days before ``as_of``, from the stored rows that meet a condition."""
+    return f"""week AS (SELECT DISTINCT user_id, song_name, artist_name, {play_time()} AS play_time FROM play_history
+WHERE {play_time()} >= {ts(as_of - dt.timedelta(days=D.DAYS))} AND {play_time()} < {ts(as_of)} AND {stored})"""
+
+
+REPORT_CORRECTIONS_SQL = f"""
+SELECT c.user_id, s.body AS sent_body, c.body AS corrected_body
+FROM ({report_sql(_week_before_sql(D.SENT_ON))}) c
+LEFT JOIN ({report_sql(_week_before_sql(D.SENT_ON, f"loaded_at < {ts(D.SENT_ON)}"))}) s USING (user_id)
+WHERE s.body IS DISTINCT FROM c.body"""
