@@ -42,13 +42,13 @@ def passes(play_time: Column, mark: Column, inclusive: bool = False) -> Column:
 
 
 def running_marks(
-    pages: DataFrame, start_marks: DataFrame, keys: Sequence[str] = ("user_id",)
+    pages: DataFrame, start_marks: DataFrame, keys: Sequence[str] = ("user_id",), order: str = "polled_at"
 ) -> DataFrame:
     """Give every distinct page the mark it is compared with.
 
-    ``pages`` holds parsed pages (keys, page_id, polled_at, items); a page_id
+    ``pages`` holds parsed pages (keys, page_id, items and ``order``); a page_id
     seen twice counts once.  ``start_marks`` holds (keys, hwm).  Pages are
-    taken in ``polled_at`` order, ties by page_id; the mark of a page is the
+    taken by the time in ``order``, ties by page_id; the mark of a page is the
     greatest of the start mark and the newest parseable item of each earlier
     page.  Adds ``page_max`` and ``mark``.
 
@@ -57,8 +57,8 @@ def running_marks(
     """
     keys = list(keys)
     newest = newest_item_time(F.col("items")).alias("page_max")
-    narrow = pages.select(*keys, "page_id", "polled_at", newest).dropDuplicates([*keys, "page_id"])
-    earlier = Window.partitionBy(*keys).orderBy("polled_at", "page_id").rowsBetween(Window.unboundedPreceding, -1)
+    narrow = pages.select(*keys, "page_id", order, newest).dropDuplicates([*keys, "page_id"])
+    earlier = Window.partitionBy(*keys).orderBy(order, "page_id").rowsBetween(Window.unboundedPreceding, -1)
     marked = narrow.withColumn("before", F.max("page_max").over(earlier)).join(start_marks, keys, "left")
     marks = marked.select(*keys, "page_id", "page_max", F.greatest("hwm", "before").alias("mark"))
     return pages.dropDuplicates([*keys, "page_id"]).join(marks, [*keys, "page_id"])

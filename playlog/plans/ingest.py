@@ -66,9 +66,11 @@ def new_items(raw_pages: DataFrame, start_marks: DataFrame, inclusive: bool = Fa
     return new_page_items(valid_pages(raw_pages), start_marks, inclusive)
 
 
-def new_page_items(pages: DataFrame, start_marks: DataFrame, inclusive: bool = False) -> DataFrame:
+def new_page_items(
+    pages: DataFrame, start_marks: DataFrame, inclusive: bool = False, order: str = "polled_at"
+) -> DataFrame:
     """As :func:`new_items`, for pages already parsed and checked."""
-    marked = M.running_marks(pages, start_marks)
+    marked = M.running_marks(pages, start_marks, order=order)
     return kept_items(marked, inclusive).select(*STORED)
 
 

@@ -148,7 +148,7 @@ class AfterMarkBatch:
         parsed = parsed_once(pages)
         try:
             valid = parsed.where("valid_json").drop("valid_json")
-            new_page_items(valid, marks).write.mode("overwrite").partitionBy("play_date").parquet(batch_dir)
+            new_page_items(valid, marks, order="landed_at").write.mode("overwrite").partitionBy("play_date").parquet(batch_dir)
             quarantine_parsed(parsed).write.mode("overwrite").parquet(f"{self.root}/quarantine/batch_id={batch_id}")
         finally:
             parsed.unpersist()
@@ -160,7 +160,11 @@ class AfterMarkBatch:
 def start_ingest_after_mark(
     pages: DataFrame, base_history: DataFrame, root: str, checkpoint: str, writer_opts=_available_now
 ) -> StreamingQuery:
-    """Continuously ingest pages keeping per listener only plays newer than everything stored."""
+    """Continuously ingest pages keeping per listener only plays newer than everything stored.
+
+    Pages count in the order in which they landed, within a micro-batch and
+    from one to the next, so the result does not depend on where batches end.
+    """
     writer = pages.writeStream.foreachBatch(AfterMarkBatch(base_history, root))
     return writer_opts(writer, checkpoint).start()
 
@@ -289,7 +293,7 @@ def stream_page_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
 STREAM_INGEST_SQL = f"""WITH {timed_items_sql(False)}
 SELECT user_id, page_id, seq, song_name, artist_name, played_at, play_time, CAST(play_time AS DATE) AS play_date
 FROM ti WHERE play_time IS NOT NULL"""
-STREAM_INGEST_AFTER_MARK_SQL = INGEST_PLAYS_SQL
+STREAM_INGEST_AFTER_MARK_SQL = INGEST_PLAYS_SQL.replace("polled_at", "landed_at")
 STREAM_WEEKLY_SONG_COUNTS_SQL = f"""WITH {week_plays(D.AS_OF, D.DAYS)}
 SELECT user_id, song_name, count(song_name) AS total FROM week GROUP BY ALL"""
 STREAM_HOURLY_PLAY_COUNTS_SQL = f"""WITH {PLAYS}

@@ -1,9 +1,12 @@
+import datetime as dt
+import json
 import os
 
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from fixtures import HISTORY_SCHEMA, PAGES_SCHEMA, item
 from playlog.operators import plays as P
 from playlog.operators.quality import quarantine
 from playlog.operators.ranking import play_counts
@@ -47,8 +50,25 @@ def test_after_mark_stream_equals_batch_across_restarts(spark, small, tmp_path):
     assert streamed.exceptAll(batch).count() == 0
 
 
+def test_after_mark_takes_pages_as_they_landed(spark, tmp_path):
+    # Made-up pages of one listener; the page polled first lands last.
+    def page(page_id, polled, landed, *plays):
+        body = json.dumps({"items": [item(f"2024-02-01T{hour:02}:00:00Z", str(hour), ["Ana"]) for hour in plays]})
+        return page_id, 1, dt.datetime(2024, 2, 1, polled), dt.datetime(2024, 2, 1, landed), body
+
+    rows = [page(1, 6, 12, 5, 4), page(2, 9, 10, 8, 3), page(3, 12, 13, 11, 5)]
+    pages = spark.createDataFrame(rows, PAGES_SCHEMA)
+    base = spark.createDataFrame([], HISTORY_SCHEMA)
+    for name, batches in (("one", [(1, 2, 3)]), ("each", [(2,), (1,), (3,)])):
+        step = jobs.AfterMarkBatch(base, str(tmp_path / name))
+        for number, ids in enumerate(batches):
+            step(pages.where(F.col("page_id").isin(*ids)), number)
+        stored = jobs.appended_history(spark, str(tmp_path / name)).collect()
+        assert sorted((r.page_id, r.song_name) for r in stored) == [(2, "3"), (2, "8"), (3, "11")], name
+
+
 def test_after_mark_replayed_batch_is_not_doubled(spark, small, tmp_path):
-    raw = tables.play_pages(spark, small).select("page_id", "user_id", "polled_at", "body")
+    raw = tables.play_pages(spark, small).select("page_id", "user_id", "polled_at", "landed_at", "body")
     base = tables.play_history(spark, small)
     step = jobs.AfterMarkBatch(base, str(tmp_path))
     step(raw, 0)
@@ -106,7 +126,7 @@ def test_quarantine_stream_reports_each_bad_row_once(spark, small, tmp_path):
 
 def test_after_mark_snapshots_keep_results(spark, small, tmp_path):
     # Snapshot after every batch: the appended rows must not change.
-    raw = tables.play_pages(spark, small).select("page_id", "user_id", "polled_at", "body")
+    raw = tables.play_pages(spark, small).select("page_id", "user_id", "polled_at", "landed_at", "body")
     base = tables.play_history(spark, small)
     parts = raw.randomSplit([1.0, 1.0, 1.0], seed=7)
     plain = jobs.AfterMarkBatch(base, str(tmp_path / "plain"))
@@ -143,7 +163,7 @@ class _FailsAfterHistory(jobs.AfterMarkBatch):
 
 
 def test_after_mark_batch_failing_midway_is_retried_cleanly(spark, small, tmp_path):
-    raw = tables.play_pages(spark, small).select("page_id", "user_id", "polled_at", "body")
+    raw = tables.play_pages(spark, small).select("page_id", "user_id", "polled_at", "landed_at", "body")
     base = tables.play_history(spark, small)
     first, second = raw.randomSplit([1.0, 1.0], seed=3)
     clean = jobs.AfterMarkBatch(base, str(tmp_path / "clean"))
