@@ -50,20 +50,22 @@ def typed_history(history: DataFrame) -> DataFrame:
     return with_play_date(with_play_time(history)).select(*TYPED)
 
 
-def load_typed(history: DataFrame, path: str, quarantine_path: str) -> None:
-    """Write the typed, date-partitioned table; rows whose time does not parse go to quarantine."""
-    typed = typed_history(history)
-    history_store.replace(typed.where(F.col("play_time").isNotNull()), path)
-    typed.where(F.col("play_time").isNull()).drop("play_time", "play_date").write.mode("errorifexists").parquet(
-        quarantine_path
-    )
+def load_typed(history: DataFrame, path: str) -> None:
+    """Write typed rows below ``path``, in one pass and one commit.
+
+    ``readable=true`` is the date-partitioned table; ``readable=false`` sets
+    aside the rows whose time does not parse.
+    """
+    typed = typed_history(history).withColumn("readable", F.col("play_time").isNotNull())
+    rows = history_store.clustered_for_write(typed)
+    rows.write.mode("errorifexists").partitionBy("readable", "play_date").parquet(path)
 
 
 def load_warehouse_from_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Convert the text-timed history into a typed table partitioned by play_date."""
     path = fresh_dir(spark, "typed_history")
-    load_typed(tables.play_history(spark, tables_dir), path, fresh_dir(spark, "quarantine"))
-    return history_store.read_back(spark, path, TYPED_SCHEMA)
+    load_typed(tables.play_history(spark, tables_dir), path)
+    return history_store.read_back(spark, f"{path}/readable=true", TYPED_SCHEMA)
 
 
 LOAD_WAREHOUSE_FROM_HISTORY_SQL = f"""

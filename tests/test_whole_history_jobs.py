@@ -11,7 +11,7 @@ from fixtures import (
     CSV_SCHEMA, HISTORY_SCHEMA, LISTENERS_SCHEMA, LOADED, PAGES_SCHEMA, WAREHOUSE_SCHEMA, history_rows, item, page_row,
     write_tables,
 )
-from playlog.plans import consolidate, cycle, erasure, recap, report
+from playlog.plans import consolidate, cycle, erasure, recap, report, warehouse
 from playlog.sources import versions
 
 TIMED_SCHEMA = HISTORY_SCHEMA.replace("played_at", "duration_ms bigint, played_at")
@@ -99,3 +99,11 @@ def test_recap_breaks_ties_and_counts_runs_within_a_year(spark):
     assert (old.year, old.plays, old.top_song, old.longest_streak) == (2023, 1, "a", 1)
     assert (new.plays, new.top_artist, new.top_artist_plays, new.top_song, new.top_song_plays) == (5, None, 0, "b", 3)
     assert (new.busiest_day, new.longest_streak) == (dt.date(2024, 1, 1), 3)
+
+
+def test_typed_load_sets_unreadable_times_aside(spark, tmp_path):
+    rows = history_rows([PLAY, PLAY, ("Bad", "Ana", "junk"), ("Bad", "Ana", "")])
+    warehouse.load_typed(spark.createDataFrame(rows, HISTORY_SCHEMA), str(tmp_path / "typed"))
+    assert spark.read.parquet(str(tmp_path / "typed/readable=true")).count() == 2
+    bad = spark.read.parquet(str(tmp_path / "typed/readable=false")).collect()
+    assert sorted(r.played_at for r in bad) == ["", "junk"]
