@@ -1,9 +1,11 @@
 """Document quality from random-indexing word vectors and a small network.
 
-A word's form is its pattern of letters, digits and marks, and whether it
-repeats the word before it.  Each form has a sparse random index vector; its
-word vector adds the index vectors of the forms around it, gathered over the
-training sample.  The mean over all words of a document feeds a two-layer
+Every word has a sparse random index vector, drawn from its hash; its word
+vector adds the direction of the index vectors of the words around it, gathered
+over the training sample.  A word that the sample lacks has its index vector
+alone.  The forms of words have vectors of the same kind: a form is the pattern
+of letters, digits and marks, and whether the word repeats the one before it.
+The means over all words and over all forms of a document feed a two-layer
 network, whose logits are divided by a temperature fitted on rows that the
 network did not learn from, so that scores are probabilities.
 """
@@ -18,8 +20,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playlog.llm import samples
-from playlog.llm.text_arrays import slice_hashes, slices, words
+from playlog.llm import samples, shared_files
+from playlog.llm.text_arrays import LOWER_ASCII, mixed, rows_of, runs, slice_hashes, slices, words
+from playlog.session import fresh_dir
 
 FORMS, SIZE, NONZERO, NEIGHBOURS = 4096, 64, 6, 2
 HIDDEN, EPOCHS, RATE, DECAY = 24, 400, 0.01, 1e-4
@@ -30,19 +33,39 @@ KEEP_FROM = 0.7
 KIND = np.arange(256, dtype=np.uint8)
 KIND[97:123], KIND[65:91], KIND[48:58], KIND[128:] = ord("a"), ord("A"), ord("0"), 0
 
+# Letters and digits of any script; marks around a word belong to its form only.
+IN_WORD = np.isin(KIND, [ord("a"), ord("A"), ord("0"), 0])
+IN_WORD[0] = False
+
+
+class Tokens(NamedTuple):
+    """Words or forms as numbers, and the text that holds each."""
+
+    numbers: np.ndarray
+    rows: np.ndarray
+
+
+class Vectors(NamedTuple):
+    """The tokens of the sample in ascending order, and the direction of the contexts of each."""
+
+    known: np.ndarray
+    contexts: np.ndarray
+
 
 class Model(NamedTuple):
-    vectors: np.ndarray
+    """The network, and the file of its word and form vectors."""
+
+    path: str
     first: np.ndarray
     second: np.ndarray
     temperature: float
 
 
-def forms(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The form of every word, as a number below ``FORMS``, and the text that holds it."""
+def forms(data: np.ndarray, offsets: np.ndarray) -> Tokens:
+    """The form of every word, as a number below ``FORMS``."""
     starts, ends, rows = words(data, offsets)
     if not len(starts):
-        return np.zeros(0, np.int64), rows
+        return Tokens(np.zeros(0, np.uint64), rows)
     kinds = KIND[data]
     new = kinds > 0
     new[1:] &= kinds[1:] != kinds[:-1]
@@ -52,41 +75,51 @@ def forms(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray
     exact = slice_hashes(data, starts, ends)
     again = np.zeros(len(starts), np.uint64)
     again[1:] = (exact[1:] == exact[:-1]) & (rows[1:] == rows[:-1])
-    return ((shape * np.uint64(2) + again) % np.uint64(FORMS)).astype(np.int64), rows
+    return Tokens((shape * np.uint64(2) + again) % np.uint64(FORMS), rows)
 
 
-def index_vectors() -> np.ndarray:
-    """A few random entries of 1 and -1 for every form."""
-    random = np.random.default_rng(4)
-    vectors = np.zeros((FORMS, SIZE), np.float32)
-    places = random.random((FORMS, SIZE)).argpartition(NONZERO)[:, :NONZERO]
-    np.put_along_axis(vectors, places, random.choice(np.float32([-1, 1]), (FORMS, NONZERO)), 1)
-    return vectors
+def plain_words(data: np.ndarray, offsets: np.ndarray) -> Tokens:
+    """The hash of every word without marks, with A-Z in lower case."""
+    if not len(data):
+        return Tokens(np.zeros(0, np.uint64), np.zeros(0, np.int64))
+    starts, ends = runs(IN_WORD[data], offsets)
+    return Tokens(slice_hashes(LOWER_ASCII[data], starts, ends), rows_of(starts, offsets))
 
 
-def word_vectors(documents: list[np.ndarray]) -> np.ndarray:
-    """Index vectors plus the direction of the contexts in which each form occurs."""
-    index = index_vectors()
-    beside = np.zeros((FORMS, FORMS), np.float32)
-    for form in documents:
-        for gap in range(1, NEIGHBOURS + 1):
-            np.add.at(beside, (form[gap:], form[:-gap]), 1)
-            np.add.at(beside, (form[:-gap], form[gap:]), 1)
-    context = beside @ index
-    length = np.linalg.norm(context, axis=1, keepdims=True)
-    return index + context / np.maximum(length, 1e-6)
+def index_vectors(numbers: np.ndarray) -> np.ndarray:
+    """A few random entries of 1 and -1 for every token, which has one column."""
+    vectors, each = np.zeros((SIZE, len(numbers)), np.float32), np.arange(len(numbers))
+    for k in range(NONZERO):
+        drawn = mixed(numbers + np.uint64(k << 32))
+        vectors[(drawn >> np.uint64(1)) % np.uint64(SIZE), each] += 1 - 2 * (drawn & np.uint64(1)).astype(np.float32)
+    return vectors
 
 
-def pooled(vectors: np.ndarray, form: np.ndarray, rows: np.ndarray, texts: int) -> np.ndarray:
-    """The mean word vector of each text; zeros for a text without words."""
-    keys, times = np.unique(rows * FORMS + form, return_counts=True)
-    row = keys // FORMS
-    weighted = vectors[keys % FORMS] * times[:, None].astype(np.float32)
-    out = np.zeros((texts, SIZE), np.float32)
-    if len(row):
-        begin = np.flatnonzero(np.concatenate(([True], row[1:] != row[:-1])))
-        out[row[begin]] = np.add.reduceat(weighted, begin, axis=0)
-    return out / np.maximum(np.bincount(rows, minlength=texts), 1)[:, None]
+def gathered(tokens: Tokens) -> Vectors:
+    """Add up the index vectors of the tokens around each token, within one text."""
+    known, code = np.unique(tokens.numbers, return_inverse=True)
+    beside = {gap: tokens.rows[gap:] == tokens.rows[:-gap] for gap in range(1, NEIGHBOURS + 1)}
+    contexts = index_vectors(known)
+    for entry in contexts:
+        own, near = entry[code], np.zeros(len(code), np.float32)
+        for gap, together in beside.items():
+            near[gap:] += own[:-gap] * together
+            near[:-gap] += own[gap:] * together
+        entry[:] = np.bincount(code, near, len(known))
+    contexts /= np.maximum(np.linalg.norm(contexts, axis=0), 1e-6)
+    return Vectors(known, contexts.T.astype(np.float16))
+
+
+def pooled(vectors: Vectors, tokens: Tokens, texts: int) -> np.ndarray:
+    """The mean vector of the tokens of each text; zeros for a text without any."""
+    distinct, code = np.unique(tokens.numbers, return_inverse=True)
+    own = index_vectors(distinct)
+    if len(vectors.known):
+        place = np.minimum(np.searchsorted(vectors.known, distinct), len(vectors.known) - 1)
+        seen = np.flatnonzero(vectors.known[place] == distinct)
+        own[:, seen] += vectors.contexts[place[seen]].T
+    total = np.stack([np.bincount(tokens.rows, entry[code], texts) for entry in own], axis=1)
+    return total / np.maximum(np.bincount(tokens.rows, minlength=texts), 1)[:, None]
 
 
 def _logits(first: np.ndarray, second: np.ndarray, x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -129,30 +162,43 @@ def learn(documents: DataFrame, labels: DataFrame) -> Model:
     Without documents of both labels every score is 0.5.
     """
 
-    def formed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, offsets in slices(batches, "text"):
-            form, row = forms(data, offsets)
-            own = np.split(form.astype("<u2"), np.searchsorted(row, np.arange(1, rows.num_rows)))
-            yield pa.RecordBatch.from_arrays(
-                [rows.column(0).cast(pa.string()), rows.column(2), pa.array([f.tobytes() for f in own], pa.binary())],
-                ["doc_id", "label", "forms"],
-            )
+            columns = [rows.column(0).cast(pa.string()), rows.column(2)]
+            for tokens, kind in ((plain_words(data, offsets), "<u8"), (forms(data, offsets), "<u2")):
+                own = np.split(tokens.numbers.astype(kind), np.searchsorted(tokens.rows, np.arange(1, rows.num_rows)))
+                columns.append(pa.array([x.tobytes() for x in own], pa.binary()))
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "label", "words", "forms"])
+
+    def joined(texts: list[bytes], kind: str) -> Tokens:
+        numbers = np.frombuffer(b"".join(texts), kind)
+        return Tokens(numbers.astype(np.uint64), np.repeat(np.arange(len(texts)), [len(t) // numbers.itemsize for t in texts]))
 
     sample = samples.labelled(documents, labels, "quality", SAMPLE_ROWS).select("doc_id", "text", "label")
-    rows = sorted(sample.mapInArrow(formed, "doc_id string, label int, forms binary").collect())
+    rows = sorted(sample.mapInArrow(read, "doc_id string, label int, words binary, forms binary").collect())
     y = np.array([r.label for r in rows], float)
-    own = [np.frombuffer(r.forms, "<u2").astype(np.int64) for r in rows]
-    vectors = word_vectors(own)
     if len(set(y)) < 2:
-        return Model(vectors, np.zeros((SIZE + 1, HIDDEN)), np.zeros(HIDDEN + 1), 1.0)
-    x = pooled(vectors, np.concatenate(own), np.repeat(np.arange(len(own)), [len(f) for f in own]), len(own))
-    return Model(vectors, *train(x, y))
+        return Model("", np.zeros((2 * SIZE + 1, HIDDEN)), np.zeros(HIDDEN + 1), 1.0)
+    arrays, x = {}, []
+    for name, kind in (("words", "<u8"), ("forms", "<u2")):
+        tokens = joined([r[name] for r in rows], kind)
+        vectors = gathered(tokens)
+        arrays |= {name: vectors.known, f"{name}.contexts": vectors.contexts.ravel()}
+        x.append(pooled(vectors, tokens, len(rows)))
+    path = f"{fresh_dir(documents.sparkSession, 'quality-network')}/vectors"
+    shared_files.save_arrays(path, arrays)
+    return Model(path, *train(np.hstack(x), y))
 
 
 def scores(model: Model, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """The probability that each text is of good quality."""
-    x = pooled(model.vectors, *forms(data, offsets), len(offsets) - 1)
-    return sigmoid(_logits(model.first, model.second, x)[0] / model.temperature)
+    if not model.path:
+        return np.full(len(offsets) - 1, 0.5)
+    arrays, x = shared_files.load_arrays(model.path), []
+    for name, tokens in (("words", plain_words(data, offsets)), ("forms", forms(data, offsets))):
+        vectors = Vectors(arrays[name], arrays[f"{name}.contexts"].reshape(-1, SIZE))
+        x.append(pooled(vectors, tokens, len(offsets) - 1))
+    return sigmoid(_logits(model.first, model.second, np.hstack(x))[0] / model.temperature)
 
 
 def score(documents: DataFrame, model: Model, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -169,7 +215,7 @@ def score(documents: DataFrame, model: Model, id_column: str = "doc_id", text_co
 
 def keep_good(documents: DataFrame, model: Model, text_column: str = "text") -> DataFrame:
     """The documents that score at least ``KEEP_FROM``, with all their columns; all, if the model saw no labels of both kinds."""
-    if not model.first.any():
+    if not model.path:
         return documents
 
     def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -233,6 +233,18 @@ def test_classifiers_hold_on_documents_they_did_not_see(labelled, documents):
         assert rows.count() == documents.count() and rows.where("score between 0 and 1").count() == documents.count()
 
 
+def test_quality_depends_on_the_words_themselves(spark):
+    """Adverts and prose, made up for the test, that are alike in length, letters and marks."""
+    random = np.random.default_rng(3)
+    shared = ["the", "and", "with", "for", "this"]
+    kinds = [shared + ["casino", "bonus", "download", "cheap", "миллион", "ставка"], shared + ["forest", "river", "mountain", "quiet", "столица", "письмо"]]
+    rows = [(k, " ".join(random.choice(kinds[k % 2], 40)), k % 2) for k in range(400)]
+    texts = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    scored = quality_network.score(texts, quality_network.learn(texts.drop("quality"), texts.drop("text")))
+    unseen = scored.where(samples.held_out(scored.doc_id)).collect()
+    assert len(unseen) > 50 and np.mean([(r.score >= 0.7) == r.doc_id % 2 for r in unseen]) > 0.95
+
+
 def test_classifiers_without_labels(labelled, empty, documents):
     texts, labels = labelled
     none = labels.limit(0)
