@@ -30,7 +30,7 @@ from playlog.llm.elias_fano import EliasFano, encode
 from playlog.llm.text_arrays import BASE, LOWER_ASCII, mixed, slice_hashes, slices, words
 from playlog.session import fresh_dir
 
-ORDER = 2
+ORDER = 3
 DISCOUNT = 0.75
 STEPS = 1024
 GATHERED = 2_000_000

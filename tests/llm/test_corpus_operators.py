@@ -142,20 +142,23 @@ def test_language_model_equals_plain_counting(documents, empty):
     rows = list(texts_of(documents).elements())
     tokens = [[w.lower() for w in t.replace("\n", " ").split(" ") if w] + [0] for _, t in rows]
     seen = Counter(w for t in tokens for w in t)
-    pairs = Counter((a, b) for t in tokens for a, b in zip([1, *t], t))
+    padded = [[1, 1, *t] for t in tokens]
+    grams = Counter(tuple(t[k - n : k + 1]) for t in padded for k in range(2, len(t)) for n in (1, 2))
     after, kinds = Counter(), Counter()
-    for (a, _), n in pairs.items():
-        after[a] += n
-        kinds[a] += 1
+    for gram, n in grams.items():
+        after[gram[:-1]] += n
+        kinds[gram[:-1]] += 1
     total = sum(seen.values())
     unseen = sum(n == 1 for n in seen.values()) / total
     expected = defaultdict(list)
     for (doc_id, _), t in zip(rows, tokens):
         score = 0.0
-        for a, b in zip([1, *t], t):
-            chance = seen[b] / total * (1 - min(unseen, 0.5))
-            if after[a] > 1:
-                chance = max(pairs[a, b] - 0.75, 0) / after[a] + 0.75 * kinds[a] / after[a] * chance
+        for k, word in enumerate(t):
+            chance = seen[word] / total * (1 - min(unseen, 0.5))
+            for gram in ((*[1, *t][k : k + 1], word), (*[1, 1, *t][k : k + 2], word)):
+                before = gram[:-1]
+                if after[before] > 1:
+                    chance = max(grams[gram] - 0.75, 0) / after[before] + 0.75 * kinds[before] / after[before] * chance
             score += math.log10(chance)
         base = sum(math.log10((seen[w] + 1) / (total + len(seen) + 1)) for w in t)
         expected[doc_id].append((len(t), pytest.approx(base), pytest.approx(score, abs=1e-3 * len(t))))
