@@ -5,8 +5,8 @@ one file in the shared folder, which the scoring tasks map into memory, so
 they hold only the pages that they touch.  A level finds a context among
 ascending hashes, follows monotone pointers to the context's children, and
 searches these for the next word.  Probabilities use absolute discounting and
-are stored as logarithms in steps of 1/1024.  Contexts seen once are left out;
-their words take the next lower order's probability, as in unseen contexts.
+are stored as logarithms in steps of 1/1024.  Every context is kept, also those
+seen once, which are most contexts of the higher orders.
 
 Words are runs of non-space characters with A-Z in lower case; every text ends
 with an end token.  Words unknown to the model together share the probability
@@ -165,16 +165,12 @@ def _build(parts: list[dict], path: str) -> dict:
         arrays = encode(keys, "words") | {"times": times}
     else:
         total = np.bincount(code, times, len(keys))
-        often = total > 1
-        place = np.cumsum(often) - 1
-        kept = often[code]
-        code, labels, times, total = place[code[kept]], labels[kept], times[kept], total[often]
         children = np.bincount(code, minlength=len(total))
         arrays = (
-            encode(keys[often], "contexts")
+            encode(keys, "contexts")
             | encode(np.concatenate(([0], np.cumsum(children))), "pointers")
             | {
-                "rest": _quantised(DISCOUNT * children / total) if len(total) else np.zeros(0, np.uint16),
+                "rest": _quantised(DISCOUNT * children / total),
                 "labels": labels.astype(np.uint32),
                 "chances": _quantised((times - DISCOUNT) / total[code]),
             }
@@ -257,8 +253,6 @@ def refined(level: Level, keys: np.ndarray, labels: np.ndarray, lower: np.ndarra
     ends = np.concatenate(([0], np.cumsum(np.bincount(code, minlength=len(distinct)))))
     for path, at in _by_shard(level, distinct):
         arrays, known, pointers = shared_files.load_arrays(path), _sequence(path, "contexts"), _sequence(path, "pointers")
-        if not known.count:
-            continue
         place = np.minimum(known.find(distinct[at]), known.count - 1)
         seen = known.get(place) == distinct[at]
         begin, end = (pointers.get(place + k).astype(np.int64) for k in (0, 1))

@@ -157,8 +157,7 @@ def test_language_model_equals_plain_counting(documents, empty):
             chance = seen[word] / total * (1 - min(unseen, 0.5))
             for gram in ((*[1, *t][k : k + 1], word), (*[1, 1, *t][k : k + 2], word)):
                 before = gram[:-1]
-                if after[before] > 1:
-                    chance = max(grams[gram] - 0.75, 0) / after[before] + 0.75 * kinds[before] / after[before] * chance
+                chance = (grams[gram] - 0.75 + 0.75 * kinds[before] * chance) / after[before]
             score += math.log10(chance)
         base = sum(math.log10((seen[w] + 1) / (total + len(seen) + 1)) for w in t)
         expected[doc_id].append((len(t), pytest.approx(base), pytest.approx(score, abs=1e-3 * len(t))))
