@@ -2,9 +2,9 @@
 
 Pieces are dealt into groups of about ``GROUP`` pieces; every group is packed
 by itself: best fit in descending length first, then a local search that
-moves pieces, or exchanges one for one or two for one, between sequences with
-room.  Each step makes a fuller sequence fuller, so the emptiest one runs
-empty.  A group leaves at most a few sequences more than its tokens need.
+moves pieces, or exchanges one for one or two for one, between any two
+sequences with room.  Each step raises the sum of squared fills, so some
+sequences get full and others run empty; the search ends when no step does.
 """
 
 from __future__ import annotations
@@ -25,7 +25,6 @@ from playlog.llm.text_arrays import slices
 from playlog.session import checkpointed
 
 GROUP = 20_000
-ROUNDS = 50
 
 
 def best_fit(lengths: np.ndarray, room: int) -> list[list[int]]:
@@ -50,52 +49,62 @@ def best_fit(lengths: np.ndarray, room: int) -> list[list[int]]:
     return bins
 
 
-def _exchange(full: list[int], poor: list[int], gap: int, lengths: np.ndarray) -> bool:
-    """Fill up to ``gap`` places of ``full`` from ``poor`` by the best single step; false if none helps."""
-    give, take = lengths[poor], lengths[full]
+def _step(k: int, home: np.ndarray, fill: np.ndarray, lengths: np.ndarray, room: int) -> tuple[np.ndarray, np.ndarray] | None:
+    """The pieces to bring into sequence ``k`` and those to give back for them; none if no step raises the squared fill.
+
+    One piece moves in, alone or for one of ``k``; if that does not help, two of one sequence for one of ``k``.
+    """
+    gap, own = room - fill[k], np.flatnonzero(home == k)
+    others = np.flatnonzero((fill[home] < room) & (home != k) & (lengths > 0))
+    if not len(others):
+        return None
+    others = others[np.lexsort((lengths[others], home[others]))]
+    give, source = lengths[others], home[others]
+    lead = fill[k] - fill[source]
+    own = own[np.unique(lengths[own], return_index=True)[1]]
     best, step = 0, None
-    fits = np.where(give <= gap, give, 0)
-    if fits.max(initial=0) > best:
-        best, step = int(fits.max()), ([int(fits.argmax())], [])
-    if best < gap and len(full):
-        gain = give[:, None] - take[None, :]
-        gain[gain > gap] = 0
-        if gain.max(initial=0) > best:
-            a, b = np.unravel_index(gain.argmax(), gain.shape)
-            best, step = int(gain.max()), ([int(a)], [int(b)])
-    if best < gap and len(full) and len(poor) > 1:
-        one, two = np.triu_indices(len(poor), 1)
-        gain = (give[one] + give[two])[:, None] - take[None, :]
-        gain[gain > gap] = 0
-        if gain.max(initial=0) > best:
-            a, b = np.unravel_index(gain.argmax(), gain.shape)
-            best, step = int(gain.max()), ([int(one[a]), int(two[a])], [int(b)])
-    if step is None:
-        return False
-    moved, back = [poor[k] for k in step[0]], [full[k] for k in step[1]]
-    poor[:] = [k for k in poor if k not in moved] + back
-    full[:] = [k for k in full if k not in back] + moved
-    return True
+    for back in (own[:0], *own[:, None]):
+        gain = give - lengths[back].sum()
+        rise = np.where((gain > 0) & (gain <= gap), gain * (lead + gain), 0)
+        at = rise.argmax()
+        if rise[at] > best:
+            best, step = rise[at], (others[[at]], back)
+    if step:
+        return step
+    places, start = np.arange(len(others)), source * (2 * room + 1)
+    for back in own[:, None]:
+        # The longest piece that fits beside each one, among those before it in the same sequence.
+        left = gap + lengths[back].sum() - give
+        beside = np.minimum(np.searchsorted(start + give, start + left, "right"), places) - 1
+        gain = give + give[beside] - lengths[back].sum()
+        fits = (beside >= 0) & (source[beside] == source) & (left > 0) & (gain > 0)
+        rise = np.where(fits, gain * (lead + gain), 0)
+        at = rise.argmax()
+        if rise[at] > best:
+            best, step = rise[at], (others[[at, beside[at]]], back)
+    return step
 
 
 def improve(bins: list[list[int]], lengths: np.ndarray, room: int) -> list[list[int]]:
-    """Empty the emptiest sequences into the room that others have left."""
+    """Exchange pieces between any two sequences with room until no step makes their fills more unequal."""
     least = math.ceil(int(lengths.sum()) / room)
-    fill = {k: int(lengths[b].sum()) for k, b in enumerate(bins)}
-    for _ in range(ROUNDS):
-        under = sorted((k for k in fill if fill[k] < room), key=fill.get)
-        if len(fill) <= least or len(under) < 2:
-            break
-        poor, changed = under[0], False
-        for k in reversed(under[1:]):
-            while fill[k] < room and bins[poor] and _exchange(bins[k], bins[poor], room - fill[k], lengths):
-                fill[k], fill[poor], changed = int(lengths[bins[k]].sum()), int(lengths[bins[poor]].sum()), True
-            if not bins[poor]:
-                del fill[poor]
-                break
-        if not changed:
-            break
-    return [b for b in bins if b]
+    home = np.zeros(len(lengths), np.int64)
+    for k, held in enumerate(bins):
+        home[held] = k
+    fill = np.bincount(home, lengths, len(bins)).astype(np.int64)
+    changed = True
+    while changed and np.count_nonzero(fill) > least:
+        changed = False
+        for k in np.argsort(-fill, kind="stable").tolist():
+            while 0 < fill[k] < room and (step := _step(k, home, fill, lengths, room)):
+                taken, back = step
+                source, gain = home[taken[0]], lengths[taken].sum() - lengths[back].sum()
+                home[taken], home[back] = k, source
+                fill[k], fill[source], changed = fill[k] + gain, fill[source] - gain, True
+    if least:
+        home[fill[home] == 0] = fill.argmax()  # pieces of length 0 need no sequence of their own
+    order = np.argsort(home, kind="stable")
+    return [held.tolist() for held in np.split(order, np.flatnonzero(np.diff(home[order])) + 1) if len(held)]
 
 
 def pack(pieces: DataFrame, room: int, length_column: str = "length", group_size: int = GROUP) -> DataFrame:

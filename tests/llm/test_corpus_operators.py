@@ -138,6 +138,15 @@ def test_local_search_empties_sequences():
     assert len(packing.improve(start, lengths, 10)) == 3
 
 
+def test_local_search_exchanges_between_all_sequences():
+    lengths = np.random.default_rng(5).integers(300, 900, 2000)
+    start = packing.best_fit(lengths, 2048)
+    found = packing.improve(start, lengths, 2048)
+    assert sorted(k for held in found for k in held) == list(range(2000))
+    assert max(lengths[held].sum() for held in found) <= 2048
+    assert len(found) <= 1.01 * math.ceil(lengths.sum() / 2048) < len(start)
+
+
 def test_language_model_equals_plain_counting(documents, empty):
     rows = list(texts_of(documents).elements())
     tokens = [[w.lower() for w in t.replace("\n", " ").split(" ") if w] + [0] for _, t in rows]
