@@ -7,8 +7,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playlog.llm import byte_pairs, chunk_fingerprints, language_model, line_labels, ngram_join, packing, quality_network, samples, token_files, toxicity, url_filter
-from playlog.session import fresh_dir
+from playlog.llm import (
+    byte_pairs, chunk_fingerprints, filter_audit, language_model, length_packing, line_labels, ngram_join, packing,
+    quality_network, samples, token_files, toxicity, url_filter,
+)
+from playlog.session import checkpointed, fresh_dir
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -135,3 +138,35 @@ def score_language(spark: SparkSession, tables_dir: str) -> DataFrame:
         "base_score",
         "score",
     )
+
+
+def pack_by_length(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents in sequences of at most 4096 tokens with little padding."""
+    return length_packing.pack(table(spark, tables_dir, "documents"), tokenizer_file("word_bpe_49k.json"), room=4096, end_id=2)
+
+
+def audit_filters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five filters remove from each source in every order, with the good and toxic documents lost.
+
+    A: few words; B: few different words; C: many capitals; D: symbols of
+    markup; E: the text of an earlier document.
+    """
+    text = F.coalesce("text", F.lit(""))
+    words = F.regexp_extract_all(text, F.lit(filter_audit.WORD), F.lit(0))
+    capitals = F.length(F.regexp_replace(text, "[^A-Z]+", ""))
+    measured = table(spark, tables_dir, "documents").select(
+        "doc_id",
+        "source",
+        (F.size(words) < 50).alias("A"),
+        (100 * F.size(F.array_distinct(words)) < 65 * F.size(words)).alias("B"),
+        (100 * capitals.cast("long") > 5 * F.length(text)).alias("C"),
+        text.rlike(r"[#$%&*|]").alias("D"),
+        F.unhex(F.sha2(text, 256)).alias("digest"),
+    )
+    marked = filter_audit.repeats_earlier(checkpointed(measured), "doc_id", "digest", "E")
+    labels = table(spark, tables_dir, "labels").groupBy("doc_id")
+    labels = labels.agg(F.max(F.col("quality") == 1).alias("good"), F.max(F.col("toxic") == 1).alias("toxic"))
+    outcomes = {name: F.col(name) for name in ("good", "toxic")}
+    return filter_audit.audit(
+        marked.join(labels, "doc_id", "left"), F.col("source"), {name: F.col(name) for name in "ABCDE"}, outcomes
+    )
