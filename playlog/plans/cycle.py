@@ -11,7 +11,7 @@ from playlog.plans import charts, ingest, report
 from playlog.plans import defaults as D
 from playlog.plans.sql import week_plays
 from playlog.session import fresh_dir
-from playlog.sources import history_store, tables
+from playlog.sources import play_tables, tables
 
 TEXT_TIMED = ("user_id", "song_name", "artist_name", "played_at")
 
@@ -40,7 +40,7 @@ def ingest_and_report(
     store = store or fresh_dir(spark, "history")
     appended = ingest.ingest_plays(spark, tables_dir, store)
     older = tables.play_history(spark, tables_dir).select(*TEXT_TIMED)
-    stored = older.unionByName(history_store.read(spark, store).select(*TEXT_TIMED))
+    stored = older.unionByName(play_tables.history_table(store).read(spark).select(*TEXT_TIMED))
     return report.write_table(reports_with_news(stored, appended, as_of, k), fresh_dir(spark, "weekly_report"))
 
 

@@ -16,7 +16,6 @@ item rows are never shuffled for the comparison.
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 
 import pandas as pd
 from pyspark import StorageLevel
@@ -32,15 +31,12 @@ from playlog.plans.logs import LOG_RECORDS_CTE
 from playlog.plans.pages import timed_items_sql
 from playlog.plans.sql import play_time as play_time_sql
 from playlog.session import checkpointed, fresh_dir
-from playlog.sources import csv_log, csv_store, history_store, jdbc, tables
+from playlog.sources import csv_log, csv_store, history_store, jdbc, play_tables, tables
 from playlog.sources.pages import parse_pages, valid_pages
+from playlog.sources.play_tables import STORED_SCHEMA
 
 STORED = ("user_id", "page_id", "seq", "song_name", "artist_name", "played_at", "play_time", "play_date")
 BATCH = ("user_id", "page_id", "seq", "song_name", "artist_name", "played_at", "play_time")
-STORED_SCHEMA = (
-    "user_id bigint, page_id bigint, seq int, song_name string, artist_name string, "
-    "played_at string, play_time timestamp, play_date date"
-)
 
 
 def landed_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -116,10 +112,8 @@ def log_tail_marks(batches: DataFrame) -> DataFrame:
 
     A log holding only its header has no record, hence a null mark.
     """
-    records = csv_log.scan_logs(batches)
-    last = records.groupBy("user_id").agg(F.max_by(F.col("played_at"), F.col("ordinal")).alias("_last"))
-    logs = batches.select("user_id").distinct()
-    return logs.join(last, "user_id", "left").select("user_id", tf.parse_play_time("_last").alias("hwm"))
+    last = csv_log.last_records(batches).select("user_id", tf.parse_play_time("played_at").alias("hwm"))
+    return batches.select("user_id").distinct().join(last, "user_id", "left")
 
 
 def new_plays_after_tail(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -138,37 +132,43 @@ def ingest(
     store: str,
     quarantine_store: str | None = None,
     marks: DataFrame | None = None,
+    name: str | None = None,
 ) -> DataFrame:
     """Append new plays from ``raw_pages`` to the history table at ``store``.
 
-    ``history`` is the text-timed history the store extends; marks cover it
-    and everything already in the store, so running the same load again
-    appends nothing.  A maintained mark table (user_id, hwm) can be passed as
-    ``marks`` instead, so that the load does not scan the whole history.
-    Returns the rows this run appended.
+    ``history`` is the text-timed history the store extends.  It is read once,
+    by the first load, to find every listener's mark; from then on the marks
+    are kept with the store, so later loads read neither and running the same
+    load again appends nothing.  Known marks (user_id, hwm, perhaps n_plays)
+    can be passed as ``marks`` in place of the history.  A load with a ``name``
+    that is already stored returns its rows.  Returns the rows this run appended.
     """
-    if marks is None:
+
+    def first_marks() -> DataFrame:
+        if marks is not None:
+            known = marks if "n_plays" in marks.columns else marks.withColumn("n_plays", F.lit(0).cast("bigint"))
+            return known.select("user_id", "hwm", "n_plays")
         if history is None:
-            raise ValueError("ingest needs the stored history or a mark table")
-        marks = history_marks(history)
-    marks = marks.select("user_id", "hwm")
-    stored = history_store.read_if_written(spark, store)
-    if stored is not None:
-        more = M.high_water_mark(stored.select("user_id", "play_time"))
-        marks = marks.unionByName(more).groupBy("user_id").agg(F.max("hwm").alias("hwm"))
-    load_id = f"{dt.datetime.now(dt.timezone.utc):%Y%m%d%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+            raise ValueError("a new store needs the stored history or its marks")
+        return play_tables.mark_rows(with_play_time(history.select("user_id", "played_at")))
+
+    table = play_tables.history_table(store)
+    earlier = table.stored_as(spark, name)
+    if earlier is not None:
+        return earlier
+    state = table.current_state(spark, first_marks)
     parsed = parsed_once(raw_pages)
     try:
         pages = parsed.where("valid_json").drop("valid_json")
         # The new rows are written once to the checkpoint folder; the append and
         # the returned result both read that copy, never the whole store.
-        rows = checkpointed(new_page_items(pages, marks).withColumn("load_id", F.lit(load_id)))
-        history_store.append(rows, store)
+        rows = checkpointed(new_page_items(pages, state.read(spark, keys=raw_pages).select("user_id", "hwm")))
+        table.append(rows, name)
         if quarantine_store is not None:
             append_quarantine(spark, quarantine_parsed(parsed), quarantine_store)
     finally:
         parsed.unpersist()
-    return rows.select(*STORED)
+    return rows
 
 
 def append_quarantine(spark: SparkSession, bad: DataFrame, path: str) -> None:
@@ -232,9 +232,11 @@ def backfill_from_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history_store.read_back(spark, path, STORED_SCHEMA)
 
 
-def late_plays(spark: SparkSession, tables_dir: str) -> DataFrame:
+def late_plays(spark: SparkSession, tables_dir: str, marks: DataFrame | None = None) -> DataFrame:
     """Plays seen in landed pages but never stored, because newer plays were stored first.
 
+    The marks of the stored history (user_id, hwm) are computed unless they are given.
+
     A page play can only match a stored play with the same instant, so the
     history is read from the day before the oldest page item on: one scalar,
     fetched first so that the string bound on the time text reaches the
@@ -249,7 +251,9 @@ def late_plays(spark: SparkSession, tables_dir: str) -> DataFrame:
     if oldest is not None:
         history = history.where(tf.text_may_reach("played_at", oldest.date()))
     recent = with_play_time(history)
-    appended = new_page_items(pages, history_marks(tables.play_history(spark, tables_dir)))
+    if marks is None:
+        marks = history_marks(tables.play_history(spark, tables_dir))
+    appended = new_page_items(pages, marks.select("user_id", "hwm"))
     key = ["user_id", "song_name", "artist_name", "play_time"]
     tagged = (
         seen.select(*key, F.col("polled_at"), F.lit(1).alias("_src"))
@@ -281,25 +285,33 @@ def bulk_load(spark: SparkSession, tables_dir: str, store: str | None = None) ->
     return spark.createDataFrame([(loaded, True)], "rows_loaded bigint, success boolean")
 
 
-def ingest_inclusive(spark: SparkSession, tables_dir: str) -> DataFrame:
+def ingest_inclusive(
+    spark: SparkSession, tables_dir: str, store: str | None = None, name: str | None = None
+) -> DataFrame:
     """Bulk-load page items at or after the listener's newest warehouse play (running mark).
 
-    The newest stored play is loaded again, as the inclusive mark implies.  The
-    number of rows loaded is recorded in a table of loads.
+    ``store`` names the typed table that extends the warehouse plays; each load
+    into it starts from the marks of the one before.  The newest stored play is
+    loaded again, as the inclusive mark implies, so a load that may have to be
+    repeated after a crash needs a ``name``: once stored, it is not stored
+    again.  The table records the number of rows of each load.  Without
+    ``store`` a new table is made.  Returns the rows of this load.
     """
-    parsed = parsed_once(landed_pages(spark, tables_dir))
-    marks = warehouse_marks(tables.warehouse_plays(spark, tables_dir))
-    path = fresh_dir(spark, "warehouse")
+    table = play_tables.warehouse_table(store or fresh_dir(spark, "warehouse"))
+    earlier = table.stored_as(spark, name)
+    if earlier is not None:
+        return earlier
+    raw = landed_pages(spark, tables_dir)
+    state = table.current_state(spark, lambda: play_tables.mark_rows(tables.warehouse_plays(spark, tables_dir), "played_at"))
+    parsed = parsed_once(raw)
     try:
+        marks = state.read(spark, keys=raw).select("user_id", "hwm")
         rows = new_page_items(parsed.where("valid_json").drop("valid_json"), marks, inclusive=True).select(
             "user_id", "page_id", "seq", "song_name", "artist_name", F.col("play_time").alias("played_at")
         )
         rows = checkpointed(rows)
-        loaded = bulk_append(rows, path)
-        spark.createDataFrame([(path, loaded)], "path string, rows_loaded bigint").write.parquet(
-            fresh_dir(spark, "warehouse_loads")
-        )
-        quarantine_parsed(parsed).write.mode("errorifexists").parquet(fresh_dir(spark, "quarantine"))
+        table.append(rows, name)
+        append_quarantine(spark, quarantine_parsed(parsed), f"{table.path}_quarantine")
     finally:
         parsed.unpersist()
     return rows
@@ -307,7 +319,7 @@ def ingest_inclusive(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # -- the CSV log -------------------------------------------------------------
 
-LOG_MARK_SCHEMA = "user_id bigint, page_id bigint, mark_micros bigint"
+LOG_MARK_SCHEMA = "user_id bigint, page_id bigint, page_no int, mark_micros bigint"
 
 
 def log_fold():
@@ -329,36 +341,59 @@ def log_fold():
             new = times if mark is None else times[times > mark]
             if len(new):
                 mark = int(new[0])
-        return pages[["user_id", "page_id"]].assign(mark_micros=pd.array(marks, dtype="Int64"))
+        return pages[["user_id", "page_id"]].assign(page_no=range(len(pages)), mark_micros=pd.array(marks, dtype="Int64"))
 
     return fold
 
 
-def csv_log_items(raw_pages: DataFrame, batches: DataFrame) -> DataFrame:
-    """New records for every listener's CSV log from the landed pages.
+def new_log_records(raw_pages: DataFrame, tails: DataFrame) -> DataFrame:
+    """New records for the CSV logs from landed pages, given the time of each log's last record.
 
-    Only listeners with a log take part.  The fold runs per listener over one
-    narrow row per page, with the item times alone; page texts and names meet
-    their mark by page.
+    Only listeners with a log, hence with a row in ``tails`` (user_id, hwm),
+    take part.  The fold runs per listener over one narrow row per page, with
+    the item times alone; page texts and names meet their mark by page.
+    ``page_no`` is the page's place among those of this load.
     """
-    tails = log_tail_marks(batches).select("user_id", F.unix_micros("hwm").alias("start_micros"))
+    starts = tails.select("user_id", F.unix_micros("hwm").alias("start_micros"))
     pages = valid_pages(raw_pages).dropDuplicates(["page_id"])
     times = F.transform(F.filter(item_times(F.col("items")), lambda t: t.isNotNull()), F.unix_micros)
-    narrow = pages.select("user_id", "page_id", "polled_at", times.alias("times")).join(tails, "user_id")
+    narrow = pages.select("user_id", "page_id", "polled_at", times.alias("times")).join(starts, "user_id")
     marks = narrow.groupBy("user_id").applyInPandas(log_fold(), LOG_MARK_SCHEMA)
-    marks = marks.select("user_id", "page_id", F.timestamp_micros("mark_micros").alias("mark"))
-    kept = kept_items(pages.join(marks, ["user_id", "page_id"]))
-    return kept.select("user_id", "page_id", F.col("seq").alias("row_index"), "song_name", "artist_name", "played_at")
+    marks = marks.select("user_id", "page_id", "page_no", F.timestamp_micros("mark_micros").alias("mark"))
+    marked = pages.join(marks, ["user_id", "page_id"])
+    items = with_play_time(flatten(marked, carry=("user_id", "page_id", "page_no", "mark")))
+    kept = items.where(M.passes(F.col("play_time"), F.col("mark")))
+    return kept.select(
+        "user_id", "page_id", "page_no", F.col("seq").alias("row_index"), "song_name", "artist_name", "played_at"
+    )
 
 
-def ingest_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Append new page items to each listener's CSV log, one headerless chunk per page."""
-    raw = landed_pages(spark, tables_dir)
-    records = csv_log_items(raw, tables.csv_batches(spark, tables_dir))
-    root = fresh_dir(spark, "csv_log")
-    chunks = records.withColumn("batch_id", F.col("page_id"))
-    csv_store.append_chunks(chunks, root, order="row_index")
-    back = csv_store.read_records(spark, root)
+def csv_log_items(raw_pages: DataFrame, batches: DataFrame) -> DataFrame:
+    """New records for every listener's CSV log from the landed pages."""
+    return new_log_records(raw_pages, log_tail_marks(batches)).drop("page_no")
+
+
+def ingest_csv(spark: SparkSession, tables_dir: str, store: str | None = None, name: str | None = None) -> DataFrame:
+    """Append new page items to each listener's CSV log, one headerless chunk per page.
+
+    ``store`` names the table of chunks that extends the stored logs.  It keeps
+    the time of every log's last record, so a later load parses no older
+    record and loading the same pages again appends nothing.  Without ``store``
+    a new table is made.  A stored ``name`` is not loaded again.  Returns the
+    records of this load, read back from their chunks.
+    """
+    table = play_tables.log_table(store or fresh_dir(spark, "csv_log"))
+    chunks = table.stored_as(spark, name)
+    if chunks is None:
+        raw = landed_pages(spark, tables_dir)
+        state = table.current_state(spark, lambda: log_tail_marks(tables.csv_batches(spark, tables_dir)))
+        records = new_log_records(raw, state.read(spark, keys=raw)).withColumn("batch_id", F.col("page_id"))
+        # Chunks follow the pages in the order of their writing times, a microsecond apart.
+        now = F.lit(dt.datetime.now(dt.timezone.utc).isoformat()).cast("timestamp")
+        written = F.timestamp_micros(F.unix_micros(now) + F.col("page_no"))
+        chunks = checkpointed(csv_store.chunk_bodies(records.withColumn("written_at", written), "row_index"))
+        table.append(chunks, name)
+    back = csv_log.headerless_records(chunks)
     return back.select(
         "user_id",
         F.col("batch_id").alias("page_id"),

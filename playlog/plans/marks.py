@@ -1,54 +1,31 @@
-"""A small per-listener mark table, kept up to date after each load.
+"""A small per-listener mark table, kept up to date by every load.
 
 Computing marks from the whole history means scanning it on every load.  The
 mark table holds one row per listener -- newest stored play and number of
-stored rows -- so later loads read only that.  A refresh writes one small row
-for each listener with new plays and leaves all others as they are.
+stored rows -- so later loads read only that.  A load writes one small row for
+each listener with new plays and leaves all others as they are.  Updates are
+numbered by their load: repeating one changes nothing, and one that a crash
+cut off is made up by the next load.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from playlog.operators.plays import with_play_time
-from playlog.plans.ingest import INGEST_PLAYS_SQL, landed_pages, ingest
+from playlog.plans.ingest import INGEST_PLAYS_SQL, ingest_plays
 from playlog.plans.sql import play_time
 from playlog.session import fresh_dir
-from playlog.sources import tables
-from playlog.sources.keyed_table import KeyedTable
+from playlog.sources.play_tables import history_table
 
 
-def _merge(column: str) -> Column:
-    """Row counts of all updates add up; the newest play is the greatest."""
-    return F.sum(column).cast("bigint") if column == "n_plays" else F.max(column)
+def refresh_listener_marks(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """Load the landed pages into the history table ``store`` and return the marks kept with it.
 
-
-def mark_table(path: str) -> KeyedTable:
-    return KeyedTable(path, ["user_id"], "user_id bigint, hwm timestamp, n_plays bigint", merge=_merge)
-
-
-def mark_rows(rows: DataFrame) -> DataFrame:
-    """(user_id, hwm, n_plays) of stored rows that carry ``play_time``."""
-    return rows.groupBy("user_id").agg(F.max("play_time").alias("hwm"), F.count(F.lit(1)).alias("n_plays"))
-
-
-def refresh_marks(table: KeyedTable, appended: DataFrame) -> None:
-    """Fold newly stored rows into the mark table."""
-    table.update(mark_rows(appended), table.next_version(appended.sparkSession))
-
-
-def refresh_listener_marks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Build the mark table from the stored history, load the landed pages against it, then refresh it.
-
-    The load reads its marks from the mark table, not from the history.
+    Without ``store`` a new table is made.
     """
-    history = tables.play_history(spark, tables_dir)
-    marks = mark_table(fresh_dir(spark, "marks"))
-    refresh_marks(marks, with_play_time(history.select("user_id", "played_at")))
-    appended = ingest(spark, landed_pages(spark, tables_dir), None, fresh_dir(spark, "history"), marks=marks.read(spark))
-    refresh_marks(marks, appended)
-    return marks.read(spark)
+    store = store or fresh_dir(spark, "history")
+    ingest_plays(spark, tables_dir, store)
+    return history_table(store).state.read(spark)
 
 
 REFRESH_LISTENER_MARKS_SQL = f"""WITH appended AS ({INGEST_PLAYS_SQL}),

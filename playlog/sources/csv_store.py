@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playlog.functions.times import parse_play_time
 from playlog.session import use_utc
 from playlog.sources.csv_log import headerless_records, record_line
 from playlog.sources.history_store import read_back
@@ -20,16 +21,23 @@ CHUNK_SCHEMA = "batch_id bigint, user_id bigint, written_at timestamp, body stri
 
 
 def chunk_bodies(records: DataFrame, order: str) -> DataFrame:
-    """One row (batch_id, user_id, body) per chunk, its records in the order of column ``order``.
+    """One row (batch_id, user_id, written_at, body, last_time) per chunk, its records in the order of column ``order``.
+
+    ``written_at`` is now unless the records carry it; ``last_time`` is the parsed time of the last record.
 
     A chunk is gathered whole, as it is one value of the log; batches are as
     large as one append, not as a log.
     """
     line = record_line(*[F.col(c) for c in ("row_index", "song_name", "artist_name", "played_at")])
-    lines = records.select("batch_id", "user_id", F.struct(F.col(order).alias("at"), line.alias("line")).alias("record"))
-    chunks = lines.groupBy("batch_id", "user_id").agg(F.array_sort(F.collect_list("record")).alias("records"))
+    written = F.col("written_at") if "written_at" in records.columns else F.current_timestamp()
+    record = F.struct(F.col(order).alias("at"), line.alias("line"), F.col("played_at").alias("time"))
+    lines = records.select("batch_id", "user_id", written.alias("written_at"), record.alias("record"))
+    chunks = lines.groupBy("batch_id", "user_id").agg(
+        F.max("written_at").alias("written_at"), F.array_sort(F.collect_list("record")).alias("records")
+    )
     body = F.concat(F.array_join(F.col("records.line"), "\n"), F.lit("\n"))
-    return chunks.select("batch_id", "user_id", body.alias("body"))
+    last = parse_play_time(F.element_at("records.time", -1))
+    return chunks.select("batch_id", "user_id", "written_at", body.alias("body"), last.alias("last_time"))
 
 
 def append_chunks(records: DataFrame, path: str, order: str) -> None:
@@ -38,8 +46,7 @@ def append_chunks(records: DataFrame, path: str, order: str) -> None:
     ``records`` needs user_id, batch_id, the four log fields and the column
     named by ``order`` that fixes the record order inside a chunk.
     """
-    chunks = chunk_bodies(records, order).withColumn("written_at", F.current_timestamp())
-    chunks.select("batch_id", "user_id", "written_at", "body").write.mode("append").parquet(path)
+    chunk_bodies(records, order).drop("last_time").write.mode("append").parquet(path)
 
 
 def read_chunks(spark: SparkSession, path: str) -> DataFrame:
