@@ -31,8 +31,8 @@ def repeated_texts(items: Column) -> Column:
     return F.size(F.array_distinct(repeated))
 
 
-def page_checks(pages: DataFrame) -> DataFrame:
-    """Per valid page: n_items, repeated_keys, bad_times and the outcome ``valid``."""
+def page_checks(pages: DataFrame, *carry: str) -> DataFrame:
+    """Per page: n_items, repeated_keys, bad_times and the outcome ``valid``, with the columns to ``carry``."""
     n = F.size("items").cast("bigint")
     rep = repeated_texts(F.col("items")).cast("bigint")
     bad = count_bad_times(F.col("items")).cast("bigint")
@@ -43,9 +43,21 @@ def page_checks(pages: DataFrame) -> DataFrame:
         rep.alias("repeated_keys"),
         bad.alias("bad_times"),
         ((n > 0) & (rep == 0) & (bad == 0)).alias("valid"),
+        *carry,
     )
 
 
+def failed_checks() -> Column:
+    """The reasons for which a row of :func:`page_checks` with ``valid_json`` is rejected."""
+    reasons = {
+        "invalid_json": ~F.col("valid_json"),
+        "no_items": F.col("n_items") == 0,
+        "repeated_times": F.col("repeated_keys") > 0,
+        "bad_times": F.col("bad_times") > 0,
+    }
+    return F.concat_ws(", ", *[F.when(failed, F.lit(name)) for name, failed in reasons.items()])
+
+
 def not_empty(pages: DataFrame) -> DataFrame:
     """Per valid page: n_rows (items) and ok = n_rows > 0."""
     n = F.size("items").cast("bigint")

@@ -20,9 +20,9 @@ from playlog.operators.flatten import flatten, item_times
 from playlog.operators.plays import with_play_time
 from playlog.plans import defaults as D
 from playlog.plans.report import write_table
-from playlog.session import fresh_dir
+from playlog.session import checkpointed, fresh_dir
 from playlog.sources import tables
-from playlog.sources.pages import distinct_pages, invalid_pages, valid_pages
+from playlog.sources.pages import distinct_pages, parse_pages, valid_pages
 
 FLAT = ("user_id", "page_id", "seq", "song_name", "artist_name", "played_at")
 
@@ -39,17 +39,17 @@ def scan_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every landed page with valid JSON and its items under the declared schema.
 
     Repeated page rows stay repeated; pages that are not valid JSON go to a
-    quarantine table.
+    quarantine table.  Both come from one parse.
     """
-    raw = _pages(spark, tables_dir)
-    quarantine_pages(raw)
-    return valid_pages(raw).select("page_id", "user_id", "polled_at", "items")
+    parsed = checkpointed(parse_pages(_pages(spark, tables_dir)))
+    quarantine_pages(parsed.where(~F.col("valid_json")).withColumn("reason", F.lit("invalid_json")))
+    return parsed.where("valid_json").select("page_id", "user_id", "polled_at", "items")
 
 
-def quarantine_pages(raw: DataFrame) -> DataFrame:
-    """Write the pages that are not valid JSON to a new quarantine table, once each, and return it."""
-    bad = distinct_pages(invalid_pages(raw)).withColumn("reason", F.lit("invalid_json"))
-    return write_table(bad, fresh_dir(raw.sparkSession, "quarantine_pages"))
+def quarantine_pages(bad: DataFrame) -> DataFrame:
+    """Write rejected pages with their ``reason`` to a new quarantine table, once each, and return it."""
+    rows = distinct_pages(bad.select("page_id", "user_id", "reason"))
+    return write_table(rows, fresh_dir(bad.sparkSession, "quarantine_pages"))
 
 
 def flatten_plays(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -116,11 +116,13 @@ def check_not_empty(spark: SparkSession, tables_dir: str) -> DataFrame:
 def validate_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per distinct valid page: item count, repeated time texts, unreadable times and the outcome.
 
-    Pages that are not valid JSON go to a quarantine table.
+    Every page that fails a check, or is not valid JSON, goes to a quarantine
+    table with the reasons.
     """
-    raw = _pages(spark, tables_dir)
-    quarantine_pages(raw)
-    return distinct_pages(quality.page_checks(valid_pages(raw)))
+    checks = quality.page_checks(parse_pages(_pages(spark, tables_dir)), "valid_json")
+    checks = checkpointed(distinct_pages(checks))
+    quarantine_pages(checks.where(~F.col("valid_json") | ~F.col("valid")).withColumn("reason", quality.failed_checks()))
+    return checks.where("valid_json").drop("valid_json")
 
 
 def quarantine_bad_items(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -146,19 +148,20 @@ def plays_for_day(spark: SparkSession, tables_dir: str, day: dt.date = D.DAY) ->
 def poll_gaps(spark: SparkSession, tables_dir: str, full_page: int = D.FULL_PAGE) -> DataFrame:
     """Full pages that do not reach back to the listener's previous page, so plays may be missing.
 
-    One window over a listener's pages (bounded by the poll schedule) pairs
-    each page with the previous one.
+    Only the times at both ends of a page are shuffled, not its items.  One
+    window over a listener's pages (bounded by the poll schedule) pairs each
+    page with the previous one.
     """
-    pages = _unique_pages(spark, tables_dir)
     times = item_times(F.col("items"))
-    spans = pages.select(
+    spans = valid_pages(_pages(spark, tables_dir)).select(
         "user_id",
         "page_id",
         "polled_at",
         F.size("items").alias("n_items"),
         F.array_min(times).alias("first_time"),
         F.array_max(times).alias("last_time"),
-    ).where(F.col("last_time").isNotNull())
+    )
+    spans = distinct_pages(spans.where(F.col("last_time").isNotNull()))
     w = Window.partitionBy("user_id").orderBy("polled_at", "page_id")
     paired = spans.select(
         "*",

@@ -35,28 +35,27 @@ ITEM_TYPE = T.StructType(
 )
 ITEMS_TYPE = T.ArrayType(ITEM_TYPE)
 
-PAGE_JSON_SCHEMA = T.StructType([T.StructField("items", ITEMS_TYPE)])
-
 
 def parse_pages(raw: DataFrame, body: str = "body") -> DataFrame:
-    """Parse page bodies with the declared schema.
+    """Parse page bodies with the declared schema, each once.
 
     Adds ``items`` (an empty array when the document has none) and
     ``valid_json`` and drops the body text.  A field of an unexpected type reads
-    as null and costs no other field; only text that is not JSON is invalid.  Rows are neither removed nor
+    as null and costs no other field, a repeated key counts with its last value;
+    only text that is not JSON is invalid.  Rows are neither removed nor
     deduplicated here.
     """
-    keep = [c for c in raw.columns if c != body]
-    # The parser stops after one value; in brackets, anything that follows it shows.
-    value = F.try_parse_json(F.concat(F.lit("["), F.col(body), F.lit("]")))
-    first, second = (F.try_variant_get(value, f"$[{k}]", "variant") for k in (0, 1))
-    whole = F.struct(
-        (first.isNotNull() & second.isNull()).alias("valid"), F.from_json(F.col(body), PAGE_JSON_SCHEMA).alias("page")
-    )
-    parsed = with_once(raw, "_doc", whole).select(*keep, "_doc")
-    valid = F.col("_doc.valid")
-    items = F.when(valid, F.coalesce(F.col("_doc.page.items"), F.array().cast(ITEMS_TYPE)))
-    return parsed.select(*keep, items.alias("items"), valid.alias("valid_json"))
+    raw.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    keep = [F.col(c) for c in raw.columns if c != body]
+    # The parser ignores what follows the first value.  Here that value is a list of the page and a
+    # hash of its text, so anything behind the page moves or hides the hash.
+    seal = F.xxhash64(body)
+    listed = F.try_parse_json(F.concat(F.lit("["), F.col(body), F.lit(","), seal.cast("string"), F.lit("]")))
+    parsed = with_once(raw.withColumn("_seal", seal), "_list", listed)
+    valid = F.coalesce(F.try_variant_get("_list", "$[1]", "bigint") == F.col("_seal"), F.lit(False))
+    items = F.coalesce(F.try_variant_get("_list", "$[0].items", ITEMS_TYPE.simpleString()), F.array().cast(ITEMS_TYPE))
+    page = F.struct(F.when(valid, items).alias("items"), valid.alias("valid_json"))
+    return with_once(parsed.select(*keep, "_list", "_seal"), "_page", page).select(*keep, "_page.*")
 
 
 def valid_pages(raw: DataFrame) -> DataFrame:
@@ -64,11 +63,6 @@ def valid_pages(raw: DataFrame) -> DataFrame:
     return parse_pages(raw).where("valid_json").drop("valid_json")
 
 
-def invalid_pages(raw: DataFrame) -> DataFrame:
-    """Pages whose body is not valid JSON (rows as landed, body dropped)."""
-    return parse_pages(raw).where(~F.col("valid_json")).drop("valid_json", "items")
-
-
 def distinct_pages(pages: DataFrame) -> DataFrame:
     """One row per page_id; a page delivered twice lands as identical rows."""
     return pages.dropDuplicates(["page_id"])

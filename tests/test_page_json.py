@@ -9,6 +9,10 @@ BODIES = {
     "123": (True, 0),
     '{"items":[{"pl': (False, None),
     "": (False, None),
+    '{"items":[],"a":1,"a":2}': (True, 0),
+    '{"items":[]}],[': (False, None),
+    '{"items":[]},{"items":[]}': (False, None),
+    '{"items":[]},5]': (False, None),
     '{"items":[{"played_at":"x","track":{"name":"n","artists":{"name":"o"}}},{"played_at":"y"}]}': (True, 2),
 }
 

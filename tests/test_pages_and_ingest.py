@@ -17,7 +17,7 @@ from fixtures import (
 from playlog.operators.quality import ValidationError, quarantine, validate
 from playlog.plans import ingest, pages
 from playlog.sources import jdbc
-from playlog.sources.pages import valid_pages
+from playlog.sources.pages import ITEMS_TYPE, valid_pages
 
 POLL = dt.datetime(2024, 1, 24, 12, 0, 0)
 
@@ -126,12 +126,37 @@ def test_degenerate_pages(spark, tmp_path):
     assert outcomes == {1: False, 3: True, 4: False, 5: False}
 
 
+def test_every_rejected_page_is_set_aside_with_its_reasons(spark, tmp_path, monkeypatch):
+    # Made-up pages: truncated, empty, and one with a repeated and an unreadable time.
+    twice = item("2024-01-24T10:00:00Z", "S", [])
+    rows = [
+        page_row(1, 1, POLL, "{broken"), page_row(1, 1, POLL, "{broken"), page_row(2, 1, POLL, {"items": []}),
+        page_row(3, 1, POLL, {"items": [twice, twice, item("junk", "T", [])]}), page_row(4, 1, POLL, {"items": [twice]}),
+    ]
+    folder = write_tables(spark, str(tmp_path), play_pages=_pages_df(spark, rows))
+    written = []
+    monkeypatch.setattr(pages, "write_table", lambda df, path: written.append({r.page_id: r.reason for r in df.collect()}))
+    assert {r.page_id for r in pages.scan_pages(spark, folder).collect()} == {2, 3, 4}
+    assert {r.page_id for r in pages.validate_batch(spark, folder).collect()} == {2, 3, 4}
+    assert written == [
+        {1: "invalid_json"}, {1: "invalid_json", 2: "no_items", 3: "repeated_times, bad_times"},
+    ]
+
+
+def test_scanned_pages_keep_repeats_and_the_declared_shape(spark, edge_dir, tmp_path):
+    row = page_row(10, 1, POLL, EDGE_PAGE)
+    folder = write_tables(spark, str(tmp_path / "twice"), play_pages=_pages_df(spark, [row, row]))
+    found = pages.scan_pages(spark, folder)
+    assert found.schema["items"].dataType == ITEMS_TYPE
+    assert [[i.track.name for i in r["items"]] for r in found.collect()] == [["D", "D", "C", "B", "A"]] * 2
+
+
 def test_valid_pages_parse_json_once(spark, capsys):
     raw = _pages_df(spark, [page_row(1, 1, POLL, EDGE_PAGE)])
     valid_pages(raw).where(F.size("items") > 0).explain("extended")
     plan = capsys.readouterr().out
     optimized = plan.split("== Optimized Logical Plan ==")[1].split("== Physical Plan ==")[0]
-    assert optimized.count("from_json") == 1
+    assert optimized.count("parse_json") + optimized.count("parseJson") == 1
 
 
 def test_validate_batch_outcomes(spark):
