@@ -45,6 +45,15 @@ def clustered_for_write(df: DataFrame) -> DataFrame:
     return df.hint("rebalance", "play_date").sortWithinPartitions("play_date", "user_id")
 
 
+def few_files_per_date(df: DataFrame, files: int) -> DataFrame:
+    """Deal the rows of a micro-batch so that a partitioned write adds at most ``files`` files to each date.
+
+    Micro-batches run without adaptive execution, so the split of a large
+    date is fixed here; pages are dealt by their id.
+    """
+    return df.repartition("play_date", F.pmod(F.hash("page_id"), F.lit(files)))
+
+
 def append(df: DataFrame, path: str) -> None:
     """Append rows to the history table at ``path``, partitioned by ``play_date``."""
     clustered_for_write(df).write.mode("append").partitionBy("play_date").parquet(path)
@@ -79,7 +88,7 @@ def read_if_written(spark: SparkSession, path: str) -> DataFrame | None:
         return spark.read.parquet(path)
     except AnalysisException as error:
         # A partitioned write of no rows leaves a folder without any schema.
-        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+        if error.getCondition() == "PATH_NOT_FOUND" or "infer schema" in str(error):
             return None
         raise
 

@@ -30,9 +30,12 @@ from playlog.session import fresh_dir
 from playlog.sources import history_store, tables
 from playlog.sources.keyed_table import KeyedTable
 from playlog.sources.pages import valid_pages
+from playlog.sources.play_tables import BUCKETS
 from playlog.streaming.sources import run_to_end, table_stream
 
 PLAY_KEY = ["user_id", "song_name", "artist_name", "play_time"]
+# Files that one micro-batch may add to the folder of a date.
+FILES_PER_DATE = 8
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 
@@ -73,12 +76,15 @@ def start_quarantine(pages: DataFrame, path: str, checkpoint: str, writer_opts=_
     return writer_opts(bad.writeStream.format("parquet").outputMode("append"), checkpoint).start(path)
 
 
-def start_ingest(pages: DataFrame, history: str, checkpoint: str, writer_opts=_available_now) -> StreamingQuery:
+def start_ingest(
+    pages: DataFrame, history: str, checkpoint: str, writer_opts=_available_now, files: int = FILES_PER_DATE
+) -> StreamingQuery:
     """Append every page's items to a history folder partitioned by play_date, with no mark.
 
     The file sink's commit log makes the output exactly-once across restarts.
+    A micro-batch adds at most ``files`` files to a date.
     """
-    rows = page_items(pages)
+    rows = history_store.few_files_per_date(page_items(pages), files)
     writer = rows.writeStream.format("parquet").outputMode("append").partitionBy("play_date")
     return writer_opts(writer, checkpoint).start(history)
 
@@ -98,17 +104,15 @@ class AfterMarkBatch:
 
     Sink layout below ``root``::
 
-        base_marks/             marks of the starting history, written once
-        marks/batch_id=N/       newest appended play per listener of batch N
-        snapshots/batch_id=N/   all marks before batch N, every SNAPSHOT_EVERY batches
+        marks/                  newest stored play per listener, one update for each batch
         history/batch_id=N/     appended rows of batch N, by play_date
         quarantine/batch_id=N/  unreadable pages and items of batch N
 
-    Batch N compares its pages with the marks of everything stored before
-    it -- the latest snapshot before N (or the base marks) and the deltas of
-    the batches since -- and overwrites its own folders, so a replayed batch
-    after a failure or restart gives exactly the same rows and never doubles
-    them.  Snapshots keep the number of delta folders a batch reads bounded.
+    Batch N compares its pages with the marks of everything stored before it
+    and overwrites its own folders, so a replayed batch after a failure or
+    restart gives exactly the same rows and never doubles them.  Marks are kept
+    in buckets of listeners and a batch reads only those of its own listeners;
+    all marks are merged every SNAPSHOT_EVERY batches.
     """
 
     SNAPSHOT_EVERY = 100
@@ -117,44 +121,29 @@ class AfterMarkBatch:
         self.base_history = base_history
         self.root = root
 
-    def base_marks(self, spark: SparkSession) -> DataFrame:
-        path = f"{self.root}/base_marks"
-        found = history_store.read_if_written(spark, path)
-        if found is None:
-            history_marks(self.base_history).write.mode("overwrite").parquet(path)
-            found = spark.read.parquet(path)
-        return found
-
-    def marks_before(self, spark: SparkSession, batch_id: int) -> DataFrame:
-        """Newest stored play per listener before ``batch_id``."""
-        schema = "user_id bigint, hwm timestamp, batch_id bigint"
-        snapshots = _read_or_empty(spark, f"{self.root}/snapshots", schema).where(F.col("batch_id") < batch_id)
-        latest = snapshots.agg(F.max("batch_id")).first()[0]
-        if latest is None:
-            start, since = self.base_marks(spark), -1
-        else:
-            start, since = snapshots.where(F.col("batch_id") == latest).select("user_id", "hwm"), latest
-        deltas = _read_or_empty(spark, f"{self.root}/marks", schema)
-        deltas = deltas.where((F.col("batch_id") >= since) & (F.col("batch_id") < batch_id)).select("user_id", "hwm")
-        return start.unionByName(deltas).groupBy("user_id").agg(F.max("hwm").alias("hwm"))
+    def marks(self) -> KeyedTable:
+        schema = "user_id bigint, hwm timestamp"
+        return KeyedTable(
+            f"{self.root}/marks", ["user_id"], schema, merge=F.max, generation=self.SNAPSHOT_EVERY, buckets=BUCKETS
+        )
 
     def __call__(self, pages: DataFrame, batch_id: int) -> None:
-        spark = pages.sparkSession
-        marks = self.marks_before(spark, batch_id)
-        if batch_id > 0 and batch_id % self.SNAPSHOT_EVERY == 0:
-            marks.write.mode("overwrite").parquet(f"{self.root}/snapshots/batch_id={batch_id}")
-            marks = spark.read.parquet(f"{self.root}/snapshots/batch_id={batch_id}")
+        spark, marks = pages.sparkSession, self.marks()
+        if not marks.has_begun(spark):
+            marks.begin(history_marks(self.base_history))
         batch_dir = f"{self.root}/history/batch_id={batch_id}"
         parsed = parsed_once(pages)
         try:
             valid = parsed.where("valid_json").drop("valid_json")
-            new_page_items(valid, marks, order="landed_at").write.mode("overwrite").partitionBy("play_date").parquet(batch_dir)
+            rows = new_page_items(valid, marks.read(spark, before=batch_id, keys=pages), order="landed_at")
+            rows = history_store.few_files_per_date(rows, FILES_PER_DATE)
+            rows.write.mode("overwrite").partitionBy("play_date").parquet(batch_dir)
             quarantine_parsed(parsed).write.mode("overwrite").parquet(f"{self.root}/quarantine/batch_id={batch_id}")
         finally:
             parsed.unpersist()
         appended = history_store.read_if_written(spark, batch_dir)
         if appended is not None:
-            high_water_mark(appended).write.mode("overwrite").parquet(f"{self.root}/marks/batch_id={batch_id}")
+            marks.update(high_water_mark(appended), batch_id)
 
 
 def start_ingest_after_mark(
@@ -221,7 +210,42 @@ def stream_weekly_song_counts(spark: SparkSession, tables_dir: str, as_of: dt.da
 
 
 def hourly_listener_counts(path: str) -> KeyedTable:
-    return KeyedTable(path, ["window_start", "user_id"], "window_start timestamp, user_id bigint, plays bigint")
+    schema = "window_start timestamp, user_id bigint, plays bigint"
+    return KeyedTable(path, ["window_start", "user_id"], schema, merge=lambda plays: F.sum(plays).cast("bigint"))
+
+
+class HourlyBatch:
+    """The micro-batch step that counts plays not seen before per (hour of play time, listener).
+
+    Plays are kept in a table by play date, so the query itself has no state
+    and late plays, however late, still count in their hour.  A batch reads the
+    dates of its own plays only.  It overwrites its own folder and its own
+    update of the counts, so a replayed batch counts nothing twice.
+    """
+
+    def __init__(self, table: KeyedTable):
+        self.table, self.seen = table, f"{table.path}/_plays"
+
+    def __call__(self, history: DataFrame, batch_id: int) -> None:
+        spark = history.sparkSession
+        plays = with_play_time(history).where(F.col("play_time").isNotNull()).select(*PLAY_KEY).distinct()
+        plays = plays.withColumn("play_date", tf.utc_date("play_time")).persist()
+        try:
+            dates = [r.play_date for r in plays.select("play_date").distinct().collect()]
+            earlier = _read_or_empty(spark, self.seen, SEEN_SCHEMA)
+            earlier = earlier.where((F.col("batch_id") < batch_id) & F.col("play_date").isin(dates)).select(*PLAY_KEY)
+            same = [plays[c].eqNullSafe(earlier[c]) for c in PLAY_KEY]
+            folder = f"{self.seen}/batch_id={batch_id}"
+            new = plays.join(earlier, same, "left_anti").repartition("play_date", F.pmod(F.hash("user_id", "play_time"), F.lit(FILES_PER_DATE)))
+            new.write.mode("overwrite").partitionBy("play_date").parquet(folder)
+        finally:
+            plays.unpersist()
+        stored = _read_or_empty(spark, folder, SEEN_SCHEMA)
+        per_hour = stored.groupBy(F.date_trunc("hour", "play_time").alias("window_start"), "user_id")
+        self.table.update(per_hour.agg(F.count(F.lit(1)).alias("plays")), batch_id)
+
+
+SEEN_SCHEMA = "user_id bigint, song_name string, artist_name string, play_time timestamp, batch_id int, play_date date"
 
 
 def start_hourly_listener_counts(
@@ -229,17 +253,10 @@ def start_hourly_listener_counts(
 ) -> StreamingQuery:
     """Keep plays per (hour of play time, listener) in a keyed table.
 
-    Late plays, however late, still count in their hour, so the distinct-play
-    state is never evicted; it is kept in RocksDB.  The hourly totals and
-    listener counts are a cheap roll-up of this table (see
-    :func:`hourly_totals`).
+    The hourly totals and listener counts are a cheap roll-up of this table
+    (see :func:`hourly_totals`).
     """
-    use_disk_state(history.sparkSession)
-    plays = with_play_time(history).where(F.col("play_time").isNotNull()).select(*PLAY_KEY).dropDuplicates(PLAY_KEY)
-    per_hour = plays.groupBy(F.date_trunc("hour", "play_time").alias("window_start"), "user_id").agg(
-        F.count(F.lit(1)).alias("plays")
-    )
-    return _start_updates(per_hour, table, checkpoint, writer_opts)
+    return writer_opts(history.writeStream.foreachBatch(HourlyBatch(table)), checkpoint).start()
 
 
 def hourly_totals(per_listener_hour: DataFrame) -> DataFrame:

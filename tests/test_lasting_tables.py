@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from fixtures import CSV_SCHEMA, HISTORY_SCHEMA, PAGES_SCHEMA, WAREHOUSE_SCHEMA, history_rows, item, page_row, write_tables
 from playlog.plans import ingest, marks
-from playlog.sources import csv_log, play_tables
+from playlog.sources import csv_log, history_store, play_tables
 from playlog.sources.keyed_table import KeyedTable
 
 DAY = dt.datetime(2024, 2, 1)
@@ -136,3 +136,12 @@ def test_only_buckets_of_the_wanted_keys_are_read(spark, tmp_path):
     assert "PartitionFilters: [isnotnull(bucket" in plan or "PartitionFilters: [(bucket" in plan or "PartitionFilters: [bucket" in plan
     assert table.read(spark, before=0).where("user_id = 5").first().n == 1
     assert table.read(spark).count() == 1000
+
+
+def test_a_damaged_table_is_not_taken_for_an_empty_one(spark, tmp_path):
+    assert history_store.read_if_written(spark, str(tmp_path / "none")) is None
+    (tmp_path / "damaged").mkdir()
+    assert history_store.read_if_written(spark, str(tmp_path / "damaged")) is None
+    (tmp_path / "damaged" / "part-0.parquet").write_bytes(b"made-up damage")
+    with pytest.raises(Exception, match="FAILED_READ_FILE|CANNOT_READ_FILE_FOOTER|not a Parquet"):
+        history_store.read_if_written(spark, str(tmp_path / "damaged"))

@@ -90,6 +90,35 @@ def test_stream_ingest_keeps_every_item(spark, small, tmp_path):
     assert streamed.count() == jobs.page_items(raw).count()
 
 
+def test_batches_add_few_files_to_a_date(spark, small, tmp_path):
+    raw = tables.play_pages(spark, small)
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "history")
+    schema = _split(raw.repartition(8), landing, 2, "landed_at")
+    run_to_end(jobs.start_ingest(_stream(spark, landing, schema), out, str(tmp_path / "ck"), files=2))
+    step = jobs.AfterMarkBatch(spark.createDataFrame([], HISTORY_SCHEMA), str(tmp_path / "sink"))
+    step(raw.repartition(8), 0)
+    for folder, most in ((out, 2 * 2), (str(tmp_path / "sink/history/batch_id=0"), jobs.FILES_PER_DATE)):
+        dates = [d for d in os.listdir(folder) if d.startswith("play_date=")]
+        files = [sum(f.endswith(".parquet") for f in os.listdir(os.path.join(folder, d))) for d in dates]
+        assert dates and max(files) <= most
+
+
+def test_hourly_counts_hold_no_state_and_ignore_repeats(spark, small, tmp_path):
+    rows = tables.play_history(spark, small)
+    landing = str(tmp_path / "landing")
+    schema = _split(rows.unionByName(rows), landing, 4, "loaded_at")
+    table, ck = jobs.hourly_listener_counts(str(tmp_path / "hours")), str(tmp_path / "ck")
+    query = jobs.start_hourly_listener_counts(_stream(spark, landing, schema), table, ck)
+    run_to_end(query)
+    assert all(not progress.stateOperators for progress in query.recentProgress)
+    jobs.HourlyBatch(table)(rows, 3)  # a repeated last batch, and then one without news
+    jobs.HourlyBatch(table)(rows, 4)
+    plays = P.distinct_plays(rows).where("play_time is not null")
+    want = plays.groupBy(F.date_trunc("hour", "play_time").alias("window_start"), "user_id").agg(F.count("*").alias("plays"))
+    got = table.read(spark)
+    assert got.count() == want.count() and got.exceptAll(want).count() == 0
+
+
 def test_listener_marks_survive_restart_and_never_regress(spark, small, tmp_path):
     rows = tables.play_history(spark, small)
     landing = str(tmp_path / "landing")
