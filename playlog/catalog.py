@@ -7,7 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from playlog.plans import (
-    approx, charts, consolidate, cycle, erasure, history, ingest, logs, marks, minutes, pages, recap, report, warehouse,
+    approx, charts, consolidate, cycle, enrich, erasure, history, ingest, logs, marks, minutes, pages, recap, report,
+    retention, warehouse,
 )
 from playlog.streaming import jobs as streams
 
@@ -49,12 +50,16 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "weekly_artist_charts_every_week": charts.weekly_artist_charts_every_week,
     "listener_new_artists": charts.listener_new_artists,
     "weekly_listening_minutes": minutes.weekly_listening_minutes,
+    "listening_time_by_artist": minutes.listening_time_by_artist,
+    "skipped_songs": minutes.skipped_songs,
+    "listener_retention": retention.listener_retention,
     "format_report_lines": report.format_report_lines,
     "weekly_report": report.weekly_report,
     "weekly_report_recipients": report.weekly_report_recipients,
     "report_delivery_audit": report.report_delivery_audit,
     "report_corrections": report.report_corrections,
     "ingest_and_report": cycle.ingest_and_report,
+    "erase_and_report": cycle.erase_and_report,
     "yearly_recap": recap.yearly_recap,
     # pages
     "scan_pages": pages.scan_pages,
@@ -93,6 +98,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "reconcile_history_warehouse": warehouse.reconcile_history_warehouse,
     "load_warehouse_from_history": warehouse.load_warehouse_from_history,
     "compact_history": warehouse.compact_history,
+    "enrich_history": enrich.enrich_history,
     "consolidate_history": consolidate.consolidate_history,
     "erase_deleted_listeners": erasure.erase_deleted_listeners,
     # estimates

@@ -36,8 +36,8 @@ ITEM_TYPE = T.StructType(
 ITEMS_TYPE = T.ArrayType(ITEM_TYPE)
 
 
-def parse_pages(raw: DataFrame, body: str = "body") -> DataFrame:
-    """Parse page bodies with the declared schema, each once.
+def parse_pages(raw: DataFrame, body: str = "body", items_type: str = ITEMS_TYPE.simpleString()) -> DataFrame:
+    """Parse page bodies with the declared schema of their items, each once.
 
     Adds ``items`` (an empty array when the document has none) and
     ``valid_json`` and drops the body text.  A field of an unexpected type reads
@@ -53,7 +53,7 @@ def parse_pages(raw: DataFrame, body: str = "body") -> DataFrame:
     listed = F.try_parse_json(F.concat(F.lit("["), F.col(body), F.lit(","), seal.cast("string"), F.lit("]")))
     parsed = with_once(raw.withColumn("_seal", seal), "_list", listed)
     valid = F.coalesce(F.try_variant_get("_list", "$[1]", "bigint") == F.col("_seal"), F.lit(False))
-    items = F.coalesce(F.try_variant_get("_list", "$[0].items", ITEMS_TYPE.simpleString()), F.array().cast(ITEMS_TYPE))
+    items = F.coalesce(F.try_variant_get("_list", "$[0].items", items_type), F.array().cast(items_type))
     page = F.struct(F.when(valid, items).alias("items"), valid.alias("valid_json"))
     return with_once(parsed.select(*keep, "_list", "_seal"), "_page", page).select(*keep, "_page.*")
 

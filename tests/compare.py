@@ -7,6 +7,7 @@ import math
 import os
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 PROJECT_TABLES = ("play_history", "play_pages", "warehouse_plays", "csv_batches", "timed_plays", "listeners")
@@ -24,6 +25,8 @@ def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
 def _norm(value):
     if value is None:
         return None
+    if isinstance(value, (list, np.ndarray)):
+        return str([_norm(v) for v in value])
     if isinstance(value, float):
         if math.isnan(value):
             return None

@@ -11,8 +11,8 @@ from fixtures import (
     CSV_SCHEMA, HISTORY_SCHEMA, LISTENERS_SCHEMA, LOADED, PAGES_SCHEMA, WAREHOUSE_SCHEMA, history_rows, item, page_row,
     write_tables,
 )
-from playlog.plans import consolidate, cycle, erasure, recap, report, warehouse
-from playlog.sources import versions
+from playlog.plans import consolidate, cycle, enrich, erasure, minutes, recap, report, retention, warehouse
+from playlog.sources import play_tables, versions
 
 TIMED_SCHEMA = HISTORY_SCHEMA.replace("played_at", "duration_ms bigint, played_at")
 NOON = "2024-02-27T12:00:00Z"
@@ -107,3 +107,62 @@ def test_typed_load_sets_unreadable_times_aside(spark, tmp_path):
     assert spark.read.parquet(str(tmp_path / "typed/readable=true")).count() == 2
     bad = spark.read.parquet(str(tmp_path / "typed/readable=false")).collect()
     assert sorted(r.played_at for r in bad) == ["", "junk"]
+
+
+def test_erased_listeners_stay_away_from_the_charts(spark, folder, tmp_path):
+    store = str(tmp_path / "kept")
+    first, second = (sorted(map(tuple, cycle.erase_and_report(spark, folder, store=store).collect())) for _ in range(2))
+    assert first == second == [("artists", 1, "Ana", 1), ("artists", 2, "Bo", 1), ("songs", 1, "A", 1), ("songs", 2, "B", 1)]
+    # Listener 1 deletes the profile; listener 2 is back with one.
+    back = spark.createDataFrame([(2, "Two", None, None, None, True, LOADED)], LISTENERS_SCHEMA)
+    later = write_tables(
+        spark, str(tmp_path / "later"), listeners=back,
+        play_pages=spark.createDataFrame([page_row(3, 2, LOADED, {"items": [item("2024-02-28T12:00:00Z", "C", ["Cy"])]})], PAGES_SCHEMA),
+    )
+    charts = sorted(map(tuple, cycle.erase_and_report(spark, later, store=store).collect()))
+    assert charts == [("artists", 1, "Cy", 1), ("songs", 1, "C", 1)]
+    assert {r.user_id for r in play_tables.history_table(f"{store}/version=1").read(spark).collect()} == {2}
+
+
+def test_skips_need_a_later_start_before_the_end(spark, tmp_path):
+    minute = 60_000
+    plays = [("a", 3 * minute, "23:58:00"), ("b", None, "23:59:00"), ("c", 5 * minute, "23:59:00"), ("d", minute, "23:59:30")]
+    rows = [(1, song, "Ana", ms, f"2024-02-01T{at}Z", LOADED) for song, ms, at in plays]
+    rows += [(1, "e", None, minute, "2024-02-02T00:00:30Z", LOADED), (2, "f", "Bo", minute, "2024-02-01T23:58:30Z", LOADED)]
+    tables_dir = write_tables(spark, str(tmp_path), timed_plays=spark.createDataFrame(rows + rows[:1], TIMED_SCHEMA))
+    found = {r.song_name: (r.plays, r.skips) for r in minutes.skipped_songs(spark, tables_dir).collect()}
+    assert found == {"a": (1, 1), "c": (1, 1), "d": (1, 0), "e": (1, 0), "f": (1, 0)}  # d ends just as e starts
+
+
+def test_listening_time_ranks_named_artists_first(spark, tmp_path):
+    rows = [(1, "x", artist, ms, f"2024-02-05T10:00:0{k}Z", LOADED) for k, (artist, ms) in enumerate([(None, 9), ("b", 5), ("a", 5), ("c", None)])]
+    tables_dir = write_tables(spark, str(tmp_path), timed_plays=spark.createDataFrame(rows, TIMED_SCHEMA))
+    found = minutes.listening_time_by_artist(spark, tables_dir).collect()
+    assert {(r.week_start, r.rank, r.artist_name) for r in found} == {
+        (dt.date(2024, 2, day), rank, name) for day in (5, 12) for rank, name in enumerate(["a", "b", "c", None], 1)
+    }
+
+
+def test_retention_counts_listeners_by_their_first_week(spark, tmp_path):
+    days = {1: ["2024-01-07", "2024-01-08", "2024-01-22"], 2: ["2024-01-01", "2024-01-07"], 3: ["2024-01-10", "2024-02-09"]}
+    rows = [row for user, found in days.items() for row in history_rows([("a", "b", f"{d}T23:59:59Z") for d in found], user)]
+    tables_dir = write_tables(spark, str(tmp_path), play_history=spark.createDataFrame(rows + rows, HISTORY_SCHEMA))
+    found = {tuple(r) for r in retention.listener_retention(spark, tables_dir).collect()}
+    first, second = dt.date(2024, 1, 1), dt.date(2024, 1, 8)
+    assert found == {(first, 0, 2, 2), (first, 1, 2, 1), (first, 3, 2, 1), (second, 0, 1, 1)}  # 9 February was after the load
+
+
+def test_details_come_from_the_page_polled_last(spark, tmp_path):
+    def track(track_id, **more):
+        return {"played_at": "x", "track": {"id": track_id, "name": "A", "artists": [{"name": "Ana"}, {"name": None}]} | more}
+
+    pages = [
+        page_row(2, 1, LOADED, {"items": [track("new", album={"name": "Z"}), track("second")]}),
+        page_row(1, 1, LOADED, {"items": [track("older", duration_ms=5)]}),
+    ]
+    tables_dir = write_tables(
+        spark, str(tmp_path), play_pages=spark.createDataFrame(pages, PAGES_SCHEMA),
+        play_history=spark.createDataFrame(history_rows([PLAY, ("A", None, NOON)]), HISTORY_SCHEMA),
+    )
+    found = {r.artist_name: tuple(r)[4:] for r in enrich.enrich_history(spark, tables_dir).collect()}
+    assert found == {"Ana": ("new", "Z", None, ["Ana", None]), None: (None, None, None, None)}
