@@ -15,10 +15,11 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 
-from playlog.llm.slice_ids import SliceIds, text_ids
+from playlog.llm.slice_ids import INNER_SPACE, LETTER, NUMBER, OTHER, SliceIds, text_ids
 from playlog.llm.text_arrays import ragged, slices
 
 LONG_SLICE = 64
@@ -138,9 +139,23 @@ def _worker_ranks(name: str) -> Ranks:
         return Ranks(file.read().splitlines())
 
 
+@cache
+def library_classes() -> np.ndarray:
+    """Letter, number, white space or other for every code point, as the patterns of tiktoken see it."""
+    points = np.concatenate((np.arange(0xD800), np.arange(0xE000, 0x110000)))  # all but surrogates
+    every = points.astype("<u4").tobytes().decode("utf-32-le")
+    single_bytes = {bytes([k]): k for k in range(256)}
+    table = np.full(0x110000, OTHER, np.uint8)
+    for pattern, kind in ((r"\p{L}", LETTER), (r"\p{N}", NUMBER), (r"\s", INNER_SPACE)):
+        matching = tiktoken.Encoding("class", pat_str=pattern, mergeable_ranks=single_bytes, special_tokens={})
+        found = bytes(matching.encode_ordinary(every)).decode()
+        table[np.frombuffer(found.encode("utf-32-le"), "<u4")] = kind
+    return table
+
+
 @cache
 def _worker_cache(name: str) -> SliceIds:
-    return SliceIds(_worker_ranks(name).encode)
+    return SliceIds(_worker_ranks(name).encode, library_classes())
 
 
 def _lists(values: np.ndarray, offsets: np.ndarray) -> pa.Array:

@@ -84,31 +84,40 @@ def likeness(one: np.ndarray, other: np.ndarray) -> float:
     return min(1.0, int(one["length"][where].sum()) / least)
 
 
+# Stands for a null id, which comes after all others.
+NO_ID = -(1 << 63)
+
+
 def with_next(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Documents dealt into runs of descending ids, each run followed by the first document of the next.
 
     Columns: part, follower (true for the document that only follows), id,
     text.  The last run is followed by the very first document.  Texts are
-    shuffled once; only the ids at which runs begin reach the driver.
+    shuffled once; only the ids at which runs begin reach the driver.  Ids must
+    be whole numbers.
     Documents of equal id are ordered by text, null ids come last.
     """
     spark = documents.sparkSession
     texts = documents.select(F.col(id_column).alias("id"), F.coalesce(text_column, F.lit("")).alias("text"))
     parts = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     shares = [k / parts for k in range(1, parts + 1)]
-    heads = texts.agg(F.percentile_approx("id", shares, 100 * parts)).first()[0] or [0]
-    heads = np.array(sorted(set(heads), reverse=True))
-
-    @F.pandas_udf("array<int>")
-    def runs_of(ids: pd.Series) -> pd.Series:
-        """The run of an id, and after it the earlier run that it follows, if any."""
-        values = ids.fillna(0).to_numpy(np.int64)
-        run = np.where(ids.isna(), len(heads) - 1, np.searchsorted(-heads, -values, "right") - 1)
-        head = ~ids.isna().to_numpy() & (heads[run] == values)
-        before = (run - 1) % len(heads)
-        return pd.Series([[a, b] if h else [a] for a, b, h in zip(run.tolist(), before.tolist(), head.tolist())])
-
-    placed = texts.select("id", "text", F.posexplode(runs_of("id")).alias("follower", "part"))
+    # Rounded percentiles part the ids well enough, but need not be ids themselves.
+    bounds = np.unique(np.array(texts.agg(F.percentile_approx("id", shares, 100 * parts)).first()[0] or [0], np.int64))
+
+    @F.pandas_udf("int")
+    def run_of(ids: pd.Series) -> pd.Series:
+        return pd.Series(len(bounds) - np.searchsorted(bounds, ids.to_numpy(), "right"), dtype=np.int32)
+
+    known = F.coalesce(F.col("id").cast("long"), F.lit(NO_ID).cast("long"))
+    dealt = texts.withColumn("run", run_of(known))
+    heads = dict(dealt.groupBy("run").agg(F.max(known)).orderBy("run").collect())
+    runs = spark.createDataFrame(
+        [(run, heads[run], before) for run, before in zip(heads, [*heads][-1:] + [*heads][:-1])], "run int, head long, before int"
+    )
+    # At most one narrow row for each run.
+    placed = dealt.join(F.broadcast(runs), "run").select(
+        "id", "text", F.posexplode(F.when(known == F.col("head"), F.array("run", "before")).otherwise(F.array("run"))).alias("follower", "part")
+    )
     placed = placed.select("part", (F.col("follower") == 1).alias("follower"), "id", "text")
     return placed.repartition(parts, "part").sortWithinPartitions("part", "follower", F.desc_nulls_last("id"), "text")
 

@@ -25,7 +25,7 @@ from playlog.llm.text_arrays import (
 SYMBOLS = b"#*$%&|<>"
 WINDOW = 5
 LEAST_WORDS, MOST_REPEATED = 10, 20
-SAMPLE_ROWS, LONGEST_SAMPLE_LINES = 4000, 200
+SAMPLE_ROWS, SAMPLE_LINES, SAMPLE_RUN = 4000, 200, 20
 EPOCHS, RATE, DECAY = 120, 0.5, 1e-3
 
 IS_SYMBOL = np.zeros(256, bool)
@@ -183,14 +183,16 @@ def fit(lines: Lines, labels: np.ndarray) -> Field:
 def learn(documents: DataFrame, labels: DataFrame) -> Field:
     """Fit the field on at most ``SAMPLE_ROWS`` labelled documents.
 
-    Without documents of both labels every line counts as content.
+    Of a document with many lines, ``SAMPLE_LINES`` take part, in runs from all
+    over it.  Without documents of both labels every line counts as content.
     """
 
     def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, offsets in slices(batches, "text"):
             _, lines = measure(data, offsets)
             for k in range(rows.num_rows):
-                own = lines.bins[lines.rows == k][:LONGEST_SAMPLE_LINES]
+                own = lines.bins[lines.rows == k]
+                own = own[samples.spread(len(own), SAMPLE_LINES, SAMPLE_RUN)]
                 yield pa.RecordBatch.from_pydict(
                     {"doc_id": rows.column(0).slice(k, 1).cast(pa.string()), "label": rows.column(2).slice(k, 1), "bins": [own.tobytes()]}
                 )

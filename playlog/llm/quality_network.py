@@ -26,7 +26,7 @@ from playlog.session import fresh_dir
 
 FORMS, SIZE, NONZERO, NEIGHBOURS = 4096, 64, 6, 2
 HIDDEN, EPOCHS, RATE, DECAY = 24, 400, 0.01, 1e-4
-SAMPLE_ROWS = 6000
+SAMPLE_ROWS, SAMPLE_WORDS, SAMPLE_RUN = 6000, 4096, 128
 KEEP_FROM = 0.7
 
 # Every byte as its kind: letters a and A, digits 0, marks as themselves; other bytes are skipped.
@@ -159,6 +159,7 @@ def train(x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
 def learn(documents: DataFrame, labels: DataFrame) -> Model:
     """Fit vectors and network on at most ``SAMPLE_ROWS`` labelled documents.
 
+    Of a long text, ``SAMPLE_WORDS`` words take part, in runs from all over it.
     Without documents of both labels every score is 0.5.
     """
 
@@ -167,6 +168,7 @@ def learn(documents: DataFrame, labels: DataFrame) -> Model:
             columns = [rows.column(0).cast(pa.string()), rows.column(2)]
             for tokens, kind in ((plain_words(data, offsets), "<u8"), (forms(data, offsets), "<u2")):
                 own = np.split(tokens.numbers.astype(kind), np.searchsorted(tokens.rows, np.arange(1, rows.num_rows)))
+                own = [x[samples.spread(len(x), SAMPLE_WORDS, SAMPLE_RUN)] for x in own]
                 columns.append(pa.array([x.tobytes() for x in own], pa.binary()))
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "label", "words", "forms"])
 

@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Longer texts are scored like all others but take no part in fitting.
-LONGEST_TEXT = 32_768
+
+def spread(count: int, most: int, run: int) -> np.ndarray:
+    """At most ``most`` of ``count`` places, in runs spread evenly over all of them."""
+    if count <= most:
+        return np.arange(count)
+    starts = np.linspace(0, count - run, most // run).astype(np.int64)
+    return (starts[:, None] + np.arange(run)).ravel()
 
 
 def held_out(doc_id: Column) -> Column:
@@ -26,4 +32,4 @@ def labelled(documents: DataFrame, labels: DataFrame, column: str, rows: int) ->
     chosen = zero.union(one).drop("turn").dropDuplicates(["doc_id"])
     texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     # The sample has at most ``rows`` narrow rows, whatever the size of the tables.
-    return texts.where(F.octet_length("text") <= LONGEST_TEXT).join(F.broadcast(chosen), "doc_id")
+    return texts.join(F.broadcast(chosen), "doc_id")

@@ -58,7 +58,7 @@ AFTER, FRESH = _automaton()
 
 
 @cache
-def _classes() -> np.ndarray:
+def character_classes() -> np.ndarray:
     """Letter, number, other or white space for every code point."""
     kinds = {"L": LETTER, "N": NUMBER}
     table = np.fromiter((kinds.get(unicodedata.category(chr(c))[0], OTHER) for c in range(0x110000)), np.uint8, 0x110000)
@@ -66,9 +66,9 @@ def _classes() -> np.ndarray:
     return table
 
 
-def _symbols(points: np.ndarray, firsts: np.ndarray) -> np.ndarray:
+def _symbols(points: np.ndarray, firsts: np.ndarray, classes: np.ndarray) -> np.ndarray:
     """What the automaton reads: classes refined by the next one or two characters."""
-    symbols = _classes()[points]
+    symbols = classes[points]
     edge = np.zeros(len(points) + 2, bool)
     edge[firsts] = True
     edge[len(points) :] = True
@@ -113,14 +113,14 @@ def _new_slices(symbols: np.ndarray) -> np.ndarray:
     return starts.T.ravel()[:n]
 
 
-def split(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+def split(data: np.ndarray, offsets: np.ndarray, classes: np.ndarray) -> np.ndarray:
     """Byte positions at which the slices of all texts start, in order."""
     if not len(data):
         return np.zeros(0, np.int64)
     points = np.frombuffer(data.tobytes().decode("utf-8").encode("utf-32-le"), np.uint32)
     places = np.flatnonzero((data & 0xC0) != 0x80)
     firsts = np.searchsorted(places, offsets[:-1][np.diff(offsets) > 0])
-    return places[_new_slices(_symbols(points, firsts))]
+    return places[_new_slices(_symbols(points, firsts, classes))]
 
 
 class SliceIds:
@@ -129,10 +129,18 @@ class SliceIds:
     ``encode`` turns a list of distinct byte strings into the flat array of
     their ids and the number of ids of each.  At most ``limit`` slices are
     kept; beyond that the cache starts anew, which costs time, never results.
+    ``classes`` are the character classes by which texts are split; libraries
+    follow different versions of Unicode.
     """
 
-    def __init__(self, encode: Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]], limit: int = 1_000_000):
+    def __init__(
+        self,
+        encode: Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]],
+        classes: np.ndarray | None = None,
+        limit: int = 1_000_000,
+    ):
         self.encode, self.limit = encode, limit
+        self.classes = character_classes() if classes is None else classes
         self.clear()
 
     def clear(self) -> None:
@@ -179,7 +187,7 @@ class SliceIds:
 
 def text_ids(cache: SliceIds, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The ids of all texts one after the other, and the offset of each text's ids."""
-    starts = split(data, offsets)
+    starts = split(data, offsets, cache.classes)
     ids, lengths = cache.of(data, starts, np.append(starts[1:], len(data)))
     total = np.concatenate(([0], np.cumsum(lengths)))
     return ids, total[np.searchsorted(starts, offsets)]

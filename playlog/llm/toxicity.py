@@ -38,7 +38,7 @@ WORDS = {
 ACCUSING = (INSULT, HARM)
 
 TOXIC_ROWS, CLEAN_ROWS = 4000, 16_000
-STEM, CANDIDATES, LEAST_DOCUMENTS = 4, 200_000, 3
+STEM, LEAST_DOCUMENTS = 4, 3
 STEM_SALT = np.uint64(0x5BD1E995)
 
 IS_LETTER = np.zeros(256, bool)
@@ -182,8 +182,6 @@ def _widespread(toxic: DataFrame) -> np.ndarray:
         .groupBy("key")
         .agg(F.count_distinct("doc").alias("documents"))
         .where(F.col("documents") >= LEAST_DOCUMENTS)
-        .orderBy(F.desc("documents"), "key")
-        .limit(CANDIDATES)
     )
     rows = spread.toArrow()
     return np.stack([np.array(rows.column(k), np.int64) for k in (0, 1)], 1)
