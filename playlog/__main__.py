@@ -28,6 +28,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("output", help="where to write the result (must not exist)")
     parser.add_argument("--as-of", type=dt.date.fromisoformat, help="report date of the weekly jobs (default: today, UTC)")
     parser.add_argument("--store", help="history table that a load extends; loading twice appends nothing new")
+    parser.add_argument("--name", help="name of this load; a named load is stored once, however often it is repeated")
     parser.add_argument("--table", help="compacted history table that compact_history replaces with a new version")
     parser.add_argument("--jdbc-url", help="database that holds the play history of charts and reports")
     parser.add_argument("--jdbc-table", help="table of that database with user_id, song_name, artist_name, played_at")
@@ -41,7 +42,7 @@ def main(argv: list[str] | None = None) -> None:
 
     spark = SparkSession.builder.appName(f"playlog-{args.job}").config("spark.ui.enabled", "false").getOrCreate()
     job = JOBS[args.job]
-    given = {"as_of": args.as_of or dt.datetime.now(dt.timezone.utc).date(), "store": args.store, "table": args.table}
+    given = {"as_of": args.as_of or dt.datetime.now(dt.timezone.utc).date(), "store": args.store, "table": args.table, "name": args.name}
     if args.jdbc_url:
         given["history"] = jdbc.read_table(spark, args.jdbc_url, args.jdbc_table)
     kwargs = {k: v for k, v in given.items() if v is not None and k in takes}

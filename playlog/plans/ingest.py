@@ -185,11 +185,14 @@ def append_quarantine(spark: SparkSession, bad: DataFrame, path: str) -> None:
     bad.write.mode("append").parquet(path)
 
 
-def ingest_plays(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+def ingest_plays(
+    spark: SparkSession, tables_dir: str, store: str | None = None, name: str | None = None
+) -> DataFrame:
     """Load the landed pages into a history table that extends the stored history.
 
     ``store`` names the table; loading the same pages into it again appends
-    nothing.  Without it a new table is made.
+    nothing.  Without it a new table is made.  A load with a stored ``name``
+    returns the rows it stored.
     """
     return ingest(
         spark,
@@ -197,6 +200,7 @@ def ingest_plays(spark: SparkSession, tables_dir: str, store: str | None = None)
         tables.play_history(spark, tables_dir),
         store or fresh_dir(spark, "history"),
         f"{store.rstrip('/')}_quarantine" if store else fresh_dir(spark, "quarantine"),
+        name=name,
     )
 
 
