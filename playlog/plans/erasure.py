@@ -16,7 +16,7 @@ PLAY_TABLES = (tables.PLAY_HISTORY, tables.TIMED_PLAYS, tables.WAREHOUSE_PLAYS,
 def stored_table(spark: SparkSession, tables_dir: str, store: str, name: str) -> DataFrame:
     """A play table as the last erasure into ``store`` left it, or else as it is in ``tables_dir``."""
     erased = versions.current_path(spark, f"{store.rstrip('/')}/{name}")
-    return spark.read.parquet(erased or tables.table_path(tables_dir, name))
+    return spark.read.parquet(erased or tables.stored_path(spark, tables_dir, name))
 
 
 def erase_deleted_listeners(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
@@ -25,8 +25,10 @@ def erase_deleted_listeners(spark: SparkSession, tables_dir: str, store: str | N
     Each table gets a new version below ``store``, which readers see only once
     it is complete, so a stopped run leaves a table either old or new.  A later
     run on the same ``store`` starts from there and rewrites only tables that
-    hold rows to remove.  The data is gone for good when the older versions and
-    the tables in ``tables_dir`` are deleted.  Without ``store`` a new folder is made.
+    hold rows to remove.  The profiles are copied too, so every other job can
+    run on ``store`` as its folder of tables.  The data is gone for good when the
+    older versions and the tables in ``tables_dir`` are deleted.  Without
+    ``store`` a new folder is made.
     """
     store = store or fresh_dir(spark, "erased")
     profiles = tables.listeners(spark, tables_dir).select("user_id")
@@ -44,6 +46,9 @@ def erase_deleted_listeners(spark: SparkSession, tables_dir: str, store: str | N
         if versions.current_path(spark, root) is None or not deleted.isEmpty():
             kept = rows.join(deleted, "user_id", "left_anti").select(*rows.columns)
             kept.write.mode("errorifexists").parquet(versions.version_path(root, versions.next_version(spark, root)))
+    root = f"{store.rstrip('/')}/{tables.LISTENERS}"
+    listeners = spark.read.parquet(tables.stored_path(spark, tables_dir, tables.LISTENERS))
+    listeners.write.mode("errorifexists").parquet(versions.version_path(root, versions.next_version(spark, root)))
     return removed
 
 

@@ -1,5 +1,8 @@
 """Readers for the stored tables, one Parquet dataset per table.
 
+A folder whose tables were cleaned or rewritten in versions is read like any
+other: every job sees the newest complete version of each table.
+
 Timestamps stored without a zone are read as UTC instants, so that every
 time column in the model has Spark's ``timestamp`` type.
 """
@@ -11,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from playlog.session import use_utc
+from playlog.sources.versions import current_path
 
 PLAY_HISTORY = "play_history"
 PLAY_PAGES = "play_pages"
@@ -31,6 +35,11 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+def stored_path(spark: SparkSession, tables_dir: str, name: str) -> str:
+    """Where a table's rows are: the newest version below ``<name>/``, if versions are kept there, or its own file or folder."""
+    return current_path(spark, f"{tables_dir.rstrip('/')}/{name}") or table_path(tables_dir, name)
+
+
 def as_utc_instants(df: DataFrame) -> DataFrame:
     """Cast zone-less timestamp columns to instants, reading the wall clock as UTC."""
     cols = [
@@ -45,7 +54,7 @@ def as_utc_instants(df: DataFrame) -> DataFrame:
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one stored table; the session zone is pinned to UTC first."""
     use_utc(spark)
-    return as_utc_instants(spark.read.parquet(table_path(tables_dir, name)))
+    return as_utc_instants(spark.read.parquet(stored_path(spark, tables_dir, name)))
 
 
 def play_history(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from fixtures import (
     CSV_SCHEMA, HISTORY_SCHEMA, LISTENERS_SCHEMA, LOADED, PAGES_SCHEMA, WAREHOUSE_SCHEMA, history_rows, item, page_row,
     write_tables,
 )
-from playlog.plans import consolidate, cycle, enrich, erasure, minutes, recap, report, retention, warehouse
+from playlog.plans import charts, consolidate, cycle, enrich, erasure, minutes, recap, report, retention, warehouse
 from playlog.sources import play_tables, versions
 
 TIMED_SCHEMA = HISTORY_SCHEMA.replace("played_at", "duration_ms bigint, played_at")
@@ -66,6 +66,9 @@ def test_erasure_removes_only_deleted_listeners_and_only_once(spark, folder, tmp
         after = erasure.stored_table(spark, folder, store, name)
         assert after.schema == before.schema and sorted(after.collect(), key=str) == sorted(before.collect(), key=str)
     assert erasure.erase_deleted_listeners(spark, folder, store).count() == 0
+    # Any job runs on the cleaned tables.
+    assert {r.user_id for r in charts.top_weekly_songs(spark, store).collect()} == {1}
+    assert report.weekly_report_recipients(spark, store).columns and erasure.erase_deleted_listeners(spark, store).count() == 0
     assert all(versions.complete_versions(spark, f"{store}/{name}") == [0] for name in erasure.PLAY_TABLES)
 
 
@@ -119,8 +122,8 @@ def test_erased_listeners_stay_away_from_the_charts(spark, folder, tmp_path):
         spark, str(tmp_path / "later"), listeners=back,
         play_pages=spark.createDataFrame([page_row(3, 2, LOADED, {"items": [item("2024-02-28T12:00:00Z", "C", ["Cy"])]})], PAGES_SCHEMA),
     )
-    charts = sorted(map(tuple, cycle.erase_and_report(spark, later, store=store).collect()))
-    assert charts == [("artists", 1, "Cy", 1), ("songs", 1, "C", 1)]
+    found = sorted(map(tuple, cycle.erase_and_report(spark, later, store=store).collect()))
+    assert found == [("artists", 1, "Cy", 1), ("songs", 1, "C", 1)]
     assert {r.user_id for r in play_tables.history_table(f"{store}/version=1").read(spark).collect()} == {2}
 
 
