@@ -59,8 +59,13 @@ class KeyedTable:
     def _changes(self, generation: int) -> str:
         return f"{self.path}/generation={generation}/changes"
 
+    def _bucket(self) -> Column:
+        # The hash of a number depends on its type, so keys take the table's own.
+        types = dict(part.strip().split(" ", 1) for part in self.schema.split(","))
+        return F.pmod(F.hash(*[F.col(k).cast(types[k]) for k in self.key]), F.lit(self.buckets)).alias("bucket")
+
     def _with_bucket(self, rows: DataFrame) -> DataFrame:
-        return rows.select(*self.columns, F.pmod(F.hash(*self.key), F.lit(self.buckets)).alias("bucket"))
+        return rows.select(*self.columns, self._bucket())
 
     def _newest_generation(self, spark: SparkSession, before: int | None = None) -> int:
         """The newest generation with a complete base (0 needs none), optionally among those ``before``."""
@@ -100,8 +105,7 @@ class KeyedTable:
         newest = None if before is None else before // self.generation + 1
         wanted = None
         if keys is not None:
-            found = keys.select(F.pmod(F.hash(*self.key), F.lit(self.buckets)).alias("bucket")).distinct()
-            wanted = [r.bucket for r in found.collect()]
+            wanted = [r.bucket for r in keys.select(self._bucket()).distinct().collect()]
         return self._rows(spark, self._newest_generation(spark, newest), before, wanted)
 
     def begin(self, rows: DataFrame) -> None:

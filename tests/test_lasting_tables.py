@@ -130,7 +130,7 @@ def test_only_buckets_of_the_wanted_keys_are_read(spark, tmp_path):
     table = KeyedTable(str(tmp_path / "t"), ["user_id"], "user_id bigint, n bigint", merge=F.max, buckets=8)
     table.begin(spark.range(1000).select(F.col("id").alias("user_id"), F.lit(1).cast("bigint").alias("n")))
     table.update(spark.createDataFrame([(5, 2), (6, 2)], "user_id bigint, n bigint"), 0)
-    found = table.read(spark, keys=spark.createDataFrame([(5,)], "user_id bigint"))
+    found = table.read(spark, keys=spark.createDataFrame([(5,)], "user_id int"))
     assert found.where("user_id = 5").first().n == 2 and found.count() < 250
     plan = found._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(bucket" in plan or "PartitionFilters: [(bucket" in plan or "PartitionFilters: [bucket" in plan
