@@ -56,7 +56,7 @@ def save_arrays(path: str, arrays: dict[str, np.ndarray]) -> None:
 @lru_cache(maxsize=4096)
 def load_arrays(path: str) -> dict[str, np.ndarray]:
     """The arrays of a file as views of its memory map."""
-    data = mapped(path)
+    data = np.asarray(mapped(path))
     size = int.from_bytes(data[-8:].tobytes(), "little")
     index = json.loads(data[-8 - size : -8].tobytes())
     return {k: data[at : at + n * np.dtype(kind).itemsize].view(kind) for k, (at, n, kind) in index.items()}
