@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from playlog.plans import (
     approx, charts, consolidate, cycle, enrich, erasure, history, ingest, logs, marks, minutes, pages, recap, report,
-    retention, warehouse,
+    retention, taste, warehouse,
 )
 from playlog.streaming import jobs as streams
 
@@ -53,6 +53,9 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "listening_time_by_artist": minutes.listening_time_by_artist,
     "skipped_songs": minutes.skipped_songs,
     "listener_retention": retention.listener_retention,
+    "artist_co_listening_top": taste.artist_co_listening_top,
+    "recommend_artists": taste.recommend_artists,
+    "listener_taste_clusters": taste.listener_taste_clusters,
     "format_report_lines": report.format_report_lines,
     "weekly_report": report.weekly_report,
     "weekly_report_recipients": report.weekly_report_recipients,
