@@ -6,9 +6,10 @@ accusing word a weight that depends on what the clause said before it, so "he
 said you are no idiot" counts for little and "you idiot" for much.  A document
 is judged by its clause scores, through a logistic curve fitted on labels.
 
-The word lists below are a start; insults of any language are learned from
-labelled documents, as words or four-letter stems that toxic texts use far
-more widely than chance allows.
+The word lists and weights below are a start; insults of any language are
+learned from labelled documents, as words or four-letter stems that toxic texts
+use far more widely than chance allows, and so are the weights.  Weights and
+curve are fitted on texts whose own insults were left out when learning.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ from pyspark.sql import functions as F
 from playlog.llm import samples
 from playlog.llm.quality_network import sigmoid
 from playlog.llm.text_arrays import counts, flat_texts, mixed, rows_of, runs, slice_hashes, slices
+from playlog.session import checkpointed
 
 PLAIN, INSULT, HARM, INTENT, TARGET, NEGATION, REPORT = range(7)
 WORDS = {
@@ -39,6 +41,10 @@ ACCUSING = (INSULT, HARM)
 
 TOXIC_ROWS, CLEAN_ROWS = 4000, 16_000
 STEM, LEAST_DOCUMENTS = 4, 3
+# Parts of the labelled texts, each read with insults learned from the others.
+FOLDS = 4
+# Texts of evidence that the weights given below are worth.
+TRUST = 20
 STEM_SALT = np.uint64(0x5BD1E995)
 
 IS_LETTER = np.zeros(256, bool)
@@ -75,7 +81,38 @@ def compose(*parts: Transducer) -> tuple[np.ndarray, np.ndarray]:
     return after, weight
 
 
-GRAMMAR = compose(INSULTS, THREATS, TARGETS, NEGATIONS, REPORTS)
+PARTS = (INSULTS, THREATS, TARGETS, NEGATIONS, REPORTS)
+GRAMMAR = compose(*PARTS)
+
+
+def weighed(uses: np.ndarray, texts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The grammar with learned weights.
+
+    ``uses`` counts the clean and the toxic texts (first axis) that have a word
+    of each class (third) in each joint state (second); ``texts`` counts all.
+    An accusing word weighs in a state what it tells of toxicity there, against
+    a bare insult; the given weights fade as more texts show such words.
+    """
+
+    def telling(cells: np.ndarray) -> float:
+        clean, toxic = uses[:, cells].sum(axis=1) / np.maximum(texts, 1)
+        return toxic / (clean + toxic) if toxic else 0.0
+
+    bare = np.zeros(uses.shape[1:], bool)
+    bare[0, INSULT] = True
+    if not telling(bare):
+        return GRAMMAR
+    learned = []
+    for part, own in zip(PARTS, np.unravel_index(np.arange(uses.shape[1]), [p.states for p in PARTS])):
+        weights = dict(part.weights)
+        for (state, kind), given in part.weights.items():
+            if kind in ACCUSING:
+                cells = np.zeros(uses.shape[1:], bool)
+                cells[own == state, kind] = True
+                seen = uses[:, cells].sum()
+                weights[state, kind] = (seen * telling(cells) / telling(bare) + TRUST * given) / (seen + TRUST)
+        learned.append(part._replace(weights=weights))
+    return compose(*learned)
 
 
 class Lexicon(NamedTuple):
@@ -91,6 +128,7 @@ class Lexicon(NamedTuple):
 
 class Model(NamedTuple):
     lexicon: Lexicon
+    grammar: tuple[np.ndarray, np.ndarray]
     weights: np.ndarray
 
 
@@ -123,9 +161,18 @@ def lexicon(learned: np.ndarray) -> Lexicon:
     return Lexicon(keys, np.array([kinds[k] for k in keys.tolist()], np.int64))
 
 
-def features(words: Lexicon, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """For each text: whether a clause scores, the sum of scores, the highest, and the sum per hundred words."""
-    texts = len(offsets) - 1
+class Accusations(NamedTuple):
+    """Every accusing word: its text, clause, joint state before it and class; and the words of each text."""
+
+    rows: np.ndarray
+    clauses: np.ndarray
+    states: np.ndarray
+    kinds: np.ndarray
+    words: np.ndarray
+
+
+def accusations(words: Lexicon, data: np.ndarray, offsets: np.ndarray) -> Accusations:
+    """Walk all clauses that accuse through the grammar, one marked word of each at a time."""
     found = tokens(data, offsets)
     kinds = words.classes(found.words)
     kinds = np.where(kinds == PLAIN, words.classes(found.stems), kinds)
@@ -137,20 +184,32 @@ def features(words: Lexicon, data: np.ndarray, offsets: np.ndarray) -> np.ndarra
     begin = np.flatnonzero(fresh)
     accused = np.zeros(len(begin), bool)
     accused[clause[np.isin(kinds, ACCUSING)]] = True
-    after, weight = GRAMMAR
-    at = begin[accused]
-    end = np.append(begin[1:], len(marked))[accused]
-    owner, score, state = rows[at], np.zeros(len(at)), np.zeros(len(at), np.int64)
+    at, end = begin[accused], np.append(begin[1:], len(marked))[accused]
+    places, states, state = [at[:0]], [at[:0]], np.zeros(len(at), np.int64)
     live = np.arange(len(at))
     while len(live):
-        kind = kinds[at[live]]
-        score[live] += weight[state[live], kind]
-        state[live] = after[state[live], kind]
+        places.append(at[live])
+        states.append(state[live])
+        state[live] = GRAMMAR[0][state[live], kinds[at[live]]]
         at[live] += 1
         live = live[at[live] < end[live]]
+    place, before = np.concatenate(places), np.concatenate(states)
+    accusing = np.isin(kinds[place], ACCUSING)
+    place, before = place[accusing], before[accusing]
+    return Accusations(rows[place], clause[place], before, kinds[place], counts(found.rows, len(offsets) - 1))
+
+
+def features(
+    words: Lexicon, data: np.ndarray, offsets: np.ndarray, grammar: tuple[np.ndarray, np.ndarray] = GRAMMAR
+) -> np.ndarray:
+    """For each text: whether a clause scores, the sum of scores, the highest, and the sum per hundred words."""
+    found, texts = accusations(words, data, offsets), len(offsets) - 1
+    clause, first, member = np.unique(found.clauses, return_index=True, return_inverse=True)
+    score = np.bincount(member, grammar[1][found.states, found.kinds], len(clause))
+    owner = found.rows[first]
     total, most = np.bincount(owner, score, texts), np.zeros(texts)
     np.maximum.at(most, owner, score)
-    values = np.minimum(4 * total, 1), total, most, 100 * total / np.maximum(counts(found.rows, texts), 1)
+    values = np.minimum(4 * total, 1), total, most, 100 * total / np.maximum(found.words, 1)
     return np.log1p(np.stack(values, 1))
 
 
@@ -238,26 +297,60 @@ def fit(x: np.ndarray, y: np.ndarray) -> np.ndarray:
     return weights
 
 
+def _uses(rows: DataFrame, lexica: list[Lexicon]) -> np.ndarray:
+    """Clean and toxic texts with an accusing word of each class in each joint state (see :func:`weighed`)."""
+    shape = 2, *GRAMMAR[0].shape
+
+    def used(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for held, data, offsets in slices(batches, "text"):
+            label, fold = (held.column(k).to_numpy() for k in (0, 1))
+            total = np.zeros(np.prod(shape), np.int64)
+            for k, words in enumerate(lexica):
+                found = accusations(words, data, offsets)
+                cells = np.ravel_multi_index((label[found.rows], found.states, found.kinds), shape)
+                pairs = np.unique(found.rows[fold[found.rows] == k] * len(total) + cells[fold[found.rows] == k])
+                total += np.bincount(pairs % len(total), minlength=len(total))
+            place = np.flatnonzero(total)
+            yield pa.RecordBatch.from_arrays([pa.array(place), pa.array(total[place])], ["cell", "texts"])
+
+    summed = rows.mapInArrow(used, "cell long, texts long").groupBy("cell").agg(F.sum("texts")).toArrow()
+    out = np.zeros(np.prod(shape), np.int64)
+    out[np.array(summed.column(0), np.int64)] = np.array(summed.column(1), np.int64)
+    return out.reshape(shape)
+
+
 def learn(documents: DataFrame, labels: DataFrame) -> Model:
-    """Learn insults and the curve from bounded samples of labelled documents.
+    """Learn insults, weights and the curve from bounded samples of labelled documents.
 
     At most ``TOXIC_ROWS`` toxic and ``CLEAN_ROWS`` clean documents take part.
     Without documents of both labels the word lists alone decide.
     """
     toxic = samples.labelled(documents, labels, "toxic", 2 * TOXIC_ROWS).where("label = 1")
     clean = samples.labelled(documents, labels, "toxic", 2 * CLEAN_ROWS).where("label = 0")
-    words = lexicon(learned_insults(toxic, clean))
+    fold = F.pmod(F.xxhash64("doc_id", F.lit(5)), F.lit(FOLDS)).cast("int").alias("fold")
+    rows = checkpointed(_lower(toxic.union(clean), "label", fold, "doc_id"))
+    texts = np.zeros(2, np.int64)
+    for r in rows.groupBy("label").count().collect():
+        texts[r[0]] = r[1]
+
+    def insults(used: DataFrame) -> Lexicon:
+        return lexicon(learned_insults(used.where("label = 1"), used.where("label = 0")))
+
+    words = insults(rows)
+    if not texts.all():
+        return Model(words, GRAMMAR, np.array([2.0, 1.0, 1.0, 1.0, -3.0]))
+    apart = [insults(rows.where(F.col("fold") != k)) for k in range(FOLDS)]
+    grammar = weighed(_uses(rows.select("label", "fold", "text"), apart), texts)
 
     def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, data, offsets in slices(batches, "text"):
-            columns = [rows.column(0), *map(pa.array, features(words, data, offsets).T)]
-            yield pa.RecordBatch.from_arrays(columns, ["label", "a", "b", "c", "d"])
+        for held, data, offsets in slices(batches, "text"):
+            values = np.stack([features(w, data, offsets, grammar) for w in apart])
+            x = values[held.column(1).to_numpy(), np.arange(held.num_rows)]
+            yield pa.RecordBatch.from_arrays([held.column(0), *map(pa.array, x.T)], ["label", "a", "b", "c", "d"])
 
-    rows = _lower(toxic.union(clean), "label").mapInArrow(measured, "label int, a double, b double, c double, d double").toArrow()
-    y, *x = (np.array(c, float) for c in rows.columns)
-    if len(set(y)) < 2:
-        return Model(words, np.array([2.0, 1.0, 1.0, 1.0, -3.0]))
-    return Model(words, fit(np.stack(x, 1), y))
+    schema = "label int, a double, b double, c double, d double"
+    y, *x = (np.array(c, float) for c in rows.select("label", "fold", "text").mapInArrow(measured, schema).toArrow().columns)
+    return Model(words, grammar, fit(np.stack(x, 1), y))
 
 
 def score(documents: DataFrame, model: Model, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -265,7 +358,7 @@ def score(documents: DataFrame, model: Model, id_column: str = "doc_id", text_co
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, offsets in slices(batches, "text"):
-            x = features(model.lexicon, data, offsets)
+            x = features(model.lexicon, data, offsets, model.grammar)
             chance = sigmoid(x @ model.weights[:-1] + model.weights[-1])
             yield pa.RecordBatch.from_arrays([rows.column(0), pa.array(chance)], ["id", "score"])
 
