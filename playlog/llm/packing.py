@@ -127,8 +127,8 @@ def pack(pieces: DataFrame, room: int, length_column: str = "length", group_size
         return rows[schema.names].assign(sequence_id=sequence, offset=offset)
 
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-    dealt = pieces.select(*schema.names, F.floor(F.rand(1) * groups).alias("_group"))
-    return dealt.groupBy("_group").applyInPandas(packed, f"{fields}, sequence_id long, offset long")
+    dealt = pieces.select(*schema.names).groupBy(F.floor(F.rand(1) * groups))
+    return dealt.applyInPandas(packed, f"{fields}, sequence_id long, offset long")
 
 
 def pieces(

@@ -104,6 +104,13 @@ def test_packed_bits_round_trip(width):
     assert (bits.take(packed, width, np.array([999, 3])) == values[[999, 3]]).all()
 
 
+def test_packing_fills_three_sequences_and_keeps_all_columns(spark):
+    rows = [(k, size, f"row {k}") for k, size in enumerate([6, 4, 5, 5, 3, 7])]
+    found = packing.pack(spark.createDataFrame(rows, "key long, length long, _group string"), 10).collect()
+    assert sorted((r.key, r.length, r._group) for r in found) == rows
+    assert len({r.sequence_id for r in found}) == 3
+
+
 @pytest.mark.parametrize("count, top", [(0, 9), (1, 9), (900, 40), (3000, 1 << 62)])
 def test_elias_fano_reads_and_searches(count, top):
     values = np.sort(np.random.default_rng(2).integers(0, top, count, dtype=np.uint64))
@@ -275,6 +282,18 @@ def test_the_grammar_weighs_clauses(spark):
     assert direct > plain > reported > denied > 0 and threat > harmless
 
 
+def test_weights_of_the_grammar_follow_the_texts():
+    # 1000 clean and 1000 toxic texts; bare insults are toxic, insults after a negation are not.
+    uses, given = np.zeros((2, *toxicity.GRAMMAR[0].shape), np.int64), toxicity.GRAMMAR[1]
+    assert (toxicity.weighed(uses, np.array([1000, 1000]))[1] == given).all()
+    denied = toxicity.GRAMMAR[0][0, toxicity.NEGATION]
+    targeted = toxicity.GRAMMAR[0][0, toxicity.TARGET]
+    uses[1, 0, toxicity.INSULT], uses[0, denied, toxicity.INSULT] = 500, 180
+    learned = toxicity.weighed(uses, np.array([1000, 1000]))[1]
+    assert np.isclose(learned[denied, toxicity.INSULT], toxicity.TRUST * 0.2 / (180 + toxicity.TRUST))
+    assert learned[targeted, toxicity.INSULT] == given[targeted, toxicity.INSULT] and learned[0, toxicity.INSULT] == 1
+
+
 def line_texts(texts):
     return flat_texts(pa.array(texts))
 
