@@ -1,10 +1,11 @@
 """Comparing two copies of the play history.
 
 Instead of a full outer join, both sides are tagged and unioned, then grouped
-once on the play key: a key seen on one side only is a difference.  The
-grouping hashes on the whole key (listener, names and instant), so a heavy
-listener spreads over all tasks, and partial aggregation removes repeats
-before the shuffle.  Null names match each other, as grouping treats them.
+once on the play key: a key seen on one side only is a difference.  Rows are
+dealt out by the whole key (listener, names and instant) before they are
+grouped, so a heavy listener spreads over all tasks and no task groups all
+rows of a large input file.  Null names match each other, as grouping treats
+them.
 """
 
 from __future__ import annotations
@@ -26,7 +27,8 @@ def one_sided(
 ) -> DataFrame:
     """Keys present in exactly one of the inputs, with ``side`` naming it."""
     key = list(key)
-    tagged = left.select(*key, F.lit(1).alias("_src")).unionByName(right.select(*key, F.lit(2).alias("_src")))
+    sides = [side.select(*key).repartition(*key).withColumn("_src", F.lit(n)) for n, side in enumerate((left, right), 1)]
+    tagged = sides[0].unionByName(sides[1])
     grouped = tagged.groupBy(*key).agg(F.min("_src").alias("_lo"), F.max("_src").alias("_hi"))
     side = F.when(F.col("_lo") == 1, F.lit(left_label)).otherwise(F.lit(right_label))
     return grouped.where(F.col("_lo") == F.col("_hi")).select(*key, side.alias("side"))

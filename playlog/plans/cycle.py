@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playlog.operators.listeners import of_listeners
 from playlog.plans import charts, ingest, report
 from playlog.plans import defaults as D
 from playlog.plans.sql import week_plays
@@ -66,7 +67,7 @@ def kept_history(spark: SparkSession, tables_dir: str, store: str) -> LoadedTabl
         rows = rows.withColumns({"page_id": F.lit(None).cast("bigint"), "seq": F.lit(None).cast("int")})
     cleaned = play_tables.history_table(versions.version_path(store, max(numbers, default=-1) + 1))
     cleaned.current_state(spark, lambda: spark.createDataFrame([], "user_id bigint, hwm timestamp, n_plays bigint"))
-    cleaned.append(rows.join(profiles, "user_id", "left_semi"))
+    cleaned.append(of_listeners(rows, profiles))
     return cleaned
 
 
@@ -82,7 +83,7 @@ def erase_and_report(
     store = (store or fresh_dir(spark, "kept_history")).rstrip("/")
     table = kept_history(spark, tables_dir, store)
     profiles = tables.listeners(spark, tables_dir).select("user_id")
-    pages = ingest.landed_pages(spark, tables_dir).join(profiles, "user_id", "left_semi")
+    pages = of_listeners(ingest.landed_pages(spark, tables_dir), profiles)
     ingest.ingest(spark, pages, None, table.path, f"{store}/_quarantine")
     history = table.read(spark)
     found = []

@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playlog.operators.listeners import without_listeners
 from playlog.session import checkpointed, fresh_dir
 from playlog.sources import tables, versions
 
@@ -44,7 +45,7 @@ def erase_deleted_listeners(spark: SparkSession, tables_dir: str, store: str | N
         root = f"{store.rstrip('/')}/{name}"
         deleted = removed.where(F.col("table_name") == name).select("user_id")
         if versions.current_path(spark, root) is None or not deleted.isEmpty():
-            kept = rows.join(deleted, "user_id", "left_anti").select(*rows.columns)
+            kept = without_listeners(rows, deleted)
             kept.write.mode("errorifexists").parquet(versions.version_path(root, versions.next_version(spark, root)))
     root = f"{store.rstrip('/')}/{tables.LISTENERS}"
     listeners = spark.read.parquet(tables.stored_path(spark, tables_dir, tables.LISTENERS))

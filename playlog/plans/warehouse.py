@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playlog.operators.listeners import of_listeners
 from playlog.operators.plays import distinct_plays, with_play_date, with_play_time
 from playlog.operators.reconcile import one_sided
 from playlog.plans.sql import PLAYS, play_time
@@ -30,8 +31,8 @@ def reconcile_history_warehouse(spark: SparkSession, tables_dir: str) -> DataFra
     Only listeners present in the warehouse take part.
     """
     warehouse = tables.warehouse_plays(spark, tables_dir)
-    listeners = warehouse.select("user_id").distinct()
-    history = tables.play_history(spark, tables_dir).join(listeners, "user_id", "left_semi")
+    history = tables.play_history(spark, tables_dir).select("user_id", "song_name", "artist_name", "played_at")
+    history = of_listeners(history, warehouse)
     copied = warehouse.select("user_id", "song_name", "artist_name", F.col("played_at").alias("play_time"))
     return one_sided(distinct_plays(history), copied, "history_only", "warehouse_only")
 
