@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from playlog.operators.listeners import of_listeners, without_listeners
-from playlog.plans import warehouse
+from playlog.plans import logs, warehouse
 from test_plans import seq, walk
 
 
@@ -37,7 +37,7 @@ def test_repeated_rows_stay_and_null_listeners_are_in_no_list(spark):
     assert sorted(map(str, without_listeners(rows, listed).collect())) == sorted(map(str, [rows.collect()[i] for i in (2, 4)]))
 
 
-@pytest.mark.parametrize("job", [warehouse.reconcile_history_warehouse])
+@pytest.mark.parametrize("job", [warehouse.reconcile_history_warehouse, logs.reconcile_history_csv])
 def test_reconciliations_join_no_plays_by_the_listener_alone(spark, sf_small, job):
     plan = job(spark, sf_small)._jdf.queryExecution().optimizedPlan()
     joins = [node for node in walk(plan) if node.nodeName() == "Join"]
@@ -47,7 +47,7 @@ def test_reconciliations_join_no_plays_by_the_listener_alone(spark, sf_small, jo
         assert join.condition().get().references().size() > 2
 
 
-@pytest.mark.parametrize("job", [warehouse.reconcile_history_warehouse])
+@pytest.mark.parametrize("job", [warehouse.reconcile_history_warehouse, logs.reconcile_history_csv])
 def test_both_sides_are_dealt_out_before_they_are_grouped(spark, sf_small, job):
     plan = job(spark, sf_small)._jdf.queryExecution().optimizedPlan()
     (union,) = [node for node in walk(plan) if node.nodeName() == "Union"]
